@@ -1,0 +1,38 @@
+"""Working storage that every executor can reach and that outlives any of them."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ridelake.errors import RidelakeError
+from ridelake.sources.storage import OwnFolder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may go without it."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RidelakeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ridelake-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new, empty folder in shared storage."""
+    return OwnFolder(spark, shared_folder(spark), f"ridelake-{label}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and return them as a table that lasts until the application ends.
+
+    This cuts the lineage in a way that survives lost executors. It also gives the planner the true size
+    of the rows, so that it broadcasts them only if they are small.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
+    folder.remove_at_exit()
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)

@@ -1,0 +1,71 @@
+"""The few file system calls that DataFrames cannot make.
+
+They go through the session's Hadoop configuration, so they work wherever Spark can read.
+"""
+
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark reports it: absolute and with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match, in order. Meant for folders and markers, not for a table's data files."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+
+
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """One of the folder's files that Spark would read, or None if there is none."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return f"{folder}/{name}"
+    return None
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def parent(path: str) -> str:
+    """The folder that holds the path."""
+    return path.rpartition("/")[0]
+
+
+class OwnFolder:
+    """A folder that this run creates under a fresh name. It is the only thing the library deletes."""
+
+    def __init__(self, spark: SparkSession, inside: str, label: str):
+        self.path = f"{inside.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder now."""
+        self._file_system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Delete the folder when the Spark application ends."""
+        self._file_system.deleteOnExit(self._location)

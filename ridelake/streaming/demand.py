@@ -1,0 +1,101 @@
+"""Hourly demand per borough, counted in event-time windows as monthly files arrive in time order."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ridelake import schemas
+from ridelake.functions.clock import as_utc_instant, at_hour, utc_wall_clock
+from ridelake.functions.periods import first_day
+from ridelake.operators.cleaning import enrich_trips, valid_trips
+from ridelake.sources.lake import Lake
+from ridelake.sources.monthly import (
+    count_by_month,
+    finish_rewrites,
+    group_by_month,
+    rewrite_months,
+    scan_months,
+)
+from ridelake.streaming.curation import append_new_trips
+from ridelake.streaming.runner import Inbox, start
+
+# A trip is timely from this long before its file's month begins until this long after it ends.
+HOURS_BEFORE = 72
+HOURS_AFTER = 24
+# A file's timely trips may come in any order, so the watermark trails by their whole span.
+_WATERMARK_DELAY = f"{HOURS_BEFORE + 31 * 24 + HOURS_AFTER} hours"
+
+_KEY = ["window_start", "pickup_borough"]
+# The table is stored by the year and month of ``window_start``.
+_STORED = schemas.struct(
+    schemas.PERIOD,
+    window_start=schemas.WALL_CLOCK,
+    pickup_borough=schemas.STRING,
+    trips=schemas.BIGINT,
+    revenue=schemas.DOUBLE,
+)
+
+
+def is_timely() -> Column:
+    """Whether the pickup lies close enough to its file's month to be counted."""
+    opens = at_hour(first_day(), F.lit(-HOURS_BEFORE))
+    closes = at_hour(F.add_months(first_day(), 1), F.lit(HOURS_AFTER))
+    return (F.col("pickup_datetime") >= opens) & (F.col("pickup_datetime") < closes)
+
+
+def stream_hourly_demand(lake: Lake, inbox: Inbox) -> list[StreamingQuery]:
+    """Start two streams: timely trips go into the hourly table, and the others into a side table.
+
+    Setting untimely trips aside first keeps a pickup that is years off from moving the watermark. The
+    watermark then drops no timely trip, and state is kept for about five weeks of pickups. Windows are
+    written whenever they change, so the table includes the hours that are still open.
+    """
+    trips = valid_trips(inbox.trips(lake.spark))
+    zones = lake.read_zones()
+
+    def set_aside(batch: DataFrame) -> None:
+        append_new_trips(batch, lake.untimely_trips, zones)
+
+    def upsert(batch: DataFrame) -> None:
+        _upsert_windows(batch, lake.hourly_demand)
+
+    windows = _hourly_windows(trips.where(is_timely()), zones)
+    return [
+        start(windows, upsert, lake, inbox, "hourly_demand", output_mode="update"),
+        start(trips.where(~is_timely()), set_aside, lake, inbox, "untimely_trips"),
+    ]
+
+
+def read_hourly_demand(lake: Lake) -> DataFrame:
+    """Trips and revenue per clock hour and pickup borough, as counted so far."""
+    return scan_months(lake.spark, lake.hourly_demand, _STORED).drop(*schemas.PERIOD_COLUMNS)
+
+
+def read_untimely_trips(lake: Lake) -> DataFrame:
+    """The clean trips that were set aside."""
+    return scan_months(lake.spark, lake.untimely_trips, schemas.CURATED_TRIPS)
+
+
+def _hourly_windows(timely: DataFrame, zones: DataFrame) -> DataFrame:
+    # Watermarks need instants, so wall-clock time is read as UTC here and turned back below.
+    timed = timely.withColumn("event_time", as_utc_instant(F.col("pickup_datetime")))
+    distinct = timed.withWatermark("event_time", _WATERMARK_DELAY).dropDuplicates()
+    hours = enrich_trips(distinct, zones).groupBy(F.window("event_time", "1 hour"), "pickup_borough")
+    totals = hours.agg(F.count("*").alias("trips"), F.sum("total_fare").alias("revenue"))
+    begins = utc_wall_clock(F.col("window.start"))
+    placed = totals.withColumns({"window_start": begins, "year": F.year(begins), "month": F.month(begins)})
+    return placed.select(_STORED.names)
+
+
+def _upsert_windows(batch: DataFrame, root: str) -> None:
+    """Replace the changed windows, which carry their totals so far, in the months that hold them."""
+    spark = batch.sparkSession
+    finish_rewrites(spark, root, _STORED)
+    changed = batch.persist()
+    try:
+        if periods := count_by_month(changed):
+            stored = scan_months(spark, root, _STORED, periods)
+            unchanged = stored.join(changed, [stored[key].eqNullSafe(changed[key]) for key in _KEY], "anti")
+            rewrite_months(group_by_month(unchanged.union(changed)), root)
+    finally:
+        changed.unpersist()
