@@ -99,6 +99,13 @@ def _report(months: Sequence[MonthRecord]) -> bool:
     return not any(getattr(month, "error", None) for month in months)
 
 
+def _report_refresh(run: refresh.Refresh) -> bool:
+    _report(run.months)
+    for layer, year, month, files, size_mb in run.files:
+        print(f"{layer} {Period(year, month)}:" if year else f"{layer}:", f"{files} files, {size_mb:.1f} MB")
+    return run.succeeded
+
+
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
@@ -130,8 +137,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> bool:
     """Land and curate one month and bring the marts up to date."""
     lake = Lake(spark, args.lake)
     run = refresh.refresh_month(lake, args.source, *refresh.checked_period(spark, args.year, args.month))
-    _deliver(run.files)
-    return _report(run.months) and run.succeeded
+    return _report_refresh(run)
 
 
 @_command(
@@ -146,19 +152,17 @@ def _refresh_requests(spark: SparkSession, args: Namespace) -> bool:
     checks = spark.read.schema(schemas.SOURCE_FILES).parquet(args.source_files) if args.source_files else None
     requests = spark.read.schema(schemas.PERIOD_REQUESTS).parquet(args.requests)
     run = refresh.refresh_requests(Lake(spark, args.lake), args.source, requests, checks)
-    _deliver(run.files)
-    return _report(run.months) and run.succeeded
+    return _report_refresh(run)
 
 
 @_command(
     "backfill",
     _LAKE,
     _option("months", "months as YYYY-MM; by default all in the raw layer", type=Period.parse, nargs="*"),
-    _option("--months-per-job", "record progress after so many months", type=_positive(int), default=12),
 )
 def _backfill(spark: SparkSession, args: Namespace) -> bool:
     """Curate raw months that are not finished yet."""
-    return _report(curation.backfill(Lake(spark, args.lake), args.months or None, args.months_per_job))
+    return _report(curation.backfill(Lake(spark, args.lake), args.months or None))
 
 
 @_command("backfill-legacy", _LAKE, _option("trips", "Parquet trips whose pickup times are text"))
@@ -217,7 +221,7 @@ def _update_zones(spark: SparkSession, args: Namespace) -> None:
     _deliver(maintenance.restate_pickup_zones(lake))
 
 
-@_command("compact", _LAKE, _option("--target-mb", "file size to aim for", type=_positive(float), default=256))
+@_command("compact", _LAKE, _option("--target-mb", "size of a file", type=_positive(float), default=256))
 def _compact(spark: SparkSession, args: Namespace) -> bool:
     """Merge small curated files."""
     return _report(maintenance.compact(Lake(spark, args.lake), args.target_mb))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.errors import RidelakeError
-from ridelake.sources.scratch import materialize
+from ridelake.scratch import materialize
 
 _HOURS = range(24)
 _PROFILES_PER_TASK = 100_000
@@ -29,18 +29,19 @@ def zone_demand_clusters(trips: DataFrame, k: int = 4, seed: int = 42) -> DataFr
     profiles = materialize(hourly_profiles(trips))
     count, distinct = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
     if distinct < 2:
-        return profiles.select("pulocationid", "trips", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+        return profiles.drop("profile").withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
     # The starting centres depend on how rows are laid out, so the layout is derived from the data alone.
     laid_out = profiles.repartition(count // _PROFILES_PER_TASK + 2, "pulocationid")
     points = laid_out.sortWithinPartitions("pulocationid").withColumn("features", array_to_vector("profile"))
 
     # K-means can leave a cluster empty. Other starting centres put that right.
+    kmeans = KMeans(k=min(k, distinct), initSteps=k, maxIter=500, tol=1e-9, solver="row")
     for attempt in range(_ATTEMPTS):
-        model = KMeans(k=k, seed=seed + attempt, initSteps=k, maxIter=500, tol=1e-9).fit(points)
+        model = kmeans.setSeed(seed + attempt).fit(points)
         assigned = model.transform(points)
         lowest_ids = assigned.groupBy("prediction").agg(F.min("pulocationid").alias("lowest")).collect()
-        if len(lowest_ids) == min(k, distinct):
+        if len(lowest_ids) == kmeans.getK():
             break
     else:
         raise RidelakeError(f"k-means left a cluster empty in each of {_ATTEMPTS} attempts")

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from ridelake.functions.clock import at_hour
 from ridelake.functions.periods import in_periods
 from ridelake.functions.trips import day_of_week
+from ridelake.operators.tables import count_by_month
 from ridelake.operators.trends import daily_counts
 from ridelake.operators.zones import join_pickup_zone
 from ridelake.period import Period
 from ridelake.schemas import PERIOD_COLUMNS
-from ridelake.sources.monthly import count_by_month
-from ridelake.sources.scratch import materialize
+from ridelake.scratch import materialize
 
 # A day counts half as much towards the level as one this much later.
 _HALF_LIFE_DAYS = 28
@@ -74,14 +74,15 @@ def forecast_days(counts: DataFrame, place: str, past: list[Period], ahead: list
     # Some weekdays occur more often than others, so a weekday's rate is its share per day of its kind.
     shares = _blended_shares(history, weekday, 7, _WEEKDAY_PRIOR_TRIPS)
     rates = [share / max(len(of_weekday), 1) for share, of_weekday in zip(shares, ages)]
-    recency = F.pow(0.5, F.datediff(F.lit(last_day), "pickup_date") / _HALF_LIFE_DAYS)
+    recency = F.pow(0.5, F.datediff(F.lit(last_day.isoformat()), "pickup_date") / _HALF_LIFE_DAYS)
     places = history.groupBy(place).agg(
         F.array(*rates).alias("rates"), F.sum(recency * F.col("trips")).alias("recent_trips")
     )
 
     recent_days = [sum(0.5 ** (age / _HALF_LIFE_DAYS) for age in of_weekday) for of_weekday in ages]
     level = F.col("recent_trips") / sum(F.col("rates")[n] * days for n, days in enumerate(recent_days))
-    days = places.withColumn("pickup_date", F.explode(F.lit(_days(ahead)).cast("array<date>")))
+    days_ahead = F.lit([day.isoformat() for day in _days(ahead)]).cast("array<date>")
+    days = places.withColumn("pickup_date", F.explode(days_ahead))
     return days.select(place, "pickup_date", (level * F.col("rates")[weekday]).alias("forecast_trips"))
 
 

@@ -4,15 +4,15 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ridelake.functions.periods import period_ordinal
 from ridelake.functions.trips import is_shared
-from ridelake.models.features import distance_band, trait_encoder, training_cells, traits, with_context
+from ridelake.models.features import distance_band, training_cells, trait_encoder, traits, with_context
 from ridelake.models.holdout import Evaluation, hold_out_newest_month
 from ridelake.period import Period
-from ridelake.sources.scratch import materialize
+from ridelake.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -71,14 +71,14 @@ def evaluate_fare_model(raw: DataFrame, zones: DataFrame, model_path: str) -> Ev
     if split.last_trained is None:
         return Evaluation(split.held_out.withColumn("predicted_fare", F.lit(None).cast("double")), {})
 
-    train_fare_model(split.training, zones, split.last_trained).save(model_path)
+    fare, seen = F.col("base_passenger_fare"), Observation()
+    training = split.training.observe(seen, F.percentile_approx(fare, 0.5, 1000).alias("median"))
+    train_fare_model(training, zones, split.last_trained).save(model_path)
     scored = materialize(price_trips(PipelineModel.load(model_path), split.held_out, zones))
 
-    fare = F.col("base_passenger_fare")
-    median = split.training.agg(F.percentile_approx(fare, 0.5)).first()[0]
     errors = scored.agg(
         F.avg(F.abs(fare - F.col("predicted_fare"))).alias("mean_absolute_error"),
-        F.avg(F.abs(fare - median)).alias("baseline_mean_absolute_error"),
+        F.avg(F.abs(fare - seen.get["median"])).alias("baseline_mean_absolute_error"),
     )
     metrics = errors.first().asDict()
     log.info("fare model stored at %s; held out: %s", model_path, metrics)

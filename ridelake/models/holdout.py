@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from ridelake.functions.periods import in_periods
 from ridelake.operators.cleaning import clean_trips, valid_trips
+from ridelake.operators.tables import count_by_month
 from ridelake.period import Period
-from ridelake.sources.monthly import count_by_month
 
 
 @dataclass(frozen=True)

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.trips import is_shared
-from ridelake.models.features import distance_band, trait_encoder, training_cells, traits, with_context
+from ridelake.models.features import distance_band, training_cells, trait_encoder, traits, with_context
 from ridelake.models.holdout import Evaluation, hold_out_newest_month
-from ridelake.sources.scratch import materialize
+from ridelake.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -52,11 +52,13 @@ def evaluate_tip_model(raw: DataFrame, zones: DataFrame, model_path: str) -> Eva
     scored = materialize(score_trips(PipelineModel.load(model_path), held_out, zones))
 
     known = scored.select(F.col("tipped").cast("double").alias("label"), "tip_probability").dropna()
-    shares = known.agg(F.avg("label").alias("tipped_share"), F.avg("tip_probability").alias("mean_probability"))
-    metrics = shares.first().asDict()
-    has_both_outcomes = metrics["tipped_share"] not in (None, 0.0, 1.0)
+    tipped_share, mean_probability = known.agg(F.avg("label"), F.avg("tip_probability")).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="tip_probability")
-    metrics["area_under_roc"] = evaluator.evaluate(known) if has_both_outcomes else None
+    metrics = {
+        "area_under_roc": None if tipped_share in (None, 0.0, 1.0) else evaluator.evaluate(known),
+        "tipped_share": tipped_share,
+        "mean_probability": mean_probability,
+    }
     log.info("tip model stored at %s; held out: %s", model_path, metrics)
     return Evaluation(scored, metrics)
 

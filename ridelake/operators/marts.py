@@ -6,12 +6,12 @@ in without reading the older ones.
 """
 
 from collections.abc import Callable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.trips import is_shared
+from ridelake.operators.tables import union_parts
 from ridelake.schemas import MONTHLY_TOTALS, PERIOD_COLUMNS
 
 MEASURES = ("trips", "revenue", "miles", "shared_trips")
@@ -134,6 +134,4 @@ def stack_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
     """All four marts as one table, named in ``mart``, with null in the columns that a mart lacks."""
     shared_names = {"total_trips": "trips", "total_revenue": "revenue"}
     parts = (rows.withColumn("mart", F.lit(name)) for name, rows in marts.items())
-    renamed = (part.withColumnsRenamed(shared_names) for part in parts)
-    stacked = reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), renamed)
-    return stacked.select(*_STACKED_COLUMNS)
+    return union_parts(*(part.withColumnsRenamed(shared_names) for part in parts)).select(*_STACKED_COLUMNS)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ridelake.operators.routes import location_traffic
 from ridelake.operators.skew import Quantile, exact_quantiles
 from ridelake.schemas import ROUTE_COLUMNS
+from ridelake.scratch import materialize
 from ridelake.session import shuffle_partitions
-from ridelake.sources.scratch import materialize
 
 _STEPS_PER_CHECK = 6
 
@@ -29,6 +29,8 @@ def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1
     node_count = max(nodes.count(), 1)
     moves = materialize(_walker_moves(routes, nodes, node_count, damping))
     scores = moves.where(F.col("source").isNull()).select("target", "chance").toDF("node", "score")
+    leaves_node, next_node = F.col("source").eqNullSafe(F.col("node")), F.col("target").alias("node")
+    inflow = F.sum(F.col("score") * F.col("chance")).alias("score")
 
     # An iteration shrinks the error by the damping factor or more, which bounds both the iterations
     # needed and the error that can be left after a given change.
@@ -36,9 +38,7 @@ def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1
     for _ in range(math.ceil(math.log(tolerance / 2, shrink))):
         earlier = scores.select("node", -F.col("score"))
         for _ in range(_STEPS_PER_CHECK):
-            flows = moves.join(scores, F.col("source").eqNullSafe(F.col("node")))
-            inflow = F.sum(F.col("score") * F.col("chance")).alias("score")
-            scores = flows.groupBy(F.col("target").alias("node")).agg(inflow)
+            scores = moves.join(scores, leaves_node).groupBy(next_node).agg(inflow)
         scores = materialize(scores)
         changes = scores.union(earlier).groupBy("node").agg(F.abs(F.sum("score")).alias("change"))
         if changes.agg(F.zeroifnull(F.sum("change"))).first()[0] * shrink / (1 - shrink) <= tolerance:

@@ -16,6 +16,7 @@ from ridelake.operators.cleaning import (
 )
 from ridelake.operators.marts import trip_totals
 from ridelake.operators.skew import repeat_rows, running_totals
+from ridelake.operators.tables import count_by_month
 from ridelake.operators.zones import normalize_zones
 from ridelake.schemas import IDENTITY_COLUMNS, PERIOD_COLUMNS, TRIP_COLUMNS
 
@@ -65,18 +66,23 @@ def duplicate_trip_groups(raw: DataFrame) -> DataFrame:
 def cross_month_duplicates(raw: DataFrame) -> DataFrame:
     """Clean trips found in several monthly files, and the revenue that the marts count too often.
 
-    A trip's months are gathered as a set while its copies collapse, so the rows are shuffled only once.
-    The set can hold no more entries than the lake has months.
+    A trip's months are marked in bit masks, one for each 64 months, while its copies collapse. So the
+    rows are shuffled only once, and the aggregation's state has a fixed size.
     """
-    files = F.col("files")
-    trips = valid_trips(raw).groupBy(*IDENTITY_COLUMNS).agg(F.collect_set(period_ordinal()).alias("files"))
-    months = F.size(files).cast("bigint")
-    return trips.where(months > 1).select(
+    ordinal = period_ordinal()
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), ordinal % 64)
+    spans = {period.ordinal // 64 for period in count_by_month(raw)}
+    masks = (F.bit_or(F.when(F.floor(ordinal / 64) == span, bit).otherwise(0)) for span in spans)
+    months = sum(map(F.bit_count, masks), F.lit(0).cast("bigint"))
+    trips = valid_trips(raw).groupBy(*IDENTITY_COLUMNS)
+    spread = trips.agg(months.alias("months"), F.min(ordinal).alias("first"), F.max(ordinal).alias("last"))
+    fare = total_fare(F.col("base_passenger_fare"), F.col("tips"))
+    return spread.where(F.col("months") > 1).select(
         *IDENTITY_COLUMNS,
-        months.alias("months"),
-        ordinal_label(F.array_min(files)).alias("first_period"),
-        ordinal_label(F.array_max(files)).alias("last_period"),
-        (total_fare(F.col("base_passenger_fare"), F.col("tips")) * (months - 1)).alias("excess_revenue"),
+        "months",
+        ordinal_label(F.col("first")).alias("first_period"),
+        ordinal_label(F.col("last")).alias("last_period"),
+        (fare * (F.col("months") - 1)).alias("excess_revenue"),
     )
 
 

@@ -9,7 +9,7 @@ from ridelake.operators.marts import avg_fare, avg_miles, roll_up, trip_totals,
 from ridelake.operators.skew import Quantile, exact_quantiles
 from ridelake.operators.zones import join_dropoff_zone, join_pickup_zone, join_zones
 from ridelake.schemas import PERIOD_COLUMNS, ROUTE_COLUMNS, TRIP_COLUMNS
-from ridelake.sources.scratch import materialize
+from ridelake.scratch import materialize
 
 
 def borough_flow_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:

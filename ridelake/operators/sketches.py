@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.schemas import PERIOD_COLUMNS, ROUTE_COLUMNS
-from ridelake.sources.scratch import materialize
+from ridelake.scratch import materialize
 
 _FARE_QUANTILES = {"p50_fare": 0.5, "p90_fare": 0.9, "p99_fare": 0.99}
 

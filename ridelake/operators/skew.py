@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ridelake.scratch import materialize
 from ridelake.session import shuffle_partitions
-from ridelake.sources.scratch import materialize
 
 
 class Quantile(NamedTuple):

@@ -13,7 +13,7 @@ from ridelake.functions.trips import day_of_week, is_shared
 from ridelake.operators.marts import avg_fare, trip_totals, with_month_rank
 from ridelake.operators.zones import join_pickup_zone
 from ridelake.schemas import PERIOD_COLUMNS
-from ridelake.sources.scratch import materialize
+from ridelake.scratch import materialize
 
 
 def monthly_platform_growth(trips: DataFrame) -> DataFrame:

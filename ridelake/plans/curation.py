@@ -1,9 +1,8 @@
 """Curation: turn raw months into curated ones, skipping finished months and isolating failed ones."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +10,13 @@ from pyspark.sql import functions as F
 from ridelake.errors import JOB_FAILURES, describe
 from ridelake.functions.periods import in_periods
 from ridelake.functions.text import parse_pickup_text
-from ridelake.operators.cleaning import clean_trips, curate_trips
+from ridelake.operators.cleaning import clean_trips, enrich_trips
 from ridelake.operators.reissues import latest_revisions, select_revisions
+from ridelake.operators.tables import count_by_month, group_by_month
 from ridelake.period import Period
 from ridelake.sources.lake import Lake
 from ridelake.sources.ledger import Finished, MonthRecord
-from ridelake.sources.monthly import count_by_month, stored_months
+from ridelake.sources.monthly import half_written_months, month_files, stored_months
 from ridelake.sources.trips import scan_trips, write_curated
 
 log = logging.getLogger(__name__)
@@ -46,18 +46,22 @@ def raw_months(lake: Lake) -> list[Period]:
 
 
 def backfill(
-    lake: Lake, periods: Iterable[Period] | None = None, months_per_job: int | None = None
+    lake: Lake, periods: Iterable[Period] | None = None, large_month_mb: float = 256
 ) -> list[Curation]:
     """Curate the listed months of the raw layer, or all of it, and report on each.
 
-    The months are curated together in one Spark job, or in jobs of ``months_per_job`` so that a long
-    backfill keeps its progress. A month without raw rows or with an unreadable file is an ``ERROR``.
+    A month with at least ``large_month_mb`` of raw files is a Spark job of its own, which shuffles its
+    trips only once and is recorded as soon as it ends. All smaller months share one job. A month without
+    raw rows or with an unreadable file is an ``ERROR``.
     """
     run = _Run(lake)
-    return run.curate_pending(raw_months(lake) if periods is None else periods, run.from_raw, months_per_job)
+    listed = set(raw_months(lake) if periods is None else periods)
+    sizes = month_files(lake.spark, lake.raw) if len(listed - run.ledger.finished.keys()) > 1 else {}
+    large = {period for period, files in sizes.items() if files.size_mb >= large_month_mb}
+    return run.curate_pending(listed, run.from_raw, alone=large)
 
 
-def backfill_legacy(lake: Lake, legacy: DataFrame, months_per_job: int | None = None) -> list[Curation]:
+def backfill_legacy(lake: Lake, legacy: DataFrame) -> list[Curation]:
     """Curate every month of older raw rows whose ``pickup_datetime`` is text.
 
     A month in which an otherwise clean trip has an unreadable time is an ``ERROR``, and nothing of it is
@@ -76,7 +80,7 @@ def backfill_legacy(lake: Lake, legacy: DataFrame, months_per_job: int | None =
         ]
         return refused + run.store(legacy.where(in_periods(good)).withColumn("pickup_datetime", pickup), good)
 
-    return run.curate_pending(rows_read, curate, months_per_job)
+    return run.curate_pending(rows_read, curate)
 
 
 def replace_reissued(lake: Lake, reissued: DataFrame) -> list[Curation]:
@@ -105,13 +109,14 @@ class _Run:
         self,
         periods: Iterable[Period],
         curate: Callable[[Sequence[Period]], list[Curation]],
-        months_per_job: int | None,
+        alone: Collection[Period] = (),
     ) -> list[Curation]:
         listed = sorted(set(periods))
         pending = [period for period in listed if period not in self.ledger.finished]
         results = [self.skip(period) for period in listed if period in self.ledger.finished]
         with_files = set(stored_months(self.lake.spark, self.lake.curated))
-        for group in batched(pending, months_per_job or max(len(pending), 1)):
+        jobs = [[p for p in pending if p not in alone], *([p] for p in pending if p in alone)]
+        for group in filter(None, jobs):
             done = _isolating_failures(curate, group)
             results += [replace(result, had_leftovers=result.period in with_files) for result in done]
         return _reported(results)
@@ -121,9 +126,14 @@ class _Run:
         return Curation(*period, SKIPPED, entry.rows_read, entry.rows_kept)
 
     def from_raw(self, periods: Sequence[Period]) -> list[Curation]:
-        raw = scan_trips(self.lake.spark, self.lake.raw, periods=periods)
+        half_landed = half_written_months(self.lake.spark, self.lake.raw)
+        raw = scan_trips(self.lake.spark, self.lake.raw, periods=set(periods) - half_landed)
         rows_read = count_by_month(raw)
-        absent = [Curation(*period, ERROR, error="no raw rows") for period in periods if period not in rows_read]
+        absent = [
+            Curation(*period, ERROR, error="not wholly landed" if period in half_landed else "no raw rows")
+            for period in periods
+            if period not in rows_read
+        ]
         return absent + self.store(raw, rows_read)
 
     def store(
@@ -132,7 +142,9 @@ class _Run:
         """Curate and write the months in ``rows_read``, and only then record them as finished."""
         if not rows_read:
             return []
-        write_curated(curate_trips(raw, self.zones), self.lake.curated, rows_read)
+        # Deduplication mixes the months. They are sorted out again before enrichment widens the rows.
+        trips = group_by_month(clean_trips(raw)) if len(rows_read) > 1 else clean_trips(raw)
+        write_curated(enrich_trips(trips, self.zones), self.lake.curated, rows_read)
         rows_kept = count_by_month(self.lake.read_curated(rows_read))
         entries = [
             Finished(*period, read, rows_kept.get(period, 0), (revisions or {}).get(period))

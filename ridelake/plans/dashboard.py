@@ -10,11 +10,11 @@ from ridelake import schemas
 from ridelake.functions.trips import NAMED_PLATFORMS
 from ridelake.operators import dashboard, load_log
 from ridelake.operators.marts import order_mart
+from ridelake.operators.tables import union_parts
+from ridelake.scratch import materialize
 from ridelake.session import run_together
 from ridelake.sources.lake import Lake
 from ridelake.sources.records import empty_table
-from ridelake.sources.scratch import materialize
-from ridelake.sources.trips import union_parts
 
 log = logging.getLogger(__name__)
 

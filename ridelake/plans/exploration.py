@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators import exploration
+from ridelake.operators.tables import union_parts
 from ridelake.period import Period
 from ridelake.schemas import EXPLORATION_COLUMNS
-from ridelake.sources.scratch import materialize
-from ridelake.sources.trips import scan_trips, union_parts
+from ridelake.scratch import materialize
+from ridelake.sources.trips import scan_trips
 
 log = logging.getLogger(__name__)
 

@@ -3,23 +3,23 @@
 import logging
 import time
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from itertools import batched
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ridelake import schemas
+from ridelake import schemas, storage
 from ridelake.errors import JOB_FAILURES, MissingDataError, describe
 from ridelake.operators.load_log import ERROR, SUCCESS
 from ridelake.operators.requests import published_files
+from ridelake.operators.tables import count_by_month
 from ridelake.period import Period
 from ridelake.session import run_together
-from ridelake.sources import storage
 from ridelake.sources.ingest_log import append_ingest_log
 from ridelake.sources.lake import Lake
 from ridelake.sources.ledger import Finished, MonthRecord
+from ridelake.sources.monthly import scan_months
 from ridelake.sources.records import records_table
 
 log = logging.getLogger(__name__)
@@ -69,7 +69,8 @@ def land_periods(
     pending = [period for period in sizes if period not in ledger.finished and not _placed(lake, period)]
     attempts = []
     for group in batched(pending, files_at_once):
-        made = run_together(lake.spark, lambda p: _attempt(lake, source, p, sizes[p]), group, files_at_once)
+        copies = run_together(lake.spark, lambda p: _copy(lake, source, p, sizes[p]), group, files_at_once)
+        made = _counted(lake, copies)
         append_ingest_log(records_table(lake.spark, map(asdict, made), ATTEMPTS).coalesce(1), lake.log)
         landed = (attempt for attempt in made if attempt.status == SUCCESS)
         ledger.record(Finished(*attempt.period, rows_kept=attempt.rows_landed) for attempt in landed)
@@ -82,19 +83,19 @@ def _placed(lake: Lake, period: Period) -> bool:
     return storage.exists(lake.spark, f"{lake.raw}/{period.folder}/{period.filename}")
 
 
-def _attempt(lake: Lake, source: str, period: Period, size_mb: float | None) -> Attempt:
-    started = time.monotonic()
+def _copy(lake: Lake, source: str, period: Period, size_mb: float | None) -> Attempt:
+    file, started, error = f"{source}/{period.filename}", time.monotonic(), None
     try:
-        rows, error = _copy(lake, f"{source}/{period.filename}", period), None
-        log.info("landed %s: %d rows", period, rows)
+        if not storage.exists(lake.spark, file):
+            raise MissingDataError(f"{file} does not exist")
+        lake.spark.read.parquet(file).write.mode("overwrite").parquet(f"{lake.raw}/{period.folder}")
     except JOB_FAILURES as failure:
-        rows, error = 0, describe(failure)
-        log.error("could not land %s: %s", period, error)
+        error = describe(failure)
     return Attempt(
         *period,
         filename=period.filename,
         status=ERROR if error else SUCCESS,
-        rows_landed=rows,
+        rows_landed=0,
         file_size_mb=size_mb,
         duration_s=time.monotonic() - started,
         ingested_at=datetime.now(UTC).replace(tzinfo=None).isoformat(),
@@ -102,12 +103,16 @@ def _attempt(lake: Lake, source: str, period: Period, size_mb: float | None) ->
     )
 
 
-def _copy(lake: Lake, file: str, period: Period) -> int:
-    if not storage.exists(lake.spark, file):
-        raise MissingDataError(f"{file} does not exist")
-    written = Observation()
-    rows = lake.spark.read.parquet(file).observe(written, F.count("*").alias("rows"))
-    rows.write.mode("overwrite").parquet(f"{lake.raw}/{period.folder}")
-    if not written.get["rows"]:
-        raise MissingDataError(f"{file} holds no rows")
-    return written.get["rows"]
+def _counted(lake: Lake, copies: list[Attempt]) -> list[Attempt]:
+    """Fill in the rows that the raw layer holds of each copied month. An empty file is a failed load."""
+    copied = [attempt.period for attempt in copies if attempt.status == SUCCESS]
+    rows = count_by_month(scan_months(lake.spark, lake.raw, schemas.PERIOD, copied))
+    attempts = []
+    for attempt in copies:
+        if attempt.period in rows:
+            attempts.append(replace(attempt, rows_landed=rows[attempt.period]))
+            log.info("landed %s: %d rows", attempt.period, rows[attempt.period])
+        else:
+            attempts.append(replace(attempt, status=ERROR, error=attempt.error or "the file holds no rows"))
+            log.error("could not land %s: %s", attempt.period, attempts[-1].error)
+    return attempts

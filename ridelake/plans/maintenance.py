@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from ridelake import schemas
 from ridelake.functions.periods import period_ordinal
 from ridelake.operators.quality import rejected_rows, tally_trips
+from ridelake.operators.tables import count_by_month, group_by_month
 from ridelake.operators.zones import OK, join_pickup_zone, merge_zone_lists, outdated_pickup_names
 from ridelake.period import Period
 from ridelake.plans.curation import Curation, replace_reissued
 from ridelake.plans.marts import update_marts
+from ridelake.scratch import materialize
 from ridelake.sources.lake import Lake
 from ridelake.sources.ledger import MonthRecord
-from ridelake.sources.monthly import count_by_month, month_files, rewrite_months, scan_months, write_months
-from ridelake.sources.scratch import materialize
+from ridelake.sources.monthly import month_files, rewrite_months, scan_months, write_months
 from ridelake.sources.zones import parse_zone_lines
 
 log = logging.getLogger(__name__)
@@ -75,7 +76,7 @@ def compact(lake: Lake, target_file_mb: float = 256) -> list[Compaction]:
     """Rewrite each curated month that has more files than its size calls for. No row changes."""
     lake.recover()
     before = month_files(lake.spark, lake.curated)
-    needed = {p: math.ceil(month.size_bytes / (target_file_mb * 1024**2)) for p, month in before.items()}
+    needed = {period: math.ceil(month.size_mb / target_file_mb) for period, month in before.items()}
     planned = {period: files for period, files in needed.items() if files < before[period].files}
     if planned:
         rewrite_months(lake.read_curated(planned), lake.curated, lambda rows: _deal_into_files(rows, planned))
@@ -94,7 +95,7 @@ def quarantine(raw: DataFrame, output: str) -> DataFrame:
     periods = count_by_month(raw)
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
-        write_months(rows, f"{output}/{name}", periods)
+        write_months(group_by_month(rows), f"{output}/{name}", periods)
         return scan_months(spark, f"{output}/{name}", rows.schema, periods)
 
     return stored(rejected_rows(raw, stored(tally_trips(raw), "kept")), "rejected")

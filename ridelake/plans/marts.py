@@ -12,21 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridelake import storage
 from ridelake.operators.marts import MART_BUILDERS, monthly_totals, preview
+from ridelake.operators.tables import one_file_per_month
 from ridelake.period import Period
 from ridelake.schemas import MARTS
+from ridelake.scratch import materialize
 from ridelake.session import run_together
-from ridelake.sources import storage
 from ridelake.sources.lake import Lake
 from ridelake.sources.ledger import Finished
 from ridelake.sources.marts import scan_mart, write_mart
 from ridelake.sources.monthly import month_files, stored_months, write_months
-from ridelake.sources.scratch import materialize
 from ridelake.sources.trips import scan_period
 
 log = logging.getLogger(__name__)
 
 STAGE = "marts"
+_NO_FILES = 0
 _PREVIEWED = ("platform_by_year", "top_zones_by_month")
 
 
@@ -72,14 +74,18 @@ def update_marts(lake: Lake, everything: bool = False) -> list[Period]:
 
     Returns those months. If there are none and all marts are in place, nothing is written.
     """
-    ledger = lake.ledger(STAGE)
-    current = {period: files.fingerprint for period, files in month_files(lake.spark, lake.curated).items()}
+    spark, ledger = lake.spark, lake.ledger(STAGE)
+    if everything:
+        # The entries are voided first, so that a stop half way leaves every month to be done again.
+        ledger.record(Finished(*period) for period in ledger.finished)
+
+    current = dict.fromkeys(stored_months(spark, lake.curated) + stored_months(spark, lake.totals), _NO_FILES)
+    current |= {period: files.fingerprint for period, files in month_files(spark, lake.curated).items()}
     merged = {period: entry.fingerprint for period, entry in ledger.finished.items()}
-    known = sorted({*current, *stored_months(lake.spark, lake.totals)})
-    stale = [p for p in known if everything or p not in merged or merged[p] != current.get(p)]
-    if stale or not all(storage.exists(lake.spark, f"{lake.marts}/{name}") for name in MARTS):
+    stale = sorted(period for period in current if merged.get(period) != current[period])
+    if stale or not all(storage.any_data_file(spark, f"{lake.marts}/{name}") for name in MARTS):
         merge_into_marts(lake, lake.read_curated(stale), stale)
-        ledger.record(Finished(*period, fingerprint=current.get(period)) for period in stale)
+        ledger.record(Finished(*period, fingerprint=current[period]) for period in stale)
     return stale
 
 
@@ -87,8 +93,8 @@ def merge_into_marts(
     lake: Lake, curated: DataFrame, periods: Collection[Period], names: Iterable[str] = tuple(MARTS)
 ) -> None:
     """Upsert whole months of curated trips into the monthly totals, and refresh the marts from those."""
-    write_months(monthly_totals(curated), lake.totals, periods)
-    write_marts(materialize(lake.read_totals()), lake.marts, names)
+    write_months(one_file_per_month(monthly_totals(curated)), lake.totals, periods)
+    write_marts(lake.read_totals(), lake.marts, names)
     log.info("merged %d months into the marts", len(periods))
 
 

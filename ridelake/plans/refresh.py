@@ -5,10 +5,11 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ridelake import schemas
 from ridelake.errors import JOB_FAILURES, RidelakeError, describe
+from ridelake.layout import CURATED_LAYER, LOG_DOCUMENT, LOG_FOLDER, RAW_LAYER
 from ridelake.operators.inventory import layer_summary
 from ridelake.operators.requests import OK, requested_periods, validate_periods
 from ridelake.period import Period
@@ -39,10 +40,10 @@ class Outcome(MonthRecord):
 
 @dataclass(frozen=True)
 class Refresh:
-    """A run's outcome for each month, and a summary of the lake's raw, curated and log files after it."""
+    """A run's outcome for each month, and a summary of their raw and curated files and of the log."""
 
     months: list[Outcome]
-    files: DataFrame
+    files: list[Row]
 
     @property
     def succeeded(self) -> bool:
@@ -111,12 +112,17 @@ def refresh_periods(
             log.error("could not update the marts: %s", describe(failure))
             outcomes |= {period: _failed(period, marts.STAGE, describe(failure)) for period in curated}
 
-    return Refresh([outcomes[period] for period in wanted], summarise(lake))
+    files = summarise(lake, sizes).collect()
+    log.info("files in the lake: %s", [tuple(row) for row in files])
+    return Refresh([outcomes[period] for period in wanted], files)
 
 
-def summarise(lake: Lake) -> DataFrame:
-    """Files and megabytes of each raw and curated month and of the load log."""
-    return layer_summary(list_objects(lake.spark, lake.root)).orderBy("layer", *schemas.PERIOD_COLUMNS)
+def summarise(lake: Lake, periods: Iterable[Period] | None = None) -> DataFrame:
+    """Files and megabytes of the load log, and of the given raw and curated months or all."""
+    folders = [""] if periods is None else [period.folder for period in periods]
+    months = [f"{layer}/{folder}" for layer in (RAW_LAYER, CURATED_LAYER) for folder in folders]
+    objects = list_objects(lake.spark, lake.root, [*months, LOG_FOLDER, LOG_DOCUMENT])
+    return layer_summary(objects).orderBy("layer", *schemas.PERIOD_COLUMNS)
 
 
 def _failed(period: Period, stage: str, error: str) -> Outcome:

@@ -5,6 +5,7 @@ from pyspark.sql.types import BinaryType
 
 from ridelake import schemas
 from ridelake.operators import sketches
+from ridelake.operators.tables import one_file_per_month
 from ridelake.sources.lake import Lake
 from ridelake.sources.monthly import overwrite_months, scan_months
 
@@ -13,7 +14,7 @@ _STORED = schemas.struct(schemas.PERIOD, platform=schemas.STRING, trips=schemas.
 
 def store_route_sketches(lake: Lake, trips: DataFrame) -> None:
     """Sketch whole months of clean trips, replacing the stored sketches of just those months."""
-    overwrite_months(sketches.route_sketches(trips), lake.route_sketches)
+    overwrite_months(one_file_per_month(sketches.route_sketches(trips)), lake.route_sketches)
 
 
 def distinct_routes(lake: Lake) -> DataFrame:

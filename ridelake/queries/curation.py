@@ -60,7 +60,10 @@ def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill every month of the archive, retry the whole list once, and report both passes by month."""
     lake = inputs.new_lake(spark, data_dir)
     first, second = curation.backfill(lake, ARCHIVE), curation.backfill(lake, ARCHIVE)
-    passes = (asdict(a) | {"first_status": a.status, "second_status": b.status} for a, b in zip(first, second))
+    passes = (
+        asdict(month) | {"first_status": month.status, "second_status": again.status}
+        for month, again in zip(first, second)
+    )
     schema = schemas.struct(PERIOD, first_status=STRING, second_status=STRING, rows_read=BIGINT)
     report = with_stored_totals(records_table(spark, passes, schema), lake)
     return report.withColumnRenamed("trips", "rows_kept")
@@ -107,7 +110,8 @@ FROM judged"""
 
 def read_drifted_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """First deliveries and reissues as one uncleaned table, although their layouts differ."""
-    return scan_merged(spark, table_path(data_dir, "trips_raw"), table_path(data_dir, "trips_reissued"))
+    paths = (table_path(data_dir, name) for name in ("trips_raw", "trips_reissued"))
+    return scan_merged(spark, *paths, schema=schemas.struct(schemas.RAW_TRIPS, schemas.REISSUED_TRIPS))
 
 
 READ_DRIFTED_TRIP_FILES_SQL = "FROM trips_raw UNION ALL BY NAME FROM trips_reissued"

@@ -16,9 +16,9 @@ from ridelake.queries.marts import (
     PLATFORM_BY_YEAR_SQL,
     TOP_ZONES_BY_MONTH_SQL,
 )
+from ridelake.scratch import materialize
 from ridelake.sources.ingest_log import append_ingest_log
 from ridelake.sources.lake import Lake
-from ridelake.sources.scratch import materialize
 from ridelake.sources.tables import read_table
 
 _CHOSEN_PLATFORMS_SQL = "platform IN ('Uber', 'Lyft')"
@@ -147,7 +147,7 @@ FROM (
 def period_selector_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that the period tab offers, with their names and the default."""
     # The marts have rows for exactly the months with a valid trip, so those months stand in for both.
-    months = valid_trips(inputs.raw(spark, data_dir)).select("year", "month")
+    months = materialize(valid_trips(inputs.raw(spark, data_dir)).select("year", "month").distinct())
     return dashboard.period_selector_options(months, months)
 
 

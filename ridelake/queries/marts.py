@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import marts
 from ridelake.operators.cleaning import valid_trips
+from ridelake.operators.tables import count_by_month
 from ridelake.plans import marts as mart_jobs
 from ridelake.plans.curation import backfill
 from ridelake.queries import inputs
 from ridelake.queries.inputs import CURATED_SQL, TRIPS_SQL
 from ridelake.schemas import MARTS
 from ridelake.sources.lake import Lake
-from ridelake.sources.monthly import count_by_month, stored_months
+from ridelake.sources.monthly import stored_months
 
 
 def _stored(name: str, totals: DataFrame) -> DataFrame:

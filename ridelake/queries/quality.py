@@ -53,7 +53,8 @@ def duplicate_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 DUPLICATE_TRIP_GROUPS_SQL = f"""
 SELECT {TRIP_VALUES_SQL}, count(*) AS copies,
     count(DISTINCT (
-        dispatching_base_num, trip_time, if(isnan(tolls), NULL, tolls), if(isnan(driver_pay), NULL, driver_pay)
+        dispatching_base_num, trip_time,
+        if(isnan(tolls), NULL, tolls), if(isnan(driver_pay), NULL, driver_pay)
     )) AS variants
 FROM trips_raw GROUP BY ALL HAVING count(*) > 1"""
 

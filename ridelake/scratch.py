@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.errors import RidelakeError
-from ridelake.sources.storage import OwnFolder
+from ridelake.storage import OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1 +1 @@
-"""Readers and writers. Nothing outside this package touches a file system directly."""
+"""Readers and writers for a lake's tables and for the files that are delivered to it."""

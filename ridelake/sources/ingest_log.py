@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, VariantType
 
-from ridelake import schemas
-from ridelake.sources import storage
+from ridelake import schemas, storage
 from ridelake.sources.records import empty_table
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -33,7 +32,7 @@ def scan_ingest_log(spark: SparkSession, path: str, multiline: bool = True) -> D
 
 def append_ingest_log(entries: DataFrame, path: str) -> None:
     """Add entries to a folder of JSON Lines. Earlier entries are never rewritten."""
-    entries.write.mode("append").json(path)
+    storage.appending(entries.write).json(path)
 
 
 def parse_log_files(files: DataFrame) -> DataFrame:

@@ -6,18 +6,17 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake import schemas
+from ridelake import schemas, storage
 from ridelake.errors import MissingDataError
 from ridelake.layout import CURATED_LAYER, LOG_DOCUMENT, LOG_FOLDER, MART_LAYER, RAW_LAYER
+from ridelake.operators.tables import union_parts
 from ridelake.operators.zones import require_unique_ids
 from ridelake.period import Period
-from ridelake.sources import storage
+from ridelake.scratch import new_folder
 from ridelake.sources.ingest_log import scan_ingest_log
 from ridelake.sources.ledger import Ledger
 from ridelake.sources.marts import scan_mart
 from ridelake.sources.monthly import finish_rewrites, scan_months
-from ridelake.sources.scratch import new_folder
-from ridelake.sources.trips import union_parts
 from ridelake.sources.zones import scan_zones, write_zones
 
 log = logging.getLogger(__name__)

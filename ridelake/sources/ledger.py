@@ -10,9 +10,8 @@ from dataclasses import asdict, dataclass, fields
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from ridelake import schemas
+from ridelake import schemas, storage
 from ridelake.period import Period
-from ridelake.sources import storage
 from ridelake.sources.records import records_table
 
 _SCHEMA = schemas.struct(
@@ -64,7 +63,7 @@ class Ledger:
             return
         self._sequence += 1
         records = (asdict(entry) | {"sequence": self._sequence} for entry in latest.values())
-        records_table(self._spark, records, _SCHEMA).coalesce(1).write.mode("append").json(self._path)
+        storage.appending(records_table(self._spark, records, _SCHEMA).coalesce(1).write).json(self._path)
         self.finished.update(latest)
 
     def _load(self) -> None:

@@ -1,21 +1,26 @@
 """Folders read as tables of their files."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake import schemas
+from ridelake import schemas, storage
 from ridelake.functions.clock import utc_wall_clock
 from ridelake.operators.requests import HTTP_OK
-from ridelake.sources import storage
 from ridelake.sources.records import empty_table
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Key (relative to ``root``), size and UTC time of each file that Spark would read. None is opened."""
-    if not storage.exists(spark, root):
-        return empty_table(spark, schemas.LAKE_OBJECTS)
+def list_objects(spark: SparkSession, root: str, parts: Iterable[str] = ("",)) -> DataFrame:
+    """Key (relative to ``root``), size and UTC time of each file that Spark would read. None is opened.
+
+    ``parts`` narrows the listing to some files and folders under the root.
+    """
     prefix = storage.qualified(spark, root).rstrip("/") + "/"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    paths = [prefix + part for part in parts if storage.exists(spark, prefix + part)]
+    if not paths:
+        return empty_table(spark, schemas.LAKE_OBJECTS)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return files.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("object_key"),
         F.col("length").alias("size_bytes"),

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake import storage
 from ridelake.operators.marts import mart_order
 from ridelake.schemas import MARTS
-from ridelake.sources import storage
 from ridelake.sources.records import empty_table
 
 

@@ -1,6 +1,7 @@
 """Parquet tables laid out as ``ROOT/year=YYYY/month=MM/``.
 
-A table has one writer at a time. Months are only ever replaced through Spark's own overwrite.
+A table has one writer at a time. Months are only ever replaced through Spark's own overwrite. Each
+partition of the rows gives one file for every month in it, so callers lay the rows out first.
 """
 
 import logging
@@ -13,9 +14,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridelake import storage
+from ridelake.functions.display import size_units
 from ridelake.period import Period
 from ridelake.schemas import PERIOD_COLUMNS
-from ridelake.sources import storage
 from ridelake.sources.records import empty_table
 
 log = logging.getLogger(__name__)
@@ -28,16 +30,10 @@ class MonthFiles(NamedTuple):
     """A month's data files. The fingerprint changes whenever one is added, removed or replaced."""
 
     files: int
-    size_bytes: int
+    size_mb: float
     fingerprint: int
 
 
-def count_by_month(rows: DataFrame) -> dict[Period, int]:
-    """The row count of each month that has rows, in time order."""
-    counts = rows.groupBy(*PERIOD_COLUMNS).count().collect()
-    return {Period(year, month): count for year, month, count in sorted(counts)}
-
-
 def month_folders(spark: SparkSession, root: str) -> dict[Period, str]:
     """The folder of each month, whether or not it holds data."""
     matches = (_MONTH_FOLDER.search(path) for path in storage.glob(spark, f"{root}/year=*/month=*"))
@@ -46,17 +42,24 @@ def month_folders(spark: SparkSession, root: str) -> dict[Period, str]:
 
 def stored_months(spark: SparkSession, root: str) -> list[Period]:
     """The months that have at least one data file, in time order."""
-    return sorted(_one_file_per_month(spark, root))
+    bases = [*_pending_copies(spark, root), root]
+    return sorted({period for base in bases for period in _sample_files(spark, base)})
+
+
+def half_written_months(spark: SparkSession, root: str) -> set[Period]:
+    """The months into whose folder a Spark job is writing, or was when it got killed."""
+    folders = month_folders(spark, root)
+    return {period for period, folder in folders.items() if storage.exists(spark, f"{folder}/_temporary")}
 
 
 def month_files(spark: SparkSession, root: str) -> dict[Period, MonthFiles]:
-    """Count and size each month's files. Executors do the listing, and no file is opened."""
+    """Count and size each month's files without opening any."""
     if not month_folders(spark, root):
         return {}
     files = spark.read.format("binaryFile").load(root)
     name = F.substring_index("path", "/", -1)
     months = files.groupBy(*PERIOD_COLUMNS).agg(
-        F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64(name, "length"))
+        F.count("*"), size_units(F.sum("length"), "MB"), F.bit_xor(F.xxhash64(name, "length"))
     )
     return {Period(year, month): MonthFiles(*rest) for year, month, *rest in sorted(months.collect())}
 
@@ -93,8 +96,8 @@ def write_months(rows: DataFrame, root: str, periods: Collection[Period]) -> Non
     """
     spark = rows.sparkSession
     finish_rewrites(spark, root, rows.schema)
-    old_files = _one_file_per_month(spark, root, periods)
-    overwrite_months(group_by_month(rows) if len(periods) > 1 else rows, root)
+    old_files = _sample_files(spark, root, periods)
+    overwrite_months(rows, root)
     for survivor in (path for path in old_files.values() if storage.exists(spark, path)):
         no_rows = empty_table(spark, rows.drop(*PERIOD_COLUMNS).schema)
         no_rows.write.mode("overwrite").parquet(storage.parent(survivor))
@@ -102,7 +105,7 @@ def write_months(rows: DataFrame, root: str, periods: Collection[Period]) -> Non
 
 def append_months(rows: DataFrame, root: str) -> None:
     """Add the rows to their months. Call ``finish_rewrites`` first if the table is ever rewritten."""
-    _writer(group_by_month(rows)).mode("append").parquet(root)
+    storage.appending(_writer(rows)).parquet(root)
 
 
 def rewrite_months(
@@ -133,11 +136,6 @@ def finish_rewrites(spark: SparkSession, root: str, schema: StructType) -> None:
         log.warning("finished an interrupted rewrite of %s; %s is no longer needed", root, copy)
 
 
-def group_by_month(rows: DataFrame) -> DataFrame:
-    """Bring each month's rows together for writing. Adaptive execution splits large months again."""
-    return rows.hint("rebalance", *PERIOD_COLUMNS)
-
-
 def _writer(rows: DataFrame) -> DataFrameWriter:
     month = F.col("month").cast("string")
     padded = rows.withColumn("month", F.lpad(month, F.greatest(F.length(month), F.lit(2)), "0"))
@@ -149,7 +147,7 @@ def _pending_copies(spark: SparkSession, root: str) -> list[str]:
     return [copy for copy in whole if not storage.exists(spark, f"{copy}/_spent")]
 
 
-def _one_file_per_month(
+def _sample_files(
     spark: SparkSession, root: str, periods: Collection[Period] | None = None
 ) -> dict[Period, str]:
     files = {

@@ -3,15 +3,14 @@
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridelake import schemas
+from ridelake import schemas, storage
 from ridelake.errors import MissingDataError
 from ridelake.functions.periods import in_periods
+from ridelake.operators.tables import union_parts
 from ridelake.period import Period
-from ridelake.sources import storage
-from ridelake.sources.monthly import month_folders, scan_months, write_months
+from ridelake.sources.monthly import month_folders, scan_months, stored_months, write_months
 from ridelake.sources.records import empty_table
 
 
@@ -36,27 +35,17 @@ def scan_trips(
     return trips.select(*columns)
 
 
-def scan_merged(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read Parquet files under the union of their schemas, with old timestamps taken as written.
+def scan_merged(spark: SparkSession, *paths: str, schema: StructType | None = None) -> DataFrame:
+    """Read Parquet files of different layouts as one table, with old timestamps taken as written.
 
-    Files under one path may differ in which columns they have; paths may also differ in integer width.
+    Columns are matched by name and are null where a file lacks them. Without a declared ``schema``, the
+    union of the files' schemas is taken from their footers.
     """
-    reader = spark.read.options(mergeSchema=True, int96RebaseMode="CORRECTED")
+    reader = spark.read.option("int96RebaseMode", "CORRECTED")
+    reader = reader.schema(schema) if schema else reader.option("mergeSchema", True)
     return union_parts(*(reader.parquet(path) for path in paths))
 
 
-def union_parts(first: DataFrame, *others: DataFrame) -> DataFrame:
-    """All rows of all parts, with columns matched by name and null where a part lacks one."""
-    for part in others:
-        first = first.unionByName(part, allowMissingColumns=True)
-    return first
-
-
-def stamp_period(rows: DataFrame, period: Period) -> DataFrame:
-    """Book the rows of a monthly file to that file's month, wherever their pickup times fall."""
-    return rows.withColumns({"year": F.lit(period.year), "month": F.lit(period.month)})
-
-
 def scan_period(
     spark: SparkSession, root: str, year: int | None = None, month: int | None = None
 ) -> DataFrame:
@@ -64,12 +53,14 @@ def scan_period(
 
     Raises ``MissingDataError`` if there are no files to read.
     """
-    chosen = None if year is None or month is None else [Period(year, month)]
-    trips = scan_months(spark, root, schemas.CURATED_TRIPS, chosen)
-    if not trips.inputFiles():
-        what = f"no curated files for {chosen[0]}" if chosen else "no curated table"
-        raise MissingDataError(f"{what} in {root}")
-    return trips
+    stored = stored_months(spark, root)
+    if not stored:
+        raise MissingDataError(f"no curated table in {root}")
+    if year is None or month is None:
+        return scan_months(spark, root, schemas.CURATED_TRIPS)
+    if Period(year, month) not in stored:
+        raise MissingDataError(f"no curated files for {Period(year, month)} in {root}")
+    return scan_months(spark, root, schemas.CURATED_TRIPS, [Period(year, month)])
 
 
 def write_curated(trips: DataFrame, root: str, periods: Collection[Period]) -> None:

@@ -5,11 +5,10 @@ import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake import schemas
+from ridelake import schemas, storage
 from ridelake.errors import InvalidZoneListError, MissingDataError
 from ridelake.functions.text import null_if_missing
 from ridelake.operators.zones import BAD_LINE, DUPLICATE_ID, OK, normalize_zones
-from ridelake.sources import storage
 
 # Inner quotes are doubled, and white space belongs to the value.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}

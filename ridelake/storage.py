@@ -3,14 +3,15 @@
 They go through the session's Hadoop configuration, so they work wherever Spark can read.
 """
 
+import secrets
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -35,6 +36,8 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """One of the folder's files that Spark would read, or None if there is none."""
     file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return None
     entries = file_system.listStatusIterator(location)
     while entries.hasNext():
         name = entries.next().getPath().getName()
@@ -54,6 +57,16 @@ def parent(path: str) -> str:
     return path.rpartition("/")[0]
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make the writer append its own files and no others.
+
+    By default all jobs stage their files in the same temporary folder, and a commit publishes whatever
+    lies there, including the output of a job that was killed. A different attempt id is a different folder.
+    """
+    attempt = 1 + secrets.randbelow(2**31 - 1)
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 class OwnFolder:
     """A folder that this run creates under a fresh name. It is the only thing the library deletes."""
 

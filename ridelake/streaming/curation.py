@@ -13,10 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake import schemas
 from ridelake.operators.cleaning import ADDED, compare_trips, enrich_trips, valid_trips
+from ridelake.operators.tables import count_by_month, group_by_month
 from ridelake.period import Period
 from ridelake.plans.marts import merge_into_marts
 from ridelake.sources.lake import Lake
-from ridelake.sources.monthly import append_months, count_by_month, scan_months
+from ridelake.sources.monthly import append_months, scan_months
 from ridelake.streaming.runner import Inbox, start
 
 
@@ -41,5 +42,5 @@ def append_new_trips(batch: DataFrame, root: str, zones: DataFrame) -> Collectio
     if periods:
         stored = scan_months(batch.sparkSession, root, schemas.TRIPS, periods)
         new = compare_trips(stored, batch).where(F.col("change") == ADDED).drop("change")
-        append_months(enrich_trips(new, zones), root)
+        append_months(enrich_trips(group_by_month(new), zones), root)
     return periods

@@ -8,14 +8,9 @@ from ridelake import schemas
 from ridelake.functions.clock import as_utc_instant, at_hour, utc_wall_clock
 from ridelake.functions.periods import first_day
 from ridelake.operators.cleaning import enrich_trips, valid_trips
+from ridelake.operators.tables import count_by_month, group_by_month
 from ridelake.sources.lake import Lake
-from ridelake.sources.monthly import (
-    count_by_month,
-    finish_rewrites,
-    group_by_month,
-    rewrite_months,
-    scan_months,
-)
+from ridelake.sources.monthly import finish_rewrites, rewrite_months, scan_months
 from ridelake.streaming.curation import append_new_trips
 from ridelake.streaming.runner import Inbox, start
 

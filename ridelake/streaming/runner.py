@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ridelake import schemas
+from ridelake.errors import LateDataError
 from ridelake.sources.ingest_log import parse_log_texts
 from ridelake.sources.lake import Lake
 
@@ -55,11 +56,18 @@ def start(
 
 
 def await_all(streams: Sequence[StreamingQuery]) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    """Wait until all streams have ended. If one fails or loses rows to its watermark, stop all and raise."""
     running = list(streams)
     try:
         while running:
-            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+            running = [stream for stream in running if not stream.awaitTermination(timeout=5)]
+            if late := sum(map(_rows_behind_watermark, streams)):
+                raise LateDataError(f"{late} rows were not counted: their files came out of time order")
     finally:
         for stream in running:
             stream.stop()
+
+
+def _rows_behind_watermark(stream: StreamingQuery) -> int:
+    operators = (operator for batch in stream.recentProgress for operator in batch.stateOperators)
+    return sum(operator.numRowsDroppedByWatermark for operator in operators)
