@@ -1,9 +1,10 @@
 """Comparing a DataFrame with the same result stated in DuckDB SQL."""
 
 import math
-from pathlib import Path
+from functools import cache
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from ridelake.sources.tables import TABLES, table_path
@@ -12,13 +13,18 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
-    """Run SQL in an in-process DuckDB that sees the folder's tables under their names."""
+    """Run SQL in an in-process DuckDB that has the folder's tables under their names."""
+    return _database(data_dir).sql(sql)
+
+
+@cache
+def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
+    # On Parquet files DuckDB would trust the min and max statistics, which leave out NaN, and so let some
+    # NaNs through its filters.
     connection = duckdb.connect()
     for name in TABLES:
-        path = Path(table_path(data_dir, name))
-        files = f"{path}/*.parquet" if path.is_dir() else str(path)
-        connection.read_parquet(files).create_view(name)
-    return connection.sql(sql)
+        connection.from_arrow(pq.read_table(table_path(data_dir, name))).create(name)
+    return connection
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
