@@ -13,8 +13,8 @@ from dataclasses import asdict
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake import schemas
-from ridelake.errors import JOB_FAILURES, describe
+from ridelake import schemas, storage
+from ridelake.errors import JOB_FAILURES, RidelakeError, describe
 from ridelake.functions.trips import NAMED_PLATFORMS
 from ridelake.models import fares, tips
 from ridelake.period import Period
@@ -99,13 +99,6 @@ def _report(months: Sequence[MonthRecord]) -> bool:
     return not any(getattr(month, "error", None) for month in months)
 
 
-def _report_refresh(run: refresh.Refresh) -> bool:
-    _report(run.months)
-    for layer, year, month, files, size_mb in run.files:
-        print(f"{layer} {Period(year, month)}:" if year else f"{layer}:", f"{files} files, {size_mb:.1f} MB")
-    return run.succeeded
-
-
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
@@ -137,7 +130,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> bool:
     """Land and curate one month and bring the marts up to date."""
     lake = Lake(spark, args.lake)
     run = refresh.refresh_month(lake, args.source, *refresh.checked_period(spark, args.year, args.month))
-    return _report_refresh(run)
+    return _report(run.months) and run.succeeded
 
 
 @_command(
@@ -152,7 +145,7 @@ def _refresh_requests(spark: SparkSession, args: Namespace) -> bool:
     checks = spark.read.schema(schemas.SOURCE_FILES).parquet(args.source_files) if args.source_files else None
     requests = spark.read.schema(schemas.PERIOD_REQUESTS).parquet(args.requests)
     run = refresh.refresh_requests(Lake(spark, args.lake), args.source, requests, checks)
-    return _report_refresh(run)
+    return _report(run.months) and run.succeeded
 
 
 @_command(
@@ -253,6 +246,8 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     """Train and store a model, and judge it on the newest raw month."""
     lake, (evaluate, _) = Lake(spark, args.lake), _MODELS[args.model]
     path = f"{lake.models}/{args.model}/{args.name}"
+    if storage.exists(spark, path):
+        raise RidelakeError(f"there is already a model at {path}")
     print(evaluate(scan_trips(spark, lake.raw), lake.read_zones(), path).metrics)
 
 

@@ -25,6 +25,13 @@ JOB_FAILURES = (RidelakeError, PySparkException, Py4JJavaError)
 
 
 def describe(error: Exception) -> str:
-    """One line that says what went wrong, without the stack trace."""
-    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    """One line that says what went wrong. Spark's "job aborted" wrappers give way to their cause."""
+    text = _root_cause(error) if isinstance(error, Py4JJavaError) else str(error)
     return text.strip().partition("\n")[0] or type(error).__name__
+
+
+def _root_cause(error: Py4JJavaError) -> str:
+    cause = error.java_exception
+    while (deeper := cause.getCause()) is not None:
+        cause = deeper
+    return cause.toString()

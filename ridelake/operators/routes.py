@@ -69,7 +69,10 @@ def route_fare_outliers(raw: DataFrame, min_trips: int = 5, factor: float = 4.0)
     usual = materialize(medians.where(F.col("rows") >= min_trips).withColumnRenamed("rows", "route_trips"))
     priced = valid_trips(raw).join(usual, list(ROUTE_COLUMNS))
     outliers = priced.where(F.col("base_passenger_fare") > factor * F.col("route_median"))
-    return outliers.select(*TRIP_COLUMNS, "route_trips", "route_median").distinct()
+    # Grouping on the bare columns would rely on the join's partitioning, and Spark would then refuse to
+    # split a busy route in a join that is too large to broadcast.
+    whole_row = F.struct(*TRIP_COLUMNS, "route_trips", "route_median").alias("outlier")
+    return outliers.select(whole_row).distinct().select("outlier.*")
 
 
 def _named_routes(trips: DataFrame, zones: DataFrame, *keys: str) -> DataFrame:

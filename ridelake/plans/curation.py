@@ -56,7 +56,7 @@ def backfill(
     """
     run = _Run(lake)
     listed = set(raw_months(lake) if periods is None else periods)
-    sizes = month_files(lake.spark, lake.raw) if len(listed - run.ledger.finished.keys()) > 1 else {}
+    sizes = month_files(lake.spark, lake.raw, listed - run.ledger.finished.keys())
     large = {period for period, files in sizes.items() if files.size_mb >= large_month_mb}
     return run.curate_pending(listed, run.from_raw, alone=large)
 

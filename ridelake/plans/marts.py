@@ -83,7 +83,7 @@ def update_marts(lake: Lake, everything: bool = False) -> list[Period]:
     current |= {period: files.fingerprint for period, files in month_files(spark, lake.curated).items()}
     merged = {period: entry.fingerprint for period, entry in ledger.finished.items()}
     stale = sorted(period for period in current if merged.get(period) != current[period])
-    if stale or not all(storage.any_data_file(spark, f"{lake.marts}/{name}") for name in MARTS):
+    if stale or not all(storage.any_parquet_file(spark, f"{lake.marts}/{name}") for name in MARTS):
         merge_into_marts(lake, lake.read_curated(stale), stale)
         ledger.record(Finished(*period, fingerprint=current[period]) for period in stale)
     return stale

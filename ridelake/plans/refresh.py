@@ -113,7 +113,8 @@ def refresh_periods(
             outcomes |= {period: _failed(period, marts.STAGE, describe(failure)) for period in curated}
 
     files = summarise(lake, sizes).collect()
-    log.info("files in the lake: %s", [tuple(row) for row in files])
+    for layer, year, month, count, size_mb in files:
+        log.info("%s: %d files, %.1f MB", f"{layer} {Period(year, month)}" if year else layer, count, size_mb)
     return Refresh([outcomes[period] for period in wanted], files)
 
 

@@ -18,6 +18,7 @@ TOPICS = (
     "quality",
     "trends",
     "routes",
+    "operations",
     "sketches",
     "models",
 )

@@ -62,6 +62,8 @@ IS_VALID_SQL = """pickup_datetime IS NOT NULL AND pulocationid IS NOT NULL AND d
     AND base_passenger_fare > 0 AND NOT isnan(base_passenger_fare)
     AND trip_miles > 0 AND NOT isnan(trip_miles)"""
 
+PLATFORM_SQL = "CASE hvfhs_license_num WHEN 'HV0003' THEN 'Uber' WHEN 'HV0005' THEN 'Lyft' ELSE 'Other' END"
+
 MISSING_TEXTS_SQL = "('', 'N/A', 'NA', 'NULL', 'NaN')"
 
 # Common table expressions, to be listed after WITH.
@@ -70,8 +72,7 @@ CLEAN_SQL = f"clean AS (SELECT DISTINCT {TRIP_VALUES_SQL} FROM trips_raw WHERE {
 TRIPS_SQL = f"""{CLEAN_SQL},
 trips AS (
     SELECT *,
-        CASE hvfhs_license_num WHEN 'HV0003' THEN 'Uber' WHEN 'HV0005' THEN 'Lyft' ELSE 'Other' END
-            AS platform,
+        {PLATFORM_SQL} AS platform,
         hour(pickup_datetime)::INT AS hour,
         (isodow(pickup_datetime) - 1)::INT AS day_of_week,
         base_passenger_fare + coalesce(tips, 0) AS total_fare

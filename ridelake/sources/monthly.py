@@ -22,7 +22,8 @@ from ridelake.sources.records import empty_table
 
 log = logging.getLogger(__name__)
 
-_MONTH_FOLDER = re.compile(r"/year=(-?[0-9]+)/month=(-?[0-9]+)$")
+_YEAR_AND_MONTH = "/year=(-?[0-9]+)/month=(-?[0-9]+)"
+_MONTH_FOLDER = re.compile(f"{_YEAR_AND_MONTH}$")
 _REWRITES = "_rewrites"
 
 
@@ -34,10 +35,13 @@ class MonthFiles(NamedTuple):
     fingerprint: int
 
 
-def month_folders(spark: SparkSession, root: str) -> dict[Period, str]:
-    """The folder of each month, whether or not it holds data."""
+def month_folders(
+    spark: SparkSession, root: str, periods: Collection[Period] | None = None
+) -> dict[Period, str]:
+    """The folders that exist for the given months, or for any, whether or not they hold data."""
     matches = (_MONTH_FOLDER.search(path) for path in storage.glob(spark, f"{root}/year=*/month=*"))
-    return {Period(int(match[1]), int(match[2])): match.string for match in matches if match}
+    folders = {Period(int(match[1]), int(match[2])): match.string for match in matches if match}
+    return {period: folder for period, folder in folders.items() if periods is None or period in periods}
 
 
 def stored_months(spark: SparkSession, root: str) -> list[Period]:
@@ -52,16 +56,20 @@ def half_written_months(spark: SparkSession, root: str) -> set[Period]:
     return {period for period, folder in folders.items() if storage.exists(spark, f"{folder}/_temporary")}
 
 
-def month_files(spark: SparkSession, root: str) -> dict[Period, MonthFiles]:
-    """Count and size each month's files without opening any."""
-    if not month_folders(spark, root):
+def month_files(
+    spark: SparkSession, root: str, periods: Collection[Period] | None = None
+) -> dict[Period, MonthFiles]:
+    """Count and size the Parquet files of the given months, or of all, without opening any."""
+    folders = list(month_folders(spark, root, periods).values())
+    if not folders:
         return {}
-    files = spark.read.format("binaryFile").load(root)
+    files = spark.read.load(folders, "binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True)
+    year, month = (F.regexp_extract("path", f".*{_YEAR_AND_MONTH}/", part).cast("int") for part in (1, 2))
     name = F.substring_index("path", "/", -1)
-    months = files.groupBy(*PERIOD_COLUMNS).agg(
+    months = files.groupBy(year, month).agg(
         F.count("*"), size_units(F.sum("length"), "MB"), F.bit_xor(F.xxhash64(name, "length"))
     )
-    return {Period(year, month): MonthFiles(*rest) for year, month, *rest in sorted(months.collect())}
+    return {Period(*row[:2]): MonthFiles(*row[2:]) for row in sorted(months.collect())}
 
 
 def scan_months(
@@ -73,13 +81,10 @@ def scan_months(
     """
     parts, served = [], set()
     for base in [*_pending_copies(spark, root), root]:
-        folders = {
-            period: folder
-            for period, folder in month_folders(spark, base).items()
-            if period not in served and (periods is None or period in periods)
-        }
+        folders = {p: folder for p, folder in month_folders(spark, base, periods).items() if p not in served}
         if folders:
-            parts.append(spark.read.schema(schema).option("basePath", base).parquet(*folders.values()))
+            reader = spark.read.schema(schema).options(basePath=base, pathGlobFilter="*.parquet")
+            parts.append(reader.parquet(*folders.values()))
             served.update(folders)
     return reduce(DataFrame.union, parts).select(schema.names) if parts else empty_table(spark, schema)
 
@@ -150,9 +155,6 @@ def _pending_copies(spark: SparkSession, root: str) -> list[str]:
 def _sample_files(
     spark: SparkSession, root: str, periods: Collection[Period] | None = None
 ) -> dict[Period, str]:
-    files = {
-        period: storage.any_data_file(spark, folder)
-        for period, folder in month_folders(spark, root).items()
-        if periods is None or period in periods
-    }
+    folders = month_folders(spark, root, periods)
+    files = {period: storage.any_parquet_file(spark, folder) for period, folder in folders.items()}
     return {period: path for period, path in files.items() if path}

@@ -33,15 +33,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def any_data_file(spark: SparkSession, folder: str) -> str | None:
-    """One of the folder's files that Spark would read, or None if there is none."""
+def any_parquet_file(spark: SparkSession, folder: str) -> str | None:
+    """One of the folder's Parquet files that Spark would read, or None if there is none."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return None
     entries = file_system.listStatusIterator(location)
     while entries.hasNext():
         name = entries.next().getPath().getName()
-        if not name.startswith(("_", ".")):
+        if name.endswith(".parquet") and not name.startswith(("_", ".")):
             return f"{folder}/{name}"
     return None
 
