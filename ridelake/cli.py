@@ -19,6 +19,7 @@ from ridelake.functions.trips import NAMED_PLATFORMS
 from ridelake.models import fares, tips
 from ridelake.period import Period
 from ridelake.plans import curation, dashboard, exploration, maintenance, marts, refresh
+from ridelake.plans.hourly_demand import update_hourly_demand
 from ridelake.queries.catalog import named_queries
 from ridelake.session import build_session
 from ridelake.sources.lake import Lake
@@ -26,9 +27,8 @@ from ridelake.sources.ledger import MonthRecord
 from ridelake.sources.trips import scan_period, scan_trips
 from ridelake.sources.zones import scan_lines, scan_zones
 from ridelake.streaming.curation import stream_trips
-from ridelake.streaming.demand import stream_hourly_demand
-from ridelake.streaming.load_status import stream_load_status
-from ridelake.streaming.runner import Inbox, await_all
+from ridelake.streaming.load_status import read_load_status, stream_load_status
+from ridelake.streaming.runner import Inbox
 
 Option = tuple[str, dict]
 # A handler returns False if some of its work failed.
@@ -39,11 +39,6 @@ _MODELS = {
     "fares": (fares.evaluate_fare_model, fares.price_trips),
     "tips": (tips.evaluate_tip_model, tips.score_trips),
 }
-_STREAMS = {
-    "trips": lambda lake, inbox: [stream_trips(lake, inbox)],
-    "hourly-demand": stream_hourly_demand,
-    "load-status": lambda lake, inbox: [stream_load_status(lake, inbox)],
-}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -111,6 +106,11 @@ _OUTPUT = _option("--output", "write the result as Parquet to this new folder in
 _YEAR = _option("--year", "the year", type=int)
 _MONTH = _option("--month", "the month", type=int, choices=range(1, 13), metavar="1..12")
 _PERIOD = _option("period", "the month, as YYYY-MM", type=Period.parse)
+_INBOX = (
+    _option("inbox", "folder in which files arrive"),
+    _option("--poll-every", "keep running and look for files this often, such as '5 minutes'"),
+    _option("--files-per-batch", "most files in one batch", type=_positive(int)),
+)
 
 
 @_command("import-zones", _LAKE, _option("csv", "zone list with a header"))
@@ -228,17 +228,24 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command(
-    "stream",
+    "stream-trips",
     _LAKE,
-    _option("job", "what to keep current", choices=_STREAMS),
-    _option("inbox", "folder in which files arrive"),
-    _option("--poll-every", "keep running and look for files this often, such as '5 minutes'"),
-    _option("--files-per-batch", "most files in one batch", type=_positive(int)),
+    *_INBOX,
+    _option("--hourly-demand", "keep the hourly demand table current too", action="store_true"),
 )
-def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Process the files that have arrived since the last run."""
+def _stream_trips(spark: SparkSession, args: Namespace) -> None:
+    """Curate the trip files that have arrived since the last run, and update the marts."""
     inbox = Inbox(args.inbox, args.poll_every, args.files_per_batch)
-    await_all(_STREAMS[args.job](Lake(spark, args.lake), inbox))
+    updates = [marts.update_marts, update_hourly_demand] if args.hourly_demand else [marts.update_marts]
+    stream_trips(Lake(spark, args.lake), inbox, updates).awaitTermination()
+
+
+@_command("stream-status", _LAKE, *_INBOX)
+def _stream_status(spark: SparkSession, args: Namespace) -> None:
+    """Update each month's load status from the log files that have arrived since the last run."""
+    lake = Lake(spark, args.lake)
+    stream_load_status(lake, Inbox(args.inbox, args.poll_every, args.files_per_batch)).awaitTermination()
+    _deliver(read_load_status(lake).orderBy(*schemas.PERIOD_COLUMNS))
 
 
 @_command("train", _LAKE, _option("model", "what to predict", choices=_MODELS), _option("name", "a new name"))

@@ -16,10 +16,6 @@ class InvalidZoneListError(RidelakeError):
     """A zone list lacks a column, or repeats an id and would multiply the trips joined to it."""
 
 
-class LateDataError(RidelakeError):
-    """Rows reached a stream after its watermark had passed them, so its table is incomplete."""
-
-
 # Failures of data or storage. A job reports these for the month they hit and carries on.
 JOB_FAILURES = (RidelakeError, PySparkException, Py4JJavaError)
 

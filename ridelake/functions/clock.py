@@ -13,10 +13,9 @@ def at_hour(day: Column, hour: Column) -> Column:
     return day.cast("timestamp_ntz") + F.make_dt_interval(hours=hour)
 
 
-def as_utc_instant(wall_clock: Column) -> Column:
-    """The instant at which a clock in UTC shows this time, to the second."""
-    minutes = (F.unix_date(wall_clock.cast("date")).cast("bigint") * 24 + F.hour(wall_clock)) * 60
-    return F.timestamp_seconds((minutes + F.minute(wall_clock)) * 60 + F.second(wall_clock))
+def hour_start(wall_clock: Column) -> Column:
+    """The start of the clock hour in which a wall-clock time lies."""
+    return at_hour(wall_clock.cast("date"), F.hour(wall_clock))
 
 
 def utc_wall_clock(instant: Column) -> Column:

@@ -11,6 +11,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ridelake.functions.clock import at_hour
 from ridelake.period import FILENAME_FORMAT, FOLDER_FORMAT, Period
 
 _YEAR = "([0-9]{4})"
@@ -52,6 +53,13 @@ def within_period(moment: Column) -> Column:
     return (F.year(moment) == F.col("year")) & (F.month(moment) == F.col("month"))
 
 
+def near_period(moment: Column, hours_before: int, hours_after: int) -> Column:
+    """Whether a time lies from so long before the row's month (inclusive) to so long after (exclusive)."""
+    opens = at_hour(first_day(), F.lit(-hours_before))
+    closes = at_hour(F.add_months(first_day(), 1), F.lit(hours_after))
+    return (moment >= opens) & (moment < closes)
+
+
 def in_periods(periods: Iterable[Period]) -> Column:
     """Whether the row belongs to one of the months, in a form that prunes folders and row groups."""
     years = (

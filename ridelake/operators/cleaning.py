@@ -58,8 +58,7 @@ def rejection_reason() -> Column:
 def valid_rows(raw: DataFrame) -> DataFrame:
     """The rows that pass the three row rules, with all their columns and NaN tips read as null."""
     valid = raw.transform(drop_null_keys).transform(filter_positive_fare).transform(filter_positive_miles)
-    # Adding zero turns -0.0 into 0.0, which streaming state would otherwise tell apart.
-    return valid.withColumn("tips", nan_to_null(F.col("tips")) + 0.0)
+    return valid.withColumn("tips", nan_to_null(F.col("tips")))
 
 
 def valid_trips(raw: DataFrame) -> DataFrame:

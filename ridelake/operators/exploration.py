@@ -12,6 +12,7 @@ from ridelake.operators.dashboard import with_display_order
 from ridelake.operators.skew import repeat_rows
 from ridelake.operators.zones import join_zone_attributes
 from ridelake.schemas import PERIOD_COLUMNS
+from ridelake.scratch import materialize
 
 
 def table_profile(rows: DataFrame) -> tuple[int, dict[str, str]]:
@@ -45,7 +46,7 @@ def sample_exact(rows: DataFrame, n: int = 50_000, seed: int = 42) -> DataFrame:
     # where the n-th lowest is expected, so the chance that too few pass is below 1e-20.
     cutoff = (n + 10 * math.sqrt(n) + 100) / total
     tallied = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    hopeful = tallied.where((F.col("_copies") > 1) | (lottery_number(F.lit(1)) <= cutoff))
+    hopeful = materialize(tallied.where((F.col("_copies") > 1) | (lottery_number(F.lit(1)) <= cutoff)))
     tickets = repeat_rows(hopeful, "_copies").withColumn("_number", lottery_number(F.col("copy")))
     winners = tickets.where(F.col("_number") <= cutoff).orderBy("_number", *rows.columns).limit(n)
     return winners.select(*rows.columns)

@@ -87,13 +87,17 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], wanted: Mapping[str, Q
 def repeat_rows(rows: DataFrame, times: str, block_size: int = 1_000_000) -> DataFrame:
     """Emit each row as often as its ``times`` column says, numbering the repeats from 1 in ``copy``.
 
-    A row with very many repeats is first split into blocks that go to different tasks.
+    The first ``block_size`` repeats are made in place, and any further blocks on other tasks. The rows
+    are read twice, so they should come from a stored table.
     """
     one, block = F.lit(1).cast("bigint"), F.lit(block_size).cast("bigint")
-    blocks = rows.where(F.col(times) > 0).withColumn("_first", F.explode(F.sequence(one, times, block)))
-    spread = blocks.repartition(shuffle_partitions(rows.sparkSession), *blocks.columns)
+    first_blocks = rows.where(F.col(times) > 0).withColumn("_first", one)
+    later_starts = F.explode(F.sequence(block + one, times, block))
+    later_blocks = rows.where(F.col(times) > block).withColumn("_first", later_starts)
+    spread = later_blocks.repartition(shuffle_partitions(rows.sparkSession), *later_blocks.columns)
     last = F.least(F.col("_first") + block - one, F.col(times))
-    return spread.withColumn("copy", F.explode(F.sequence("_first", last))).drop("_first", times)
+    copies = first_blocks.union(spread).withColumn("copy", F.explode(F.sequence("_first", last)))
+    return copies.drop("_first", times)
 
 
 def _sums_before_and_total(weights: Sequence[str], window: WindowSpec) -> dict[str, Column]:

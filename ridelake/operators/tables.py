@@ -1,5 +1,7 @@
 """Operators that suit any table."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from ridelake.period import Period
@@ -20,9 +22,12 @@ def count_by_month(rows: DataFrame) -> dict[Period, int]:
     return {Period(year, month): count for year, month, count in sorted(counts)}
 
 
-def group_by_month(rows: DataFrame) -> DataFrame:
-    """Bring each month's rows together for writing. Adaptive execution splits large months again."""
-    return rows.hint("rebalance", *PERIOD_COLUMNS)
+def group_by_month(rows: DataFrame, periods: Collection[Period]) -> DataFrame:
+    """Lay out rows of these months for writing, so that no task writes a small file into every month.
+
+    Adaptive execution splits a large month over many tasks. A single month needs no shuffle at all.
+    """
+    return rows.hint("rebalance", *PERIOD_COLUMNS) if len(periods) > 1 else rows
 
 
 def one_file_per_month(summary: DataFrame) -> DataFrame:

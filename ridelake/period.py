@@ -40,6 +40,11 @@ class Period(NamedTuple):
         """The month's folder, relative to the root of a table."""
         return FOLDER_FORMAT % self
 
+    def shifted(self, months: int) -> "Period":
+        """The month so many later, or earlier if the number is negative."""
+        year, months_in = divmod(self.ordinal + months, 12)
+        return Period(year, months_in + 1)
+
     def through(self, last: "Period") -> list["Period"]:
         """Every month from this one to ``last``, both included."""
-        return [Period(n // 12, n % 12 + 1) for n in range(self.ordinal, last.ordinal + 1)]
+        return [self.shifted(months) for months in range(last.ordinal - self.ordinal + 1)]

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.errors import JOB_FAILURES, describe
+from ridelake.errors import JOB_FAILURES, RidelakeError, describe
 from ridelake.functions.periods import in_periods
 from ridelake.functions.text import parse_pickup_text
 from ridelake.operators.cleaning import clean_trips, enrich_trips
@@ -97,6 +97,13 @@ def replace_reissued(lake: Lake, reissued: DataFrame) -> list[Curation]:
     return _reported(skipped + run.store(rows, count_by_month(rows), due))
 
 
+def require_curated(months: list[Curation]) -> list[Curation]:
+    """Raise ``RidelakeError`` if a month failed, for callers that cannot work with a part of the table."""
+    if failed := [month for month in months if month.status == ERROR]:
+        raise RidelakeError(f"{len(failed)} months failed, first {failed[0].period}: {failed[0].error}")
+    return months
+
+
 class _Run:
     """What the steps of one curation run share: the lake, its zone list and its ledger."""
 
@@ -143,7 +150,7 @@ class _Run:
         if not rows_read:
             return []
         # Deduplication mixes the months. They are sorted out again before enrichment widens the rows.
-        trips = group_by_month(clean_trips(raw)) if len(rows_read) > 1 else clean_trips(raw)
+        trips = group_by_month(clean_trips(raw), rows_read)
         write_curated(enrich_trips(trips, self.zones), self.lake.curated, rows_read)
         rows_kept = count_by_month(self.lake.read_curated(rows_read))
         entries = [

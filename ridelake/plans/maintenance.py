@@ -95,10 +95,12 @@ def quarantine(raw: DataFrame, output: str) -> DataFrame:
     periods = count_by_month(raw)
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
-        write_months(group_by_month(rows), f"{output}/{name}", periods)
+        write_months(rows, f"{output}/{name}", periods)
         return scan_months(spark, f"{output}/{name}", rows.schema, periods)
 
-    return stored(rejected_rows(raw, stored(tally_trips(raw), "kept")), "rejected")
+    kept = stored(group_by_month(tally_trips(raw), periods), "kept")
+    # Rejected rows are written where they are found. Regrouping them would gather all copies of a row.
+    return stored(rejected_rows(raw, kept), "rejected")
 
 
 def _deal_into_files(trips: DataFrame, files: dict[Period, int]) -> DataFrame:

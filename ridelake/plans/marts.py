@@ -16,19 +16,18 @@ from ridelake import storage
 from ridelake.operators.marts import MART_BUILDERS, monthly_totals, preview
 from ridelake.operators.tables import one_file_per_month
 from ridelake.period import Period
+from ridelake.plans.changes import catch_up
 from ridelake.schemas import MARTS
 from ridelake.scratch import materialize
 from ridelake.session import run_together
 from ridelake.sources.lake import Lake
-from ridelake.sources.ledger import Finished
 from ridelake.sources.marts import scan_mart, write_mart
-from ridelake.sources.monthly import month_files, stored_months, write_months
+from ridelake.sources.monthly import stored_months, write_months
 from ridelake.sources.trips import scan_period
 
 log = logging.getLogger(__name__)
 
 STAGE = "marts"
-_NO_FILES = 0
 _PREVIEWED = ("platform_by_year", "top_zones_by_month")
 
 
@@ -74,27 +73,22 @@ def update_marts(lake: Lake, everything: bool = False) -> list[Period]:
 
     Returns those months. If there are none and all marts are in place, nothing is written.
     """
-    spark, ledger = lake.spark, lake.ledger(STAGE)
-    if everything:
-        # The entries are voided first, so that a stop half way leaves every month to be done again.
-        ledger.record(Finished(*period) for period in ledger.finished)
-
-    current = dict.fromkeys(stored_months(spark, lake.curated) + stored_months(spark, lake.totals), _NO_FILES)
-    current |= {period: files.fingerprint for period, files in month_files(spark, lake.curated).items()}
-    merged = {period: entry.fingerprint for period, entry in ledger.finished.items()}
-    stale = sorted(period for period in current if merged.get(period) != current[period])
-    if stale or not all(storage.any_parquet_file(spark, f"{lake.marts}/{name}") for name in MARTS):
-        merge_into_marts(lake, lake.read_curated(stale), stale)
-        ledger.record(Finished(*period, fingerprint=current[period]) for period in stale)
-    return stale
-
-
-def merge_into_marts(
-    lake: Lake, curated: DataFrame, periods: Collection[Period], names: Iterable[str] = tuple(MARTS)
-) -> None:
+    # A full build also clears the totals of months that the curated table does not have.
+    cleared = stored_months(lake.spark, lake.totals) if everything else []
+
+    def merge(periods: list[Period]) -> None:
+        merge_into_marts(lake, lake.read_curated(periods), {*periods, *cleared})
+
+    changed = catch_up(lake, STAGE, merge, everything)
+    if not all(storage.any_parquet_file(lake.spark, f"{lake.marts}/{name}") for name in MARTS):
+        write_marts(lake.read_totals(), lake.marts)
+    return changed
+
+
+def merge_into_marts(lake: Lake, curated: DataFrame, periods: Collection[Period]) -> None:
     """Upsert whole months of curated trips into the monthly totals, and refresh the marts from those."""
     write_months(one_file_per_month(monthly_totals(curated)), lake.totals, periods)
-    write_marts(lake.read_totals(), lake.marts, names)
+    write_marts(lake.read_totals(), lake.marts)
     log.info("merged %d months into the marts", len(periods))
 
 

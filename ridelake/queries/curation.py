@@ -139,7 +139,7 @@ SELECT *, 'REMOVED' FROM (FROM clean SEMI JOIN revisions USING (year, month) EXC
 def replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the first deliveries, apply the latest reissues, and report each month before and after."""
     lake = inputs.new_lake(spark, data_dir)
-    before = {month.period: month.rows_kept for month in curation.backfill(lake)}
+    before = {month.period: month.rows_kept for month in curation.require_curated(curation.backfill(lake))}
     apply_reissues(lake, read_table(spark, data_dir, "trips_reissued"))
     months = (
         period._asdict() | {"revision": entry.revision or 0, "trips_before": before.get(period, 0)}

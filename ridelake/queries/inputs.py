@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.operators.cleaning import clean_trips, describe_trips
 from ridelake.operators.marts import trip_totals
 from ridelake.operators.zones import join_pickup_zone
-from ridelake.plans.curation import backfill
+from ridelake.plans.curation import backfill, require_curated
 from ridelake.sources.lake import Lake
 from ridelake.sources.tables import read_table, table_path
 
@@ -45,7 +45,7 @@ def new_lake(spark: SparkSession, data_dir: str) -> Lake:
 def curated_lake(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake in which all raw months are curated."""
     lake = new_lake(spark, data_dir)
-    backfill(lake)
+    require_curated(backfill(lake))
     return lake
 
 

@@ -6,7 +6,7 @@ from ridelake.operators import marts
 from ridelake.operators.cleaning import valid_trips
 from ridelake.operators.tables import count_by_month
 from ridelake.plans import marts as mart_jobs
-from ridelake.plans.curation import backfill
+from ridelake.plans.curation import backfill, require_curated
 from ridelake.queries import inputs
 from ridelake.queries.inputs import CURATED_SQL, TRIPS_SQL
 from ridelake.schemas import MARTS
@@ -112,7 +112,7 @@ def build_marts_for_month(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = max(count_by_month(valid_trips(inputs.raw(spark, data_dir))), default=None)
     if latest is None:
         return _stacked_build(lake)
-    backfill(lake, [latest])
+    require_curated(backfill(lake, [latest]))
     return _stacked_build(lake, *latest)
 
 

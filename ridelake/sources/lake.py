@@ -41,6 +41,7 @@ class Lake:
         self.log = f"{self.root}/{LOG_FOLDER}"
         self.load_status = f"{self.root}/live/load_status"
         self.hourly_demand = f"{self.root}/live/hourly_demand"
+        self.hourly_contributions = f"{self.root}/live/hourly_contributions"
         self.untimely_trips = f"{self.root}/live/untimely_trips"
 
     @classmethod

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelake import storage
+from ridelake.errors import RidelakeError
 from ridelake.functions.display import size_units
 from ridelake.period import Period
 from ridelake.schemas import PERIOD_COLUMNS
@@ -91,6 +92,7 @@ def scan_months(
 
 def overwrite_months(rows: DataFrame, root: str) -> None:
     """Replace exactly the months that occur in the rows."""
+    _require_padded_folders(rows.sparkSession, root)
     _writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
 
 
@@ -110,6 +112,7 @@ def write_months(rows: DataFrame, root: str, periods: Collection[Period]) -> Non
 
 def append_months(rows: DataFrame, root: str) -> None:
     """Add the rows to their months. Call ``finish_rewrites`` first if the table is ever rewritten."""
+    _require_padded_folders(rows.sparkSession, root)
     storage.appending(_writer(rows)).parquet(root)
 
 
@@ -123,6 +126,7 @@ def rewrite_months(
     back on. Call ``finish_rewrites`` before reading the rows. ``layout`` may repartition them into files.
     """
     spark = rows.sparkSession
+    _require_padded_folders(spark, root)
     copy = storage.OwnFolder(spark, f"{root}/{_REWRITES}", "copy")
     _writer(rows).mode("append").parquet(copy.path)
     whole = storage.OwnFolder(spark, copy.path, "_whole")
@@ -147,6 +151,12 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     return padded.write.partitionBy(*PERIOD_COLUMNS).option("compression", "snappy")
 
 
+def _require_padded_folders(spark: SparkSession, root: str) -> None:
+    """A write next to a folder such as ``month=1`` would leave the month in the table twice."""
+    if unpadded := storage.glob(spark, f"{root}/year=*/month=[0-9]"):
+        raise RidelakeError(f"month folders must have two digits, unlike {unpadded[0]}")
+
+
 def _pending_copies(spark: SparkSession, root: str) -> list[str]:
     whole = map(storage.parent, storage.glob(spark, f"{root}/{_REWRITES}/*/_whole-*"))
     return [copy for copy in whole if not storage.exists(spark, f"{copy}/_spent")]

@@ -12,6 +12,7 @@ from ridelake.operators.zones import BAD_LINE, DUPLICATE_ID, OK, normalize_zones
 
 # Inner quotes are doubled, and white space belongs to the value.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_BYTE_ORDER_MARK = "\ufeff"
 _LOCATION_ID = r"^[0-9]{1,18}\z"
 
 
@@ -43,14 +44,16 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
     an id are all ``DUPLICATE_ID``, since nothing says which of them is right. The rest are ``OK``.
     """
     first = lines.orderBy("line_no").first()
-    header = _checked_header(next(csv.reader([first.line_text]))) if first else schemas.ZONES.names
+    header_no, header_text = (first.line_no, first.line_text) if first else (0, ",".join(schemas.ZONES.names))
+    header = _checked_header(next(csv.reader([header_text.removeprefix(_BYTE_ORDER_MARK)])))
     text = F.col("line_text")
-    body = lines.where((F.col("line_no") != (first.line_no if first else 0)) & (text != ""))
+    body = lines.where((F.col("line_no") > header_no) & (text != ""))
 
     as_text = schemas.struct(**{f"field_{n}": schemas.STRING for n in range(len(header))})
-    split = body.withColumn("fields", F.from_csv(text, as_text.simpleString(), _DIALECT))
+    well_formed = F.when(_is_well_formed(text, len(header)), text)
+    split = body.withColumn("fields", F.from_csv(well_formed, as_text.simpleString(), _DIALECT))
     field = {name: F.col(f"fields.field_{header.index(name)}") for name in schemas.ZONES.names}
-    usable = _is_well_formed(text, len(header)) & field["locationid"].rlike(_LOCATION_ID)
+    usable = field["locationid"].rlike(_LOCATION_ID)
     typed = split.select(
         "line_no",
         "line_text",

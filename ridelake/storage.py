@@ -75,6 +75,12 @@ class OwnFolder:
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
 
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         """Delete the folder now."""
         self._file_system.delete(self._location, True)

@@ -1,46 +1,44 @@
-"""Curating raw trip files as they arrive, and keeping the marts current with them.
+"""Curating raw trip files as they arrive, and keeping the tables derived from them current.
 
 A repeat may come any time after the first copy, so no watermark could ever release the state of a
-streaming ``dropDuplicates``. The stored table serves as that state instead: a batch is compared with the
-months it touches, and only what they lack is appended. A repeated batch then finds nothing to add.
+streaming ``dropDuplicates``, which also sends all copies of a row to one task. The curated table serves
+as that state instead: a batch is compared with the months it touches, and only what they lack is
+appended. Files may therefore come in any order, and a repeated batch finds nothing to add.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelake import schemas
 from ridelake.operators.cleaning import ADDED, compare_trips, enrich_trips, valid_trips
 from ridelake.operators.tables import count_by_month, group_by_month
-from ridelake.period import Period
-from ridelake.plans.marts import merge_into_marts
+from ridelake.plans.marts import update_marts
 from ridelake.sources.lake import Lake
-from ridelake.sources.monthly import append_months, scan_months
+from ridelake.sources.monthly import append_months
 from ridelake.streaming.runner import Inbox, start
 
 
-def stream_trips(lake: Lake, inbox: Inbox, marts: Sequence[str] = tuple(schemas.MARTS)) -> StreamingQuery:
-    """Append each arriving clean trip to the curated table once, and update ``marts`` after each batch.
+def stream_trips(
+    lake: Lake, inbox: Inbox, updates: Sequence[Callable[[Lake], object]] = (update_marts,)
+) -> StreamingQuery:
+    """Append each arriving clean trip to the curated table once, and run ``updates`` after each batch.
 
-    Rankings are derived again from the monthly totals, so a zone that falls out of a top ten disappears.
+    ``update_marts`` and ``update_hourly_demand`` are such updates. They take in only the months that have
+    changed, and derive rankings anew, so a zone that falls out of a top ten disappears.
     """
 
     def absorb(batch: DataFrame) -> None:
-        lake.recover()
-        periods = append_new_trips(batch, lake.curated, lake.read_zones())
-        if periods and marts:
-            merge_into_marts(lake, lake.read_curated(periods), periods, marts)
+        _append_new_trips(lake, batch)
+        for update in updates:
+            update(lake)
 
     return start(valid_trips(inbox.trips(lake.spark)), absorb, lake, inbox, "trips")
 
 
-def append_new_trips(batch: DataFrame, root: str, zones: DataFrame) -> Collection[Period]:
-    """Append, in curated form, the batch's valid trips that the table lacks. Returns the batch's months."""
-    periods = count_by_month(batch)
-    if periods:
-        stored = scan_months(batch.sparkSession, root, schemas.TRIPS, periods)
-        new = compare_trips(stored, batch).where(F.col("change") == ADDED).drop("change")
-        append_months(enrich_trips(group_by_month(new), zones), root)
-    return periods
+def _append_new_trips(lake: Lake, batch: DataFrame) -> None:
+    lake.recover()
+    if periods := count_by_month(batch):
+        new = compare_trips(lake.read_curated(periods), batch).where(F.col("change") == ADDED).drop("change")
+        append_months(enrich_trips(group_by_month(new, periods), lake.read_zones()), lake.curated)

@@ -9,6 +9,9 @@ from ridelake.sources.lake import Lake
 from ridelake.sources.monthly import overwrite_months, scan_months
 from ridelake.streaming.runner import Inbox, start
 
+# The state is one row per month, however long the log.
+_STATE_PARTITIONS = 8
+
 _STORED = schemas.struct(
     schemas.PERIOD,
     attempts=schemas.BIGINT,
@@ -29,7 +32,7 @@ def stream_load_status(lake: Lake, inbox: Inbox) -> StreamingQuery:
         overwrite_months(changed, lake.load_status)
 
     statuses = load_status(inbox.log_entries(lake.spark))
-    return start(statuses, upsert, lake, inbox, "load_status", output_mode="update")
+    return start(statuses, upsert, lake, inbox, "load_status", "update", _STATE_PARTITIONS)
 
 
 def read_load_status(lake: Lake) -> DataFrame:

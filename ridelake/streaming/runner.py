@@ -1,6 +1,6 @@
 """What all streams share: reading an inbox folder and handing its batches to a sink."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ridelake import schemas
-from ridelake.errors import LateDataError
+from ridelake.session import shuffle_partitions
 from ridelake.sources.ingest_log import parse_log_texts
 from ridelake.sources.lake import Lake
 
@@ -47,27 +47,21 @@ def start(
     inbox: Inbox,
     name: str,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start passing each batch of ``rows`` to ``sink``, keeping the checkpoint in the lake under ``name``."""
+    """Start passing each batch of ``rows`` to ``sink``, keeping the checkpoint in the lake under ``name``.
+
+    A stream's state is split once and for all at its first start, by default as widely as the session's
+    shuffles. Every part costs a commit per batch, however little it holds.
+    """
+    spark = rows.sparkSession
     trigger = {"processingTime": inbox.poll_every} if inbox.poll_every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).trigger(**trigger)
     checkpointed = writer.option("checkpointLocation", f"{lake.root}/metadata/_streams/{name}")
-    return checkpointed.foreachBatch(lambda batch, _: sink(batch)).start()
-
-
-def await_all(streams: Sequence[StreamingQuery]) -> None:
-    """Wait until all streams have ended. If one fails or loses rows to its watermark, stop all and raise."""
-    running = list(streams)
+    # The stream takes its own copy of the settings as it starts.
+    usual = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", state_partitions or usual)
     try:
-        while running:
-            running = [stream for stream in running if not stream.awaitTermination(timeout=5)]
-            if late := sum(map(_rows_behind_watermark, streams)):
-                raise LateDataError(f"{late} rows were not counted: their files came out of time order")
+        return checkpointed.foreachBatch(lambda batch, _: sink(batch)).start()
     finally:
-        for stream in running:
-            stream.stop()
-
-
-def _rows_behind_watermark(stream: StreamingQuery) -> int:
-    operators = (operator for batch in stream.recentProgress for operator in batch.stateOperators)
-    return sum(operator.numRowsDroppedByWatermark for operator in operators)
+        spark.conf.set("spark.sql.shuffle.partitions", usual)

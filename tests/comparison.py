@@ -14,7 +14,7 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """Run SQL in an in-process DuckDB that has the folder's tables under their names."""
-    return _database(data_dir).sql(sql)
+    return _database(data_dir).cursor().sql(sql)
 
 
 @cache

@@ -47,10 +47,8 @@ def test_the_week_starts_on_monday(spark):
 
 def test_wall_clock_times_survive_daylight_saving(spark):
     times = [datetime(2024, 3, 10, 2, 30, 5), datetime(2024, 11, 3, 1, 30), datetime(1969, 12, 31, 23, 59)]
-    there_and_back = apply(
-        spark, lambda time: clock.utc_wall_clock(clock.as_utc_instant(time)), times, schemas.WALL_CLOCK
-    )
-    assert there_and_back == times
+    starts = apply(spark, clock.hour_start, times, schemas.WALL_CLOCK)
+    assert starts == [time.replace(minute=0, second=0) for time in times]
     hours = apply(spark, lambda hour: clock.at_hour(F.lit(date(2024, 3, 10)), hour), [2, 3], schemas.INT)
     assert hours == [datetime(2024, 3, 10, 2), datetime(2024, 3, 10, 3)]
 

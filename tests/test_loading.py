@@ -88,6 +88,8 @@ def test_backfill_goes_on_past_failed_months_and_skips_finished_ones(lake, large
     second = curation.backfill(lake, JANUARY.through(APRIL), large_month_mb)
     assert statuses(second) == [(1, "SKIPPED"), (2, "ERROR"), (3, "SKIPPED"), (4, "ERROR")]
     assert data_files(lake.curated) == files
+    with pytest.raises(RidelakeError, match="2 months failed, first 2024-02"):
+        curation.require_curated(second)
 
 
 def test_files_alone_do_not_make_a_month_finished(lake):

@@ -26,6 +26,7 @@ from tests.builders import (
     data_files,
     distinct_trips,
     entry,
+    numbered,
     raw,
     rows_of,
     table,
@@ -79,6 +80,14 @@ def test_reading_a_period_needs_both_arguments_and_some_files(spark, zones, tmp_
         scan_period(spark, root, *MARCH)
 
 
+def test_a_table_with_unpadded_month_folders_is_read_but_not_written(spark, tmp_path):
+    write_parquet(tmp_path / "year=2024/month=1/a.parquet", [trip()])
+    stored = monthly.scan_months(spark, str(tmp_path), schemas.TRIPS)
+    assert stored.count() == 1
+    with pytest.raises(RidelakeError, match="two digits"):
+        monthly.rewrite_months(stored, str(tmp_path))
+
+
 def test_an_append_does_not_publish_what_a_killed_job_left_behind(spark, tmp_path):
     abandoned = tmp_path / "_temporary/0/task_202401010000_0001_m_000000" / JANUARY.folder / "part.parquet"
     write_parquet(abandoned, [trip()])
@@ -125,6 +134,12 @@ def test_zone_columns_are_taken_by_header_name(spark, tmp_path):
         scan_zones(spark, str(file))
 
 
+def test_a_byte_order_mark_and_an_endless_line_do_not_stop_a_delivery(spark):
+    lines = numbered('\ufeff"LocationID",Borough,Zone,service_zone', "1" + ",x" * 30_000, '2,a "b" c')
+    judged = parse_zone_lines(table(spark, "zone_csv_lines", lines[::-1]))
+    assert rows_of(judged, "borough", "verdict") == [(None, "BAD_LINE"), ('a "b" c', "OK")]
+
+
 def test_a_refused_or_unfinished_zone_list_leaves_the_last_one_in_force(spark, lake):
     before = rows_of(lake.read_zones())
     with pytest.raises(InvalidZoneListError, match="location id 5"):

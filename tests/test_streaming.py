@@ -5,10 +5,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ridelake import Period, schemas
-from ridelake.errors import LateDataError
+from ridelake.plans import hourly_demand
+from ridelake.plans.curation import backfill
 from ridelake.sources.ingest_log import append_ingest_log
-from ridelake.streaming import curation, demand, load_status
-from ridelake.streaming.runner import Inbox, await_all
+from ridelake.streaming import curation, load_status
+from ridelake.streaming.runner import Inbox
 from tests.builders import (
     FEBRUARY,
     JANUARY,
@@ -51,7 +52,7 @@ def stop_after(monkeypatch, module, name, run):
 
 def test_a_trip_is_appended_once_across_batches_and_a_stop(lake, inbox, monkeypatch):
     def run():
-        await_all([curation.stream_trips(lake, inbox, ["platform_by_year"])])
+        curation.stream_trips(lake, inbox).awaitTermination()
 
     deliver(inbox, [trip(tips=None), trip(tips=0.0), trip(trip_miles=0.0)])
     run()
@@ -63,11 +64,19 @@ def test_a_trip_is_appended_once_across_batches_and_a_stop(lake, inbox, monkeypa
     assert rows_of(lake.read_mart("platform_by_year"), "total_trips", "total_revenue") == [(4, 40.0)]
 
 
+def test_a_stream_on_an_existing_lake_covers_its_older_months_too(lake, inbox):
+    place_raw(lake, JANUARY, distinct_trips(2))
+    backfill(lake)
+    deliver(inbox, [trip(FEBRUARY)])
+    curation.stream_trips(lake, inbox).awaitTermination()
+    assert rows_of(lake.read_mart("platform_by_year"), "total_trips") == [(3,)]
+
+
 def test_the_raw_layer_can_be_followed_file_by_file(lake):
     place_raw(lake, JANUARY, [trip(), trip()])
     place_raw(lake, FEBRUARY, [trip()])
-    stream = curation.stream_trips(lake, Inbox(lake.raw, files_per_batch=1), marts=[])
-    await_all([stream])
+    stream = curation.stream_trips(lake, Inbox(lake.raw, files_per_batch=1), updates=[])
+    stream.awaitTermination()
     assert len(stream.recentProgress) == 2
     assert rows_of(lake.read_curated(), "month", "pickup_zone") == [(1, "Harbour"), (2, "Harbour")]
 
@@ -78,14 +87,14 @@ def test_a_zone_that_falls_out_of_the_top_ten_is_removed(spark, lake, inbox):
     ten_busier = [row for n in range(1, 11) for row in distinct_trips(2, pulocationid=n)]
     for rows in ([trip(pulocationid=0)], ten_busier):
         deliver(inbox, rows)
-        await_all([curation.stream_trips(lake, inbox, ["top_zones_by_month"])])
+        curation.stream_trips(lake, inbox).awaitTermination()
         rankings.append({name for (name,) in rows_of(lake.read_mart("top_zones_by_month"), "pickup_zone")})
     assert rankings == [{"Z0"}, {f"Z{n}" for n in range(1, 11)}]
 
 
 def test_all_timely_trips_are_counted_and_the_others_set_aside(lake, inbox, monkeypatch):
     def run():
-        await_all(demand.stream_hourly_demand(lake, inbox))
+        curation.stream_trips(lake, inbox, [hourly_demand.update_hourly_demand]).awaitTermination()
 
     def at(period, *time, **changes):
         return trip(period, pickup_datetime=datetime(*time), **changes)
@@ -97,29 +106,30 @@ def test_all_timely_trips_are_counted_and_the_others_set_aside(lake, inbox, monk
     deliver(inbox, [first_timely | FEBRUARY._asdict(), last_timely, too_late, years_early, skipped_hour])
     run()
     deliver(inbox, [first_timely, too_early, too_late, *(skipped_hour | {"tips": tip} for tip in (-0.0, 1))])
-    stop_after(monkeypatch, demand, "rewrite_months", run)
+    stop_after(monkeypatch, hourly_demand, "write_months", run)
     run()
 
-    assert rows_of(demand.read_hourly_demand(lake)) == [
+    assert rows_of(hourly_demand.read_hourly_demand(lake)) == [
         (datetime(2024, 2, 27), "North", 2, 20.0),
         (datetime(2024, 3, 10, 2), None, 2, 21.0),
         (datetime(2024, 4, 1, 23), "North", 1, 10.0),
     ]
-    set_aside = [time for (time,) in rows_of(demand.read_untimely_trips(lake), "pickup_datetime")]
+    set_aside = [time for (time,) in rows_of(hourly_demand.read_untimely_trips(lake), "pickup_datetime")]
     assert set_aside == [too_early["pickup_datetime"], too_late["pickup_datetime"], datetime(2037, 1, 1)]
 
 
-def test_a_month_that_comes_out_of_order_is_not_lost_silently(lake, inbox):
-    deliver(inbox, [trip(MARCH)])
-    await_all(demand.stream_hourly_demand(lake, inbox))
-    deliver(inbox, [trip(Period(2023, 6))])
-    with pytest.raises(LateDataError):
-        await_all(demand.stream_hourly_demand(lake, inbox))
+def test_months_that_come_out_of_order_share_the_hours_between_them(lake, inbox):
+    new_years_eve = datetime(2023, 12, 31, 23)
+    for period in (JANUARY, Period(2023, 11), Period(2023, 12)):
+        deliver(inbox, [trip(period), trip(period, pickup_datetime=new_years_eve)])
+        curation.stream_trips(lake, inbox, [hourly_demand.update_hourly_demand]).awaitTermination()
+    hours = dict(rows_of(hourly_demand.read_hourly_demand(lake), "window_start", "trips"))
+    assert hours.pop(new_years_eve) == 2 and list(hours.values()) == [1, 1, 1]
 
 
 def test_a_late_log_entry_never_overrides_a_newer_one(spark, lake, monkeypatch):
     def run():
-        await_all([load_status.stream_load_status(lake, Inbox(lake.log))])
+        load_status.stream_load_status(lake, Inbox(lake.log)).awaitTermination()
 
     early, late = "2024-05-01T00:00:00", "2024-05-02T00:00:00"
     first = [entry("ERROR", late), entry("ERROR", late, FEBRUARY), entry("TIMEOUT", late, MARCH)]
