@@ -250,7 +250,7 @@ def _stream_status(spark: SparkSession, args: Namespace) -> None:
 
 @_command("train", _LAKE, _option("model", "what to predict", choices=_MODELS), _option("name", "a new name"))
 def _train(spark: SparkSession, args: Namespace) -> None:
-    """Train and store a model, and judge it on the newest raw month."""
+    """Train and store a model, and evaluate it on the newest raw month."""
     lake, (evaluate, _) = Lake(spark, args.lake), _MODELS[args.model]
     path = f"{lake.models}/{args.model}/{args.name}"
     if storage.exists(spark, path):

@@ -67,8 +67,9 @@ def zone_shortest_miles(trips: DataFrame) -> DataFrame:
             F.col("miles").alias("direct_miles"),
         )
     )
-    legs = 1
-    while not (heads := paths.where(F.col("legs") == legs)).isEmpty():
+    # No shortest path leaves a location twice.
+    legs, most_legs = 1, paths.select("from_id").distinct().count()
+    while legs < most_legs and not (heads := paths.where(F.col("legs") == legs)).isEmpty():
         paths = materialize(_keep_shortest(paths.unionByName(_extend(heads, paths), True)))
         legs *= 2
     return paths.select("from_id", "to_id", "miles", "direct_miles")

@@ -21,13 +21,19 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """A session for the library's jobs.
 
     Without ``local_cores`` the master and all sizing come from ``spark-submit``. With it, the session
-    runs on this machine and splits even small inputs over that many cores.
+    runs on this machine with a gigabyte per core. Small inputs are then still split over all cores, and
+    a large month into pieces that fit their memory.
     """
     options = dict(_SETTINGS)
     if local_cores:
-        options["spark.master"] = f"local[{local_cores}]"
-        options["spark.sql.shuffle.partitions"] = str(local_cores)
-        options["spark.sql.files.openCostInBytes"] = "512k"
+        options |= {
+            "spark.master": f"local[{local_cores}]",
+            "spark.driver.memory": f"{max(local_cores, 2)}g",
+            "spark.sql.files.openCostInBytes": "512k",
+            "spark.sql.files.maxPartitionBytes": "32m",
+            "spark.sql.shuffle.partitions": str(local_cores),
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(local_cores, 24)),
+        }
     options.update(settings or {})
     return SparkSession.builder.appName("ridelake").config(map=options).getOrCreate()
 

@@ -12,7 +12,7 @@ from tests import awkward_data, builders
 def spark():
     settings = {
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4",
         # Small jobs end before the optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone with daylight saving shows up any step that shifts wall-clock times.

@@ -68,6 +68,12 @@ def test_shortest_miles_equal_floyd_warshall(trips):
     np.testing.assert_allclose(found.direct_miles, direct.to_numpy()[origins, destinations], rtol=1e-12)
 
 
+def test_shortest_miles_end_although_detours_tie_with_direct_routes(spark):
+    endless = [(a, b, 1, np.inf) for a in range(4) for b in range(4) if a != b]
+    found = rows_of(network.zone_shortest_miles(trips_along(spark, endless)))
+    assert found == [(a, b, miles, miles) for a, b, _, miles in endless]
+
+
 def test_communities_follow_chains_loops_and_ties(spark):
     chain_into_loop = [*((n, n + 1, 1, 1.0) for n in range(10, 40)), (40, 25, 1, 1.0)]
     tie = [(5, 7, 2, 1.0), (5, 6, 2, 1.0), (5, 5, 9, 1.0), (4, 6, 1, 1.0)]

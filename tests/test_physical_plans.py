@@ -29,7 +29,7 @@ def untruncated_plans(configure):
 def nothing_is_small(configure):
     """Scale Spark's size thresholds down, so that a few thousand rows behave like a large table."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 32)
     configure("spark.sql.files.maxPartitionBytes", "128k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
