@@ -5,7 +5,6 @@ widens narrower integers, so files whose layout has drifted still read as one ta
 """
 
 from pyspark.sql.types import (
-    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -17,7 +16,6 @@ from pyspark.sql.types import (
 )
 
 BIGINT = LongType()
-BOOLEAN = BooleanType()
 DOUBLE = DoubleType()
 INT = IntegerType()
 STRING = StringType()

@@ -13,9 +13,9 @@ _END_MARK = "end of text"
 # The log's fields before their JSON kinds are checked, and the kinds that each column type accepts.
 _UNCHECKED_ENTRY = schemas.struct(**dict.fromkeys(schemas.INGEST_LOG.names, VariantType()))
 _ACCEPTED_KINDS = {
-    schemas.STRING: "^STRING",
-    schemas.INT: "^BIGINT",
-    schemas.DOUBLE: "^(BIGINT|DECIMAL|DOUBLE)",
+    schemas.STRING: ["STRING"],
+    schemas.INT: ["BIGINT"],
+    schemas.DOUBLE: ["BIGINT", "DECIMAL", "DOUBLE"],
 }
 
 
@@ -68,5 +68,5 @@ def parse_log_texts(texts: DataFrame) -> DataFrame:
 
 def _checked(field: StructField) -> Column:
     value = F.col(field.name)
-    accepted = F.schema_of_variant(value).rlike(_ACCEPTED_KINDS[field.dataType])
+    accepted = F.substring_index(F.schema_of_variant(value), "(", 1).isin(_ACCEPTED_KINDS[field.dataType])
     return F.when(accepted, value.try_cast(field.dataType)).alias(field.name)
