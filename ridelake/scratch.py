@@ -1,6 +1,7 @@
 """Working storage that every executor can reach and that outlives any of them."""
 
 import tempfile
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,8 +32,50 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also gives the planner the true size
     of the rows, so that it broadcasts them only if they are small.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
+    folder = new_folder(rows.sparkSession, "step")
     folder.remove_at_exit()
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _store(rows, folder)
+
+
+class Steps:
+    """The intermediate tables of one job. Leaving the ``with`` block removes those that are left."""
+
+    def __init__(self, compression: str | None = None):
+        self._compression = compression
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Like ``materialize``, for as long as the job runs. A loop names the pass that it is ``replacing``."""
+        folder = new_folder(rows.sparkSession, "step")
+        folder.remove_at_exit()
+        table = _store(rows, folder, self._compression)
+        self._folders[table] = folder
+        if replacing in self._folders:
+            self.release(replacing)
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove stored tables that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+    def hand_over(self, table: DataFrame) -> DataFrame:
+        """Let a stored table outlive the job as its result, until the application ends."""
+        del self._folders[table]
+        return table
+
+
+def free_finished_shuffles(spark: SparkSession) -> None:
+    """Have Spark drop the shuffle files of finished steps now, and not at its half-hourly clean-up."""
+    spark._jvm.System.gc()
+
+
+def _store(rows: DataFrame, folder: OwnFolder, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(folder.path, mode="append", compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
