@@ -1,6 +1,6 @@
 """NumPy and Arrow helpers for the work inside tasks: slicing batches, finding words and hashing them."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -11,8 +11,7 @@ import xxhash
 GOLDEN = 0x9E3779B97F4A7C15
 
 # Byte translations that turn every word separator into a space.
-AS_WRITTEN = bytes(32 if 9 <= byte <= 13 else byte for byte in range(256))
-LOWER_CASE = AS_WRITTEN.lower()
+LOWER_CASE = bytes(32 if 9 <= byte <= 13 else byte for byte in range(256)).lower()
 WITHOUT_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -68,10 +67,14 @@ def flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column).to_numpy()
 
 
-def slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with about ``size`` bytes of ``text``. A longer text is a slice by itself."""
+def slices(
+    batches: Iterable[pa.RecordBatch],
+    size: int = 1 << 20,
+    measure: Callable[[pa.RecordBatch], pa.Array] = lambda batch: pc.binary_length(batch["text"]),
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about ``size`` bytes, to bound memory. A larger row is a slice by itself."""
     for batch in batches:
-        ends = offsets(pc.binary_length(batch["text"]).to_numpy() + 64)
+        ends = offsets(measure(batch).to_numpy() + 64)
         first = 0
         while first < len(batch):
             last = max(first + 1, np.searchsorted(ends, ends[first] + size, "right") - 1)

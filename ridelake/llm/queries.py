@@ -1,18 +1,40 @@
 """Each text operator applied, with its production settings, to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.llm.decontamination import mark_contaminated
 from ridelake.llm.exact_duplicates import mark_exact_duplicates
+from ridelake.llm.language import fit_language_model, identify_languages
 from ridelake.llm.mixing import cycling_weights, mix_sources
 from ridelake.llm.near_duplicates import mark_near_duplicates
+from ridelake.llm.pitman_yor import score_texts
 from ridelake.llm.tables import read_table
+from ridelake.llm.token_counts import PieceCounter, count_tokens, read_pieces
+from ridelake.llm.toxicity import fit_toxicity_model, score_toxicity
+from ridelake.llm.urls import ALLOW, BLOCK, Rule, apply_rules, filter_urls, fit_url_model
+
+SOURCE_WEIGHTS = (1, 2, 3)
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document, at weights 1, 2, 3 in turn."""
     docs = read_table(spark, data_dir, "documents")
-    return mix_sources(docs, cycling_weights(docs, (1, 2, 3))).usage()
+    return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS)).usage()
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a model that did not see the third marked ``held_out``."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(1, of=3))
+    model = fit_language_model(docs.where("NOT held_out"))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 EXACT_DUPLICATES_SQL = """
@@ -34,3 +56,38 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a Jaccard similarity of 0.8 on four-word shingles."""
     return mark_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a model of all but the fifth marked ``held_out``."""
+    return score_texts(read_table(spark, data_dir, "documents"), train=~_in_fold(1, of=5))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending sentences, without the labels of the quarter ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "sentences")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow each page: by a rule, or else by a model of the URLs that the rules decide."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, URL_RULES, fit_url_model(apply_rules(pages, URL_RULES))).drop("url")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's length in words and in greedy pieces of a public multilingual vocabulary."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return count_tokens(docs, PieceCounter(read_pieces(VOCABULARY))).drop("text")
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and of which items."""
+    return mark_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Folds go by the CRC-32 of the id's digits. A row without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
