@@ -2,13 +2,16 @@
 
 An instance is positive with the logistic function of a bias plus the weights of its features. A bag is
 positive unless all its instances are negative and a small leak, for causes that no feature shows, fails too.
+
+Feature f has two variants, each with its own weight: 2f where it is alone in its bag, and 2f + 1 where the
+bag repeats it. That lets an ambiguous feature count for little until it comes again.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from ridelake.llm.arrays import sorted_counts
+from ridelake.llm.arrays import mix, sorted_counts
 
 # The chances per instance at which a feature is tried. None is high, so that a bag is never quite explained
 # by one feature, and features that only occur beside others are still found.
@@ -19,27 +22,27 @@ _PRIOR_BAGS = (1.0, 0.25)
 
 @dataclass(frozen=True)
 class Bags:
-    """Per bag its label, weight and number of instances. Per occurrence of a feature, where it lies."""
+    """Per bag its label, weight and number of instances. Per occurrence of a variant, where it lies."""
 
     positive: np.ndarray
     weight: np.ndarray
     instances: np.ndarray
     bag: np.ndarray
     instance: np.ndarray
-    feature: np.ndarray
+    variant: np.ndarray
 
 
 @dataclass(frozen=True)
 class NoisyOr:
-    """A weight for each feature, most of them 0, the instances' bias and the logit of the leak."""
+    """A weight for each variant, most of them 0, the instances' bias and the logit of the leak."""
 
     weights: np.ndarray
     bias: float
     leak: float
 
-    def instance_logits(self, instance: np.ndarray, feature: np.ndarray, instances: int) -> np.ndarray:
-        """The logits of some instances, from the occurrences of features in them."""
-        return self.bias + np.bincount(instance, self.weights[feature], instances)
+    def instance_logits(self, instance: np.ndarray, variant: np.ndarray, instances: int) -> np.ndarray:
+        """The logits of some instances, from the occurrences of variants in them."""
+        return self.bias + np.bincount(instance, self.weights[variant], instances)
 
     def bag_chances(self, logits: np.ndarray, bag_of_instance: np.ndarray, bags: int) -> np.ndarray:
         """The chance that each bag is positive."""
@@ -58,15 +61,15 @@ def logistic(logits: np.ndarray | float) -> np.ndarray:
 
 def fit_noisy_or(bags: Bags, features: int, least_gain: float, iterations: int = 400) -> NoisyOr:
     """Choose the features that each add ``least_gain`` to the log likelihood, then maximise it by Adam."""
-    chosen = _choose_features(bags, features, least_gain)
-    used = chosen[bags.feature]
-    feature = bags.feature[used]
+    chosen = np.repeat(_choose_features(bags, features, least_gain), 2)
+    used = chosen[bags.variant]
+    variant = bags.variant[used]
     places, instance = np.unique(bags.bag[used] << 32 | bags.instance[used], return_inverse=True)
     bag = places >> 32
     featureless = bags.instances - np.bincount(bag, minlength=len(bags.instances))
 
     def gradient(model: NoisyOr) -> np.ndarray:
-        logits = model.instance_logits(instance, feature, len(places))
+        logits = model.instance_logits(instance, variant, len(places))
         background = hazard(model.leak) + featureless * hazard(model.bias)
         total = background + np.bincount(bag, hazard(logits), len(background))
         by_bag = bags.weight * np.where(bags.positive, np.exp(-total) / -np.expm1(-total), -1)
@@ -74,7 +77,7 @@ def fit_noisy_or(bags: Bags, features: int, least_gain: float, iterations: int =
         prior = chosen * (_PRIOR_BAGS[0] - sum(_PRIOR_BAGS) * logistic(model.bias + model.weights))
         by_bias = by_instance.sum() + prior.sum() + by_bag @ featureless * logistic(model.bias)
         by_leak = by_bag.sum() * logistic(model.leak)
-        return np.append(np.bincount(feature, by_instance[instance], features) + prior, [by_bias, by_leak])
+        return np.append(np.bincount(variant, by_instance[instance], len(chosen)) + prior, [by_bias, by_leak])
 
     parameters = np.append(12.0 * chosen, [-12.0, -5.0])
     momentum, energy = np.zeros((2, len(parameters)))
@@ -88,25 +91,30 @@ def fit_noisy_or(bags: Bags, features: int, least_gain: float, iterations: int =
 
 
 def _choose_features(bags: Bags, features: int, least_gain: float) -> np.ndarray:
-    """Forward selection. From weights of 0 the likelihood is too flat for a gradient to find the features."""
-    pairs, occurrences = sorted_counts(bags.bag << 32 | bags.feature)
+    """Forward selection, since from weights of 0 the likelihood is too flat for a gradient to get anywhere.
+
+    Of features that the bags cannot tell apart, only the first is taken.
+    """
+    pairs, occurrences = sorted_counts(bags.bag << 32 | bags.variant >> 1)
     bag, feature = pairs >> 32, pairs & 0xFFFFFFFF
+    footprint = np.bincount(feature, mix((bag << 32 | occurrences).view(np.uint64)) >> 24, features)
     in_positive = bags.positive[bag]
     against = np.bincount(feature, ~in_positive * bags.weight[bag] * occurrences, features)
     bag, feature, occurrences = bag[in_positive], feature[in_positive], occurrences[in_positive]
 
     rates = -np.log1p(-np.array(_TRIED_CHANCES))
-    chosen, explained = np.zeros(features, bool), np.zeros(len(bags.positive))
-    while not chosen.all():
+    (chosen, spent), explained = np.zeros((2, features), bool), np.zeros(len(bags.positive))
+    while not spent.all():
         unexplained = bags.weight * (explained == 0)
         total = explained - np.log1p(-(unexplained @ bags.positive + 0.5) / (unexplained.sum() + 1))
         before = np.log(-np.expm1(-total))[bag]
         lifts = (bags.weight[bag] * (np.log(-np.expm1(-total[bag] - rate * occurrences)) - before) for rate in rates)
         gains = np.array([np.bincount(feature, lift, features) for lift in lifts]) - np.outer(rates, against)
-        gains[:, chosen] = -np.inf
+        gains[:, spent] = -np.inf
         rate, best = np.unravel_index(gains.argmax(), gains.shape)
         if gains[rate, best] < least_gain:
             break
         chosen[best] = True
+        spent |= footprint == footprint[best]
         explained[bag[feature == best]] += rates[rate] * occurrences[feature == best]
     return chosen

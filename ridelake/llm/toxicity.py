@@ -23,6 +23,7 @@ from ridelake.llm.sampling import sample_per_label
 from ridelake.scratch import Steps
 
 _STEM_BYTES = range(3, 11)
+_SIEVE_SIZE = 1 << 18
 _JUDGEMENT = "score double, sentences array<struct<start: int, end: int, score: double>>"
 
 
@@ -50,8 +51,9 @@ def fit_toxicity_model(
         sample = steps.store(_discount_copies(texts.drop("doc_id").distinct()))
         hashes = _leaning_features(sample, candidates)
         classifier = fit_noisy_or(_collect_bags(sample, hashes), len(hashes), least_gain)
-    used = classifier.weights != 0
-    return ToxicityModel(hashes[used], replace(classifier, weights=classifier.weights[used]))
+    weights = classifier.weights.reshape(-1, 2)
+    used = weights.any(axis=1)
+    return ToxicityModel(hashes[used], replace(classifier, weights=weights[used].ravel()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -86,26 +88,28 @@ class _Sentences:
         self.text_of = arrays.owners(self.text_bounds)
 
     def features(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Sentences and hashes: first of all words with the space after them, then of their stems."""
+        """The sentences and hashes of all words and stems. The more specific ones have smaller hashes."""
         words, sentence = self.words, arrays.owners(self.bounds)
-        yield sentence, arrays.span_hashes(words.data, words.starts, words.ends + 1)
+        yield sentence, words.hashes() >> 4
         lengths = words.ends - words.starts
-        for stem in _STEM_BYTES:
+        for rank, stem in enumerate(reversed(_STEM_BYTES), 1):
             long_enough = np.flatnonzero(lengths >= stem)
             starts = words.starts[long_enough]
-            yield sentence[long_enough], arrays.span_hashes(words.data, starts, starts + stem)
+            yield sentence[long_enough], arrays.span_hashes(words.data, starts, starts + stem) >> 4 | rank << 60
 
     def occurrences(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a sentence and the index of a ``wanted`` hash in it, in order."""
-        sieve = np.zeros(1 << 18, bool)
-        sieve[wanted >> 46] = True
+        """The distinct pairs of a sentence and the variant of a ``wanted`` feature in it, in order."""
+        sieve = np.zeros(_SIEVE_SIZE, bool)
+        sieve[wanted % _SIEVE_SIZE] = True
         pairs = []
         for sentence, hashes in self.features():
-            near = np.flatnonzero(sieve[(hashes >> 46).view(np.int64)])
-            index = np.minimum(np.searchsorted(wanted, hashes[near]), len(wanted) - 1)
-            pairs.append((sentence[near] << 32 | index)[wanted[index] == hashes[near]])
-        distinct = arrays.sorted_counts(np.concatenate(pairs))[0]
-        return distinct >> 32, distinct & 0xFFFFFFFF
+            near = np.flatnonzero(sieve[hashes.view(np.int64) & (_SIEVE_SIZE - 1)])
+            feature = np.minimum(np.searchsorted(wanted, hashes[near]), len(wanted) - 1)
+            pairs.append((sentence[near] << 32 | feature)[wanted[feature] == hashes[near]])
+        distinct, counts = arrays.sorted_counts(np.concatenate(pairs))
+        sentence, feature = distinct >> 32, distinct & 0xFFFFFFFF
+        in_text = np.unique(self.text_of[sentence] << 32 | feature, return_inverse=True)[1]
+        return sentence, 2 * feature + (np.bincount(in_text, counts)[in_text] > 1)
 
     def spans(self, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where some sentences start and end within their texts, in code points."""
@@ -175,29 +179,29 @@ def _collect_bags(sample: DataFrame, hashes: np.ndarray) -> Bags:
     """Bring the sample to the optimiser, as no more than the places of the candidate features."""
     columns = "lot bigint, label boolean, weight double, vote double, instances bigint"
     rows = sample.select(F.xxhash64("text", "label").alias("lot"), "label", "weight", "vote", "text")
-    located = rows.mapInArrow(partial(_locate, hashes=hashes), f"{columns}, instance array<int>, feature array<int>")
+    located = rows.mapInArrow(partial(_locate, hashes=hashes), f"{columns}, instance array<int>, variant array<int>")
     bags = located.toArrow().sort_by("lot")
     weight = bags["weight"].to_numpy()
     return Bags(
         positive=bags["label"].to_numpy(),
         weight=bags["vote"].to_numpy() * weight / weight.min(initial=np.inf),
         instances=bags["instances"].to_numpy(),
-        bag=arrays.owners(arrays.offsets(pc.list_value_length(bags["feature"]))),
+        bag=arrays.owners(arrays.offsets(pc.list_value_length(bags["variant"]))),
         instance=arrays.flat(bags["instance"]),
-        feature=arrays.flat(bags["feature"]),
+        variant=arrays.flat(bags["variant"]),
     )
 
 
 def _locate(batches: Iterator[pa.RecordBatch], hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in arrays.slices(batches):
         sentences = _Sentences(batch["text"])
-        sentence, feature = sentences.occurrences(hashes)
+        sentence, variant = sentences.occurrences(hashes)
         bounds = np.searchsorted(sentence, sentences.text_bounds)
         yield pa.record_batch(
             {name: batch[name] for name in batch.column_names if name != "text"}
             | {
                 "instances": np.diff(sentences.text_bounds),
                 "instance": arrays.lists(sentence.astype(np.int32), bounds),
-                "feature": arrays.lists(feature.astype(np.int32), bounds),
+                "variant": arrays.lists(variant.astype(np.int32), bounds),
             }
         )
