@@ -1,7 +1,9 @@
 import os
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ridelake import Lake
 from ridelake.session import build_session
@@ -25,6 +27,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -81,3 +85,36 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The physical plans of all tables that are written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+@pytest.fixture
+def work_of(spark):
+    """Run a job, and give the numbers of rows that it read from files and that it shuffled."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return jvm.scala.jdk.javaapi.CollectionConverters.asJava(newest_first)
+
+    def measure(job) -> tuple[int, int]:
+        last = next((stage.stageId() for stage in stages()), -1)
+        job()
+        own = list(takewhile(lambda stage: stage.stageId() > last, stages()))
+        return sum(stage.inputRecords() for stage in own), sum(stage.shuffleWriteRecords() for stage in own)
+
+    return measure
