@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.arrays import GOLDEN, flat, mix, offsets, ranges
-from ridelake.llm.groups import SaltedGroups
+from ridelake.operators.groups import SaltedGroups
 from ridelake.scratch import Steps
 
 TOKENS = 256

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm import documents
 from ridelake.llm.arrays import WITHOUT_PUNCTUATION, gapped_hashes, lists, owners, simplified, slices, split_words
-from ridelake.llm.groups import SaltedGroups
+from ridelake.operators.groups import SaltedGroups
 from ridelake.scratch import Steps, materialize
 
 SEED_MASKS = ("111111", "11010111", "1100100111", "1110001011", "1110110001", "11001010011")

@@ -6,7 +6,7 @@ Ids may be null or repeated, so a verdict names its rows by ``doc_id`` together
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.llm.groups import flag_listed
+from ridelake.operators.groups import flag_listed
 from ridelake.scratch import materialize
 
 ROW_NAME = ("doc_id", "text_hash")

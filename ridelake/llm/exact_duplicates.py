@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm import documents
-from ridelake.llm.groups import SaltedGroups, flag_listed
+from ridelake.operators.groups import SaltedGroups, flag_listed
 from ridelake.scratch import Steps, materialize
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm import documents
-from ridelake.llm.groups import SaltedGroups
+from ridelake.operators.groups import SaltedGroups
 from ridelake.operators.skew import repeat_rows, running_totals
 from ridelake.scratch import Steps, materialize
 

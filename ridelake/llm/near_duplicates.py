@@ -27,7 +27,7 @@ from ridelake.llm.chosen_path import (
     sketches,
 )
 from ridelake.llm.components import connected_components
-from ridelake.llm.groups import SaltedGroups, flag_listed
+from ridelake.operators.groups import SaltedGroups, flag_listed
 from ridelake.scratch import Steps, materialize
 
 _SIGNATURES = (
