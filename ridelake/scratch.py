@@ -6,8 +6,11 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.errors import RidelakeError
+from ridelake.session import session_with
 from ridelake.storage import OwnFolder
 
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may go without it."""
@@ -26,22 +29,26 @@ def new_folder(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(spark, shared_folder(spark), f"ridelake-{label}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and return them as a table that lasts until the application ends.
 
     This cuts the lineage in a way that survives lost executors. It also gives the planner the true size
-    of the rows, so that it broadcasts them only if they are small.
+    of the rows, so that it broadcasts them only if they are small. ``reader`` moves them to another session.
     """
     folder = new_folder(rows.sparkSession, "step")
     folder.remove_at_exit()
-    return _store(rows, folder)
+    return _store(rows, folder, reader or rows.sparkSession)
 
 
 class Steps:
-    """The intermediate tables of one job. Leaving the ``with`` block removes those that are left."""
+    """The intermediate tables of one job. Leaving the ``with`` block removes those that are left.
+
+    With ``sparing_disk`` the tables are compressed harder, and the shuffle files of a step that reads them
+    go as soon as it ends, and not at Spark's half-hourly clean-up.
+    """
 
-    def __init__(self, compression: str | None = None):
-        self._compression = compression
+    def __init__(self, sparing_disk: bool = False):
+        self._sparing_disk = sparing_disk
         self._folders: dict[DataFrame, OwnFolder] = {}
 
     def __enter__(self) -> Self:
@@ -54,7 +61,10 @@ class Steps:
         """Like ``materialize``, for as long as the job runs. A loop names the pass that it is ``replacing``."""
         folder = new_folder(rows.sparkSession, "step")
         folder.remove_at_exit()
-        table = _store(rows, folder, self._compression)
+        if self._sparing_disk:
+            table = _store(rows, folder, session_with(rows.sparkSession, _PROMPT_CLEANUP), "zstd")
+        else:
+            table = _store(rows, folder, rows.sparkSession)
         self._folders[table] = folder
         if replacing in self._folders:
             self.release(replacing)
@@ -71,11 +81,6 @@ class Steps:
         return table
 
 
-def free_finished_shuffles(spark: SparkSession) -> None:
-    """Have Spark drop the shuffle files of finished steps now, and not at its half-hourly clean-up."""
-    spark._jvm.System.gc()
-
-
-def _store(rows: DataFrame, folder: OwnFolder, compression: str | None = None) -> DataFrame:
+def _store(rows: DataFrame, folder: OwnFolder, reader: SparkSession, compression: str | None = None) -> DataFrame:
     rows.write.parquet(folder.path, mode="append", compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return reader.read.schema(rows.schema).parquet(folder.path)
