@@ -35,16 +35,16 @@ def zone_demand_clusters(trips: DataFrame, k: int = 4, seed: int = 42) -> DataFr
     laid_out = profiles.repartition(count // _PROFILES_PER_TASK + 2, "pulocationid")
     points = laid_out.sortWithinPartitions("pulocationid").withColumn("features", array_to_vector("profile"))
 
-    # K-means can leave a cluster empty. Other starting centres put that right.
+    # K-means can leave a cluster empty or fail to settle. Other starting centres put that right.
     kmeans = KMeans(k=min(k, distinct), initSteps=k, maxIter=500, tol=1e-9, solver="row")
     for attempt in range(_ATTEMPTS):
         model = kmeans.setSeed(seed + attempt).fit(points)
         assigned = model.transform(points)
         lowest_ids = assigned.groupBy("prediction").agg(F.min("pulocationid").alias("lowest")).collect()
-        if len(lowest_ids) == kmeans.getK():
+        if len(lowest_ids) == kmeans.getK() and model.summary.numIter < kmeans.getMaxIter():
             break
     else:
-        raise RidelakeError(f"k-means left a cluster empty in each of {_ATTEMPTS} attempts")
+        raise RidelakeError(f"k-means did not settle on full clusters in any of {_ATTEMPTS} attempts")
 
     in_order = [row.prediction for row in sorted(lowest_ids, key=lambda row: row.lowest)]
     centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[F.col("prediction")]

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.periods import period_ordinal
 from ridelake.functions.trips import is_shared
-from ridelake.models.features import distance_band, training_cells, trait_encoder, traits, with_context
+from ridelake.models.features import band, feature_stages, finite, training_cells, with_context, with_inputs
 from ridelake.models.holdout import Evaluation, hold_out_newest_month
 from ridelake.period import Period
-from ridelake.scratch import materialize
+from ridelake.scratch import Steps, materialize
 
 log = logging.getLogger(__name__)
 
-# Fares outside this range are recording errors, and train the model as if they lay on its edge.
-_LOWEST_FARE = 1.0
-_HIGHEST_FARE = 10_000.0
+# A fare that is off by this much on the logarithmic scale keeps half its weight in the next fit.
+_HALF_WEIGHT_ERROR = 0.4
+_REFITS = 2
 
 
 def fare_rates(trips: DataFrame) -> DataFrame:
@@ -41,25 +41,31 @@ def train_fare_model(
 ) -> PipelineModel:
     """Fit the logarithm of the base fare of clean trips up to ``as_of``.
 
-    On that scale surcharges multiply and a few absurd fares pull little. Older months weigh less,
-    because prices creep.
+    On that scale surcharges multiply. The loss is Cauchy's, reached by fitting again with less weight on
+    the fares that fit badly, so that misrecorded fares and distances pull next to nothing. Older months
+    weigh less, because prices creep.
     """
-    weight = F.greatest(F.pow(0.5, (as_of.ordinal - period_ordinal()) / half_life_months), F.lit(1e-6))
-    log_fare = F.log(F.least(F.greatest("base_passenger_fare", F.lit(_LOWEST_FARE)), F.lit(_HIGHEST_FARE)))
+    fare, recency = F.col("base_passenger_fare"), F.pow(0.5, (as_of.ordinal - period_ordinal()) / half_life_months)
     cells = training_cells(
-        with_context(trips, zones),
-        _inputs(),
-        F.sum(weight).alias("weight"),
-        (F.sum(weight * log_fare) / F.sum(weight)).alias("label"),
+        with_context(trips, zones), _traits(), band(fare, 1), weight=F.sum(recency), label=F.avg(F.log(finite(fare)))
     )
-    regression = LinearRegression(weightCol="weight", predictionCol="log_fare", regParam=1e-4)
-    return Pipeline(stages=[trait_encoder(), regression]).fit(materialize(cells))
+    regression = LinearRegression(weightCol="weight", predictionCol="log_fare", regParam=1e-5)
+    with Steps() as steps:
+        cells = steps.store(cells)
+        encoder = Pipeline(stages=feature_stages()).fit(cells)
+        examples = encoder.transform(cells)
+        fitted = regression.fit(examples)
+        for _ in range(_REFITS):
+            error = (F.col("label") - F.col("log_fare")) / _HALF_WEIGHT_ERROR
+            reweighted = fitted.transform(examples).withColumn("weight", F.col("weight") / (1 + error**2))
+            fitted = regression.fit(reweighted.drop("log_fare"))
+    return PipelineModel([*encoder.stages, fitted])
 
 
 def price_trips(model: PipelineModel, trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``predicted_fare`` to clean trips. No amount of money is among the inputs."""
-    priced = model.transform(with_context(trips, zones).withColumn("traits", traits(**_inputs())))
-    return priced.select(*trips.columns, F.exp("log_fare").alias("predicted_fare"))
+    priced = model.transform(with_inputs(with_context(trips, zones), _traits()))
+    return priced.select(*trips.columns, finite(F.exp("log_fare")).alias("predicted_fare"))
 
 
 def evaluate_fare_model(raw: DataFrame, zones: DataFrame, model_path: str) -> Evaluation:
@@ -85,9 +91,8 @@ def evaluate_fare_model(raw: DataFrame, zones: DataFrame, model_path: str) -> Ev
     return Evaluation(scored, metrics)
 
 
-def _inputs() -> dict[str, Column]:
+def _traits() -> dict[str, Column]:
     return {
-        "distance": distance_band(bands_per_doubling=8),
         "platform": F.col("platform"),
         "shared": is_shared(F.col("shared_request_flag")),
         "hour_of_week": F.col("hour") + F.when(F.col("day_of_week") >= 5, 24).otherwise(0),

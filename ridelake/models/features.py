@@ -1,19 +1,23 @@
-"""A trip described by its traits, such as ``platform=Uber`` or ``distance=14``.
+"""A trip described by its distance and by its traits, such as ``platform=Uber``.
 
-All inputs are categories. So trips with equal traits can be trained on as one weighted row, a null is
-just another category, and a trait that training never saw is ignored when scoring.
+Traits are categories, so a null is just another one, and a trait that training never saw is ignored when
+scoring. Distance enters as a smooth curve, which carries on beyond the longest trips seen. Trips with equal
+traits and nearly equal distances are trained on as one weighted row.
 """
 
-from pyspark.ml.feature import CountVectorizer
+import sys
+
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.cleaning import describe_trips
 from ridelake.operators.zones import join_zones
 
-# Distances outside this range are recording errors, and share the outermost bands.
-_SHORTEST_MILES = 0.125
-_LONGEST_MILES = 32.0
+# Each distance term is the logarithm of the miles plus an offset. Together they are flat for short trips,
+# whose cost is mostly fixed, and turn into a power law for long ones.
+_DISTANCE_OFFSETS = {"short_distance": 1.0, "long_distance": 4.0}
 
 
 def with_context(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -24,23 +28,40 @@ def with_context(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return join_zones(picked_up, zones, "dolocationid", service_zone="dropoff_area")
 
 
-def distance_band(bands_per_doubling: int) -> Column:
-    """The number of the trip's band on a logarithmic scale of distance."""
-    miles = F.least(F.greatest("trip_miles", F.lit(_SHORTEST_MILES)), F.lit(_LONGEST_MILES))
-    return F.floor(F.log2(miles) * bands_per_doubling)
+def finite(amount: Column) -> Column:
+    """The amount, with the largest double in place of infinity."""
+    return F.least(amount, F.lit(sys.float_info.max))
 
 
-def traits(**values: Column) -> Column:
-    """The values as an array of ``name=value`` texts; a null gives the bare name."""
-    return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()))
+def band(amount: Column, per_doubling: int) -> Column:
+    """The number of a positive amount's band on a logarithmic scale without ends."""
+    return F.floor(F.log2(finite(amount)) * per_doubling)
+
+
+def with_inputs(trips: DataFrame, traits: dict[str, Column]) -> DataFrame:
+    """Add what ``feature_stages`` read: the ``traits`` and the distance terms."""
+    return trips.withColumns({"traits": _named(traits), **_distance_terms()})
+
 
+def training_cells(trips: DataFrame, traits: dict[str, Column], *apart: Column, **aggregates: Column) -> DataFrame:
+    """One row of inputs and aggregates per combination of traits, distance band and values kept ``apart``."""
+    keys = (value.alias(name) for name, value in traits.items())
+    means = {name: F.avg(term) for name, term in _distance_terms().items()}
+    cells = trips.groupBy(*keys, band(F.col("trip_miles"), 2), *apart)
+    summed = cells.agg(*(value.alias(name) for name, value in (means | aggregates).items()))
+    return summed.select(_named({name: F.col(name) for name in traits}).alias("traits"), *means, *aggregates)
 
-def training_cells(trips: DataFrame, inputs: dict[str, Column], *aggregates: Column) -> DataFrame:
-    """One row of ``traits`` and aggregates for each combination of the inputs that occurs."""
-    cells = trips.groupBy(*(value.alias(name) for name, value in inputs.items())).agg(*aggregates)
-    return cells.withColumn("traits", traits(**{name: F.col(name) for name in inputs})).drop(*inputs)
+
+def feature_stages() -> list[Estimator | Transformer]:
+    """The pipeline stages that turn all traits and the distance terms into ``features``."""
+    one_hot = CountVectorizer(inputCol="traits", outputCol="one_hot", binary=True, vocabSize=2**31 - 1)
+    return [one_hot, VectorAssembler(inputCols=["one_hot", *_DISTANCE_OFFSETS], outputCol="features")]
+
+
+def _named(traits: dict[str, Column]) -> Column:
+    """The values as an array of ``name=value`` texts; a null gives the bare name."""
+    return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()))
 
 
-def trait_encoder() -> CountVectorizer:
-    """The pipeline stage that turns ``traits`` into one-hot ``features``."""
-    return CountVectorizer(inputCol="traits", outputCol="features", binary=True)
+def _distance_terms() -> dict[str, Column]:
+    return {name: F.log(finite(F.col("trip_miles")) + offset) for name, offset in _DISTANCE_OFFSETS.items()}

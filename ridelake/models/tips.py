@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.trips import is_shared
-from ridelake.models.features import distance_band, training_cells, trait_encoder, traits, with_context
+from ridelake.models.features import feature_stages, training_cells, with_context, with_inputs
 from ridelake.models.holdout import Evaluation, hold_out_newest_month
 from ridelake.scratch import materialize
 
@@ -21,18 +21,18 @@ def train_tip_model(trips: DataFrame, zones: DataFrame) -> PipelineModel | None:
     """Fit a logistic regression on the clean trips whose tip is known; None if there are none."""
     known = with_context(trips.where(F.col("tips").isNotNull()), zones)
     tipped = F.col("tips") > 0
-    cells = training_cells(known, _inputs(), F.count_if(tipped).alias("yes"), F.count_if(~tipped).alias("no"))
+    cells = training_cells(known, _traits(), yes=F.count_if(tipped), no=F.count_if(~tipped))
     outcomes = F.stack(F.lit(2), F.lit(1.0), "yes", F.lit(0.0), "no").alias("label", "weight")
-    examples = materialize(cells.select("traits", outcomes).where(F.col("weight") > 0))
+    examples = materialize(cells.select("*", outcomes).where(F.col("weight") > 0))
     if examples.isEmpty():
         return None
     regression = LogisticRegression(family="binomial", weightCol="weight", regParam=1e-4)
-    return Pipeline(stages=[trait_encoder(), regression]).fit(examples)
+    return Pipeline(stages=[*feature_stages(), regression]).fit(examples)
 
 
 def score_trips(model: PipelineModel, trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``tip_probability`` to clean trips. Their own tips are not among the inputs."""
-    scored = model.transform(with_context(trips, zones).withColumn("traits", traits(**_inputs())))
+    scored = model.transform(with_inputs(with_context(trips, zones), _traits()))
     return scored.select(*trips.columns, vector_to_array("probability")[1].alias("tip_probability"))
 
 
@@ -63,9 +63,8 @@ def evaluate_tip_model(raw: DataFrame, zones: DataFrame, model_path: str) -> Eva
     return Evaluation(scored, metrics)
 
 
-def _inputs() -> dict[str, Column]:
+def _traits() -> dict[str, Column]:
     return {
-        "distance": distance_band(bands_per_doubling=2),
         "platform": F.col("platform"),
         "shared": is_shared(F.col("shared_request_flag")),
         "two_hours": F.floor(F.col("hour") / 2),

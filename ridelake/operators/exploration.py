@@ -42,14 +42,17 @@ def sample_exact(rows: DataFrame, n: int = 50_000, seed: int = 42) -> DataFrame:
         nulls = (F.col(name).isNull() for name in rows.columns)
         return F.xxhash64(F.lit(seed), copy.cast("bigint"), *rows.columns, *nulls) / 2.0**64 + 0.5
 
-    # Only numbers under the cutoff reach the final sort. It lies more than ten standard deviations above
-    # where the n-th lowest is expected, so the chance that too few pass is below 1e-20.
+    # Only numbers under the cutoff reach the final sort. It starts ten standard deviations above where the
+    # n-th lowest is expected, and is doubled in the unheard-of case that too few pass.
     cutoff = (n + 10 * math.sqrt(n) + 100) / total
     tallied = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    hopeful = materialize(tallied.where((F.col("_copies") > 1) | (lottery_number(F.lit(1)) <= cutoff)))
-    tickets = repeat_rows(hopeful, "_copies").withColumn("_number", lottery_number(F.col("copy")))
-    winners = tickets.where(F.col("_number") <= cutoff).orderBy("_number", *rows.columns).limit(n)
-    return winners.select(*rows.columns)
+    while True:
+        hopeful = materialize(tallied.where((F.col("_copies") > 1) | (lottery_number(F.lit(1)) <= cutoff)))
+        tickets = repeat_rows(hopeful, "_copies").withColumn("_number", lottery_number(F.col("copy")))
+        passed = tickets.where(F.col("_number") <= cutoff)
+        if cutoff >= 1 or passed.count() >= n:
+            return passed.orderBy("_number", *rows.columns).limit(n).select(*rows.columns)
+        cutoff *= 2
 
 
 def platform_mix(raw: DataFrame) -> DataFrame:

@@ -39,19 +39,30 @@ def test_rates_are_null_where_no_line_or_no_variance_exists(spark):
     assert lines == [pytest.approx(line) for line in expected]
 
 
-def test_the_fare_model_halves_the_error_of_the_median(spark, medium_data, tmp_path):
-    path = str(tmp_path / "model")
-    zones = inputs.zones(spark, medium_data)
-    result = fares.evaluate_fare_model(inputs.raw(spark, medium_data), zones, path)
-    scored, trips = result.scored.toPandas(), curated_frame(medium_data)
+@pytest.mark.parametrize("folder", ["medium_data", "large_data"])
+def test_the_fare_model_halves_the_error_of_the_median_and_charges_for_every_mile(spark, request, folder, tmp_path):
+    data_dir, path = request.getfixturevalue(folder), str(tmp_path / "model")
+    zones = inputs.zones(spark, data_dir)
+    result = fares.evaluate_fare_model(inputs.raw(spark, data_dir), zones, path)
+    scored, trips = result.scored.toPandas(), curated_frame(data_dir)
     held_out = trips.opens == trips.opens.max()
     error = (scored.base_passenger_fare - scored.predicted_fare).abs().mean()
     baseline = (scored.base_passenger_fare - trips.base_passenger_fare[~held_out].median()).abs().mean()
     assert len(scored) == held_out.sum() and error <= 0.5 * baseline
     assert list(result.metrics.values()) == pytest.approx([error, baseline], rel=1e-3)
 
-    later = fares.price_trips(PipelineModel.load(path), clean_trips(raw(spark, [trip(**UNSEEN)])), zones)
-    assert np.isfinite(later.first().predicted_fare)
+    rows = [*(trip(trip_miles=miles) for miles in (20.0, 31.0, 40.0, 60.0, 200.0, np.inf)), trip(**UNSEEN)]
+    later = fares.price_trips(PipelineModel.load(path), clean_trips(raw(spark, rows)), zones)
+    prices = [price for _, price in rows_of(later, "trip_miles", "predicted_fare")]
+    assert np.isfinite(prices).all() and (np.diff(prices[:5]) > 10).all()
+
+
+def test_misrecorded_fares_and_distances_hardly_move_the_fare_model(spark, zones):
+    rows = [trip(trip_miles=miles, base_passenger_fare=3 + 3 * miles) for miles in np.geomspace(0.5, 30, 300)]
+    rows += [trip(base_passenger_fare=1e9), trip(base_passenger_fare=0.01), trip(trip_miles=900.0)]
+    model = fares.train_fare_model(clean_trips(raw(spark, rows)), zones, JANUARY)
+    priced = fares.price_trips(model, clean_trips(raw(spark, [trip(), trip(trip_miles=60.0)])), zones)
+    assert [price for (price,) in rows_of(priced, "predicted_fare")] == pytest.approx([9, 183], rel=0.03)
 
 
 def test_held_out_fares_do_not_reach_the_fare_model(spark, zones, tmp_path):
@@ -60,9 +71,11 @@ def test_held_out_fares_do_not_reach_the_fare_model(spark, zones, tmp_path):
     assert rows_of(scored, "month", "predicted_fare") == [(2, pytest.approx(10.0))]
 
 
-def test_the_tip_model_ranks_and_is_calibrated(spark, medium_data, tmp_path):
-    zones = inputs.zones(spark, medium_data)
-    result = tips.evaluate_tip_model(inputs.raw(spark, medium_data), zones, str(tmp_path / "model"))
+@pytest.mark.parametrize("folder", ["medium_data", "large_data"])
+def test_the_tip_model_ranks_and_is_calibrated(spark, request, folder, tmp_path):
+    data_dir = request.getfixturevalue(folder)
+    zones = inputs.zones(spark, data_dir)
+    result = tips.evaluate_tip_model(inputs.raw(spark, data_dir), zones, str(tmp_path / "model"))
     known = result.scored.toPandas().dropna(subset="tipped")
     tipped = known.tipped.astype(bool)
     yes, no = tipped.sum(), (~tipped).sum()
