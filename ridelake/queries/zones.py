@@ -18,18 +18,24 @@ def read_zone_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_zone_lines(_delivery(spark, data_dir)).drop("line_no", "line_text")
 
 
-_CSV_FIELD = '("(?:[^"]|"")*"|[^,"]*)'
+_CSV_FIELD = '("(?:[^"]|"")*"(?:[^,"][^,]*)?|[^,"][^,]*|)'
+_QUOTED = '^"((?:[^"]|"")*)"([^"].*|)$'
 
 READ_ZONE_CSV_SQL = rf"""
 WITH matched AS (
     SELECT regexp_extract(
-        line_text, '^(\d{{1,18}}|"\d{{1,18}}")(?:,{_CSV_FIELD})?(?:,{_CSV_FIELD})?(?:,{_CSV_FIELD})?$',
+        line_text, '^{_CSV_FIELD}(?:,{_CSV_FIELD})?(?:,{_CSV_FIELD})?(?:,{_CSV_FIELD})?$',
         ['id', 'b', 'z', 's']) AS m
     FROM zone_csv_lines WHERE line_no > (SELECT min(line_no) FROM zone_csv_lines) AND line_text <> ''),
 unquoted AS (
-    SELECT [if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f) FOR f IN [m.id, m.b, m.z, m.s]] AS texts
+    SELECT [
+        if(starts_with(f, '"'),
+            replace(regexp_extract(f, '{_QUOTED}', 1), '""', '"') || regexp_extract(f, '{_QUOTED}', 2), f)
+        FOR f IN [m.id, m.b, m.z, m.s]] AS texts
     FROM matched),
-typed AS (SELECT [if(t IN {MISSING_TEXTS_SQL}, NULL, t) FOR t IN texts] AS v FROM unquoted)
+typed AS (
+    SELECT [if(t NOT IN {MISSING_TEXTS_SQL} AND texts[1] ~ '\d{{1,18}}', t, NULL) FOR t IN texts] AS v
+    FROM unquoted)
 SELECT v[1]::BIGINT AS locationid, v[2] AS borough, v[3] AS zone, v[4] AS service_zone,
     CASE WHEN locationid IS NULL THEN 'BAD_LINE'
         WHEN count(*) OVER (PARTITION BY locationid) > 1 THEN 'DUPLICATE_ID' ELSE 'OK' END AS verdict

@@ -2,21 +2,20 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, VariantType
+from pyspark.sql.types import StructField
 
 from ridelake import schemas, storage
 from ridelake.sources.records import empty_table
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of text"
 
-# The log's fields before their JSON kinds are checked, and the kinds that each column type accepts.
-_UNCHECKED_ENTRY = schemas.struct(**dict.fromkeys(schemas.INGEST_LOG.names, VariantType()))
-_ACCEPTED_KINDS = {
-    schemas.STRING: ["STRING"],
-    schemas.INT: ["BIGINT"],
-    schemas.DOUBLE: ["BIGINT", "DECIMAL", "DOUBLE"],
-}
+# Before parsing, every JSON string gets this letter in front, names included. All values can then be read as
+# text without a string passing for a number or an object, and no text can imitate the end mark.
+_TAG = "s"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_END_MARK = "end"
+_TAGGED_ENTRY = schemas.struct(**{_TAG + name: schemas.STRING for name in schemas.INGEST_LOG.names})
+_NUMBER_SHAPES = {schemas.INT: r"^-?[0-9]+\z", schemas.DOUBLE: "^-?[0-9]"}
 
 
 def scan_ingest_log(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
@@ -51,22 +50,27 @@ def parse_log_texts(texts: DataFrame) -> DataFrame:
     """Replace each JSON text in ``value`` by its entries: an array's objects if ``is_document``, else one.
 
     Spark's JSON reader would turn a number into text and give up on a record with text for a number.
-    Here a field of the wrong kind is null and its entry stays.
+    Here a field of the wrong kind is null and its entry stays. Of a repeated field, the last counts.
     """
     kept = [name for name in texts.columns if name not in ("value", "is_document")]
     # The parser stops after the first complete value. Reaching a mark placed behind the text proves
     # that nothing else follows that value.
-    marked = F.concat(F.lit("["), "value", F.lit(f',"{_END_MARK}"]'))
-    parsed = texts.withColumn("pair", F.from_json(marked, "array<variant>", _STRICT_JSON))
-    is_whole = (F.size("pair") == 2) & (F.get("pair", 1).try_cast("string") == _END_MARK)
-    content = F.when(is_whole, F.get("pair", 0))
-    items = F.when(F.col("is_document"), content.try_cast("array<variant>")).otherwise(F.array(content))
-    objects = F.array_compact(F.transform(items, lambda item: item.try_cast(_UNCHECKED_ENTRY)))
-    entries = parsed.select(*kept, F.inline(objects))
+    tagged = F.regexp_replace("value", _JSON_STRING, f'"{_TAG}$1')
+    parsed = texts.withColumn("pair", _elements(F.concat(F.lit("["), tagged, F.lit(f',"{_END_MARK}"]'))))
+    content = F.when(F.get("pair", 1) == _END_MARK, F.get("pair", 0))
+    items = F.when(F.col("is_document"), _elements(content)).otherwise(F.array(content))
+    objects = parsed.select(*kept, F.explode(items).alias("item")).where(F.col("item").startswith("{"))
+    entries = objects.select(*kept, F.inline(F.array(F.from_json("item", _TAGGED_ENTRY))))
     return entries.select(*kept, *map(_checked, schemas.INGEST_LOG))
 
 
+def _elements(array: Column) -> Column:
+    """The elements of a JSON array, each as its JSON text; null for anything else."""
+    return F.from_json(array, "array<string>", _STRICT_JSON)
+
+
 def _checked(field: StructField) -> Column:
-    value = F.col(field.name)
-    accepted = F.substring_index(F.schema_of_variant(value), "(", 1).isin(_ACCEPTED_KINDS[field.dataType])
-    return F.when(accepted, value.try_cast(field.dataType)).alias(field.name)
+    value = F.col(_TAG + field.name)
+    if field.dataType == schemas.STRING:
+        return F.when(value.startswith(_TAG), F.substr(value, F.lit(len(_TAG) + 1))).alias(field.name)
+    return F.when(value.rlike(_NUMBER_SHAPES[field.dataType]), value.try_cast(field.dataType)).alias(field.name)

@@ -1,7 +1,5 @@
 """The zone list as CSV: trusted files, and deliveries that are judged line by line."""
 
-import csv
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +12,18 @@ from ridelake.operators.zones import BAD_LINE, DUPLICATE_ID, OK, normalize_zones
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _BYTE_ORDER_MARK = "\ufeff"
 _LOCATION_ID = r"^[0-9]{1,18}\z"
+# A field up to its comma. Only a quote at its start opens quoting, and text may follow the closing quote.
+_FIELD = r'\G(?:"((?:[^"]++|"")*+)"|(?!"))([^,]*+),'
+_REQUIRED_COLUMNS = ("locationid", "borough", "zone")
 
 
 def scan_zones(spark: SparkSession, path: str) -> DataFrame:
-    """Read a zone list from CSV, taking columns by header name and nulling missing-value texts."""
+    """Read a zone list from CSV by header name, nulling missing-value texts. ``service_zone`` may be absent."""
     _require_file(spark, path)
     text = spark.read.options(**_DIALECT).csv(path, header=True, multiLine=True)
     named = text.toDF(*_checked_header(text.columns))
-    return normalize_zones(named.select([F.col(f.name).cast(f.dataType) for f in schemas.ZONES]))
+    values = {name: F.col(name) if name in named.columns else F.lit(None) for name in schemas.ZONES.names}
+    return normalize_zones(named.select([values[f.name].cast(f.dataType).alias(f.name) for f in schemas.ZONES]))
 
 
 def write_zones(zones: DataFrame, path: str) -> None:
@@ -43,16 +45,15 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
     header or an id that is not 1 to 18 digits, and gets null in all zone columns. Good lines that share
     an id are all ``DUPLICATE_ID``, since nothing says which of them is right. The rest are ``OK``.
     """
-    first = lines.orderBy("line_no").first()
-    header_no, header_text = (first.line_no, first.line_text) if first else (0, ",".join(schemas.ZONES.names))
-    header = _checked_header(next(csv.reader([header_text.removeprefix(_BYTE_ORDER_MARK)])))
     text = F.col("line_text")
-    body = lines.where((F.col("line_no") > header_no) & (text != ""))
+    named = lines.select("line_no", _fields(F.ltrim(text, F.lit(_BYTE_ORDER_MARK))))
+    header_no, names = named.orderBy("line_no").first() or (0, schemas.ZONES.names)
+    header = _checked_header(names or [])
 
-    as_text = schemas.struct(**{f"field_{n}": schemas.STRING for n in range(len(header))})
-    well_formed = F.when(_is_well_formed(text, len(header)), text)
-    split = body.withColumn("fields", F.from_csv(well_formed, as_text.simpleString(), _DIALECT))
-    field = {name: F.col(f"fields.field_{header.index(name)}") for name in schemas.ZONES.names}
+    body = lines.where((F.col("line_no") > header_no) & (text != ""))
+    split = body.withColumn("fields", _fields(text))
+    fields = F.when(F.size("fields") <= len(header), F.col("fields"))
+    field = {name: F.get(fields, [*header, name].index(name)) for name in schemas.ZONES.names}
     usable = field["locationid"].rlike(_LOCATION_ID)
     typed = split.select(
         "line_no",
@@ -70,14 +71,21 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
     return typed.join(repeated, "locationid", "left").select(*typed.columns, verdict.alias("verdict"))
 
 
-def _is_well_formed(line: Column, max_fields: int) -> Column:
-    outside_quotes = F.regexp_replace(line, '"[^"]*"', "")
-    return ~outside_quotes.contains('"') & (F.regexp_count(outside_quotes, F.lit(",")) < max_fields)
+def _fields(line: Column) -> Column:
+    """The values of a line, or null if it has a quoted field that never closes."""
+
+    def value(written: Column) -> Column:
+        quoted, plain = (F.regexp_extract(written, _FIELD, part) for part in (1, 2))
+        return F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain)
+
+    ended = F.concat(line, F.lit(","))
+    written = F.regexp_extract_all(ended, F.lit(_FIELD), 0)
+    return F.when(F.array_join(written, "") == ended, F.transform(written, value))
 
 
 def _checked_header(names: list[str]) -> list[str]:
     header = [name.lower() for name in names]
-    missing = [name for name in schemas.ZONES.names if name not in header]
+    missing = [name for name in _REQUIRED_COLUMNS if name not in header]
     if missing:
         raise InvalidZoneListError(f"the zone list's header lacks {', '.join(missing)}")
     return header
