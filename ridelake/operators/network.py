@@ -1,7 +1,8 @@
 """The city as a network whose nodes are locations and whose edges are the routes that trips take.
 
 The trips are read once and reduced to edges. The iterations then join and aggregate those edges, and
-store their state in shared storage as they go, so that a lost executor repeats one step at most.
+store their state in shared storage as they go, so that a lost executor repeats one step at most. A pass is
+removed as soon as the next is stored.
 """
 
 import math
@@ -9,10 +10,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.operators.groups import SaltedGroups
 from ridelake.operators.routes import location_traffic
 from ridelake.operators.skew import Quantile, exact_quantiles
 from ridelake.schemas import ROUTE_COLUMNS
-from ridelake.scratch import materialize
+from ridelake.scratch import Steps, materialize
 from ridelake.session import shuffle_partitions
 
 _STEPS_PER_CHECK = 6
@@ -26,28 +28,30 @@ def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1
     """
     routes = _route_counts(trips)
     nodes = materialize(location_traffic(routes))
-    node_count = max(nodes.count(), 1)
-    moves = materialize(_walker_moves(routes, nodes, node_count, damping))
-    scores = moves.where(F.col("source").isNull()).select("target", "chance").toDF("node", "score")
-    leaves_node, next_node = F.col("source").eqNullSafe(F.col("node")), F.col("target").alias("node")
-    inflow = F.sum(F.col("score") * F.col("chance")).alias("score")
-
-    # An iteration shrinks the error by the damping factor or more, which bounds both the iterations
-    # needed and the error that can be left after a given change.
+    location, score = F.col("locationid"), F.col("score")
+    chance = (damping * F.col("trips") / F.col("departures")).alias("chance")
+    moves = routes.join(nodes, F.col("pulocationid") == location).select(location, "dolocationid", chance)
+    moves = moves.repartition(location).persist()
+
+    # Jumps add the same to every location, so scores are proportional to the visits that any constant number
+    # of starts leads to. Each check picks the number that suits the scores so far. A step shrinks the error
+    # by the damping factor or more, which bounds the error that can be left after a given change.
     shrink = damping**_STEPS_PER_CHECK
-    for _ in range(math.ceil(math.log(tolerance / 2, shrink))):
-        earlier = scores.select("node", -F.col("score"))
-        for _ in range(_STEPS_PER_CHECK):
-            scores = moves.join(scores, leaves_node).groupBy(next_node).agg(inflow)
-        scores = materialize(scores)
-        changes = scores.union(earlier).groupBy("node").agg(F.abs(F.sum("score")).alias("change"))
-        if changes.agg(F.zeroifnull(F.sum("change"))).first()[0] * shrink / (1 - shrink) <= tolerance:
-            break
-
-    jumping = scores.where(F.col("node").isNull()).agg(F.zeroifnull(F.sum("score"))).first()[0]
-    score = F.zeroifnull("score") + jumping / node_count
-    ranked = nodes.join(scores, F.col("locationid") == F.col("node"), "left")
-    return ranked.select("locationid", score.alias("score"), "departures", "arrivals")
+    jumping = F.avg(F.when(F.col("departures") > 0, (1 - damping) * score).otherwise(score))
+    ranked = nodes.withColumns({"score": F.lit(1.0), "change": F.lit(math.inf)})
+    with Steps() as steps:
+        while True:
+            starts, total, change = ranked.agg(jumping, F.sum(score), F.sum("change")).first()
+            if total is None or 2 * change * shrink / (1 - shrink) <= tolerance * total:
+                break
+            scores, started = ranked, nodes.select(location, F.lit(starts).alias("score"))
+            for _ in range(_STEPS_PER_CHECK):
+                ridden = moves.join(scores, "locationid").select("dolocationid", score * F.col("chance"))
+                scores = started.union(ridden).groupBy(location).agg(F.sum(score).alias("score"))
+            both = ranked.withColumnRenamed("score", "earlier").join(scores, "locationid")
+            ranked = steps.store(both.withColumn("change", F.abs(score - F.col("earlier"))).drop("earlier"), ranked)
+        moves.unpersist()
+        return materialize(ranked.select(location, (score / total).alias("score"), "departures", "arrivals"))
 
 
 def zone_shortest_miles(trips: DataFrame) -> DataFrame:
@@ -58,21 +62,21 @@ def zone_shortest_miles(trips: DataFrame) -> DataFrame:
     """
     moving = trips.where(F.col("pulocationid") != F.col("dolocationid"))
     edges = exact_quantiles(moving, ROUTE_COLUMNS, {"miles": Quantile("trip_miles", 0.5)})
-    paths = materialize(
-        edges.select(
-            F.col("pulocationid").alias("from_id"),
-            F.col("dolocationid").alias("to_id"),
-            "miles",
-            F.lit(1).alias("legs"),
-            F.col("miles").alias("direct_miles"),
-        )
+    direct = edges.select(
+        F.col("pulocationid").alias("from_id"),
+        F.col("dolocationid").alias("to_id"),
+        "miles",
+        F.lit(1).alias("legs"),
+        F.col("miles").alias("direct_miles"),
     )
-    # No shortest path leaves a location twice.
-    legs, most_legs = 1, paths.select("from_id").distinct().count()
-    while legs < most_legs and not (heads := paths.where(F.col("legs") == legs)).isEmpty():
-        paths = materialize(_keep_shortest(paths.unionByName(_extend(heads, paths), True)))
-        legs *= 2
-    return paths.select("from_id", "to_id", "miles", "direct_miles")
+    with Steps() as steps:
+        paths = steps.store(direct)
+        # No shortest path leaves a location twice.
+        legs, most_legs = 1, paths.select("from_id").distinct().count()
+        while legs < most_legs and not (heads := paths.where(F.col("legs") == legs)).isEmpty():
+            paths = steps.store(_keep_shortest(paths.unionByName(_extend(heads, paths), True)), replacing=paths)
+            legs *= 2
+        return steps.hand_over(paths).drop("legs")
 
 
 def zone_travel_communities(trips: DataFrame) -> DataFrame:
@@ -86,32 +90,15 @@ def zone_travel_communities(trips: DataFrame) -> DataFrame:
     favourites = moving.groupBy(F.col("pulocationid").alias("locationid")).agg(favourite)
     links = location_traffic(routes).select("locationid").join(favourites, "locationid", "left")
 
-    labelled = _label_chain_ends(materialize(links))
-    communities = labelled.groupBy("label").agg(
-        F.min("locationid").alias("community_id"), F.count("*").alias("community_size")
-    )
-    return labelled.join(communities, "label").drop("label")
+    by_label = SaltedGroups(_label_chain_ends(materialize(links)), "label", spread="locationid")
+    communities = by_label.totals(community_id=F.min("locationid"), community_size=F.count("*"))
+    return by_label.attach(communities).drop("label")
 
 
 def _route_counts(trips: DataFrame) -> DataFrame:
     return materialize(trips.groupBy(*ROUTE_COLUMNS).agg(F.count("*").alias("trips")))
 
 
-def _walker_moves(routes: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
-    """A random walker's ``chance`` to move from ``source`` to ``target``.
-
-    A null id stands for a walker who has just jumped and is equally likely to be anywhere, so its moves
-    are the mean of all locations' moves. That takes two edges per location instead of one per pair.
-    """
-    anywhere, location = F.lit(None).cast("bigint"), F.col("locationid")
-    ride_chance = damping * F.col("trips") / F.col("departures")
-    jump_chance = F.when(F.col("departures") > 0, 1 - damping).otherwise(1.0)
-    rides = routes.join(nodes, F.col("pulocationid") == location).select(*ROUTE_COLUMNS, ride_chance)
-    moves = rides.union(nodes.select(location, anywhere, jump_chance)).toDF("source", "target", "chance")
-    mean_moves = moves.groupBy("target").agg((F.sum("chance") / node_count).alias("chance"))
-    return moves.union(mean_moves.select(anywhere, "target", "chance"))
-
-
 def _extend(heads: DataFrame, paths: DataFrame) -> DataFrame:
     """Each head followed by each path that starts where it ends."""
     # Few rows go in and many come out, so the width is set here and not left to the input's size.
@@ -146,9 +133,11 @@ def _label_chain_ends(links: DataFrame) -> DataFrame:
 
     def look_ahead(rows: DataFrame) -> DataFrame:
         onward = rows.select("locationid", "ahead", "lowest").toDF("ahead", "beyond", "label")
-        return rows.join(onward, "ahead")
-
-    for _ in range(links.count().bit_length()):
-        doubled = {"ahead": F.col("beyond"), "lowest": F.least("lowest", "label")}
-        reach = materialize(look_ahead(reach).withColumns(doubled).select(reach.columns))
-    return look_ahead(reach).select(*links.columns, "label")
+        by_target = SaltedGroups(rows, "ahead", spread="locationid")
+        return by_target.attach(by_target.totals().join(onward, "ahead"))
+
+    doubled = {"ahead": F.col("beyond"), "lowest": F.least("lowest", "label")}
+    with Steps() as steps:
+        for _ in range(links.count().bit_length()):
+            reach = steps.store(look_ahead(reach).withColumns(doubled).select(reach.columns), replacing=reach)
+        return materialize(look_ahead(reach).select(*links.columns, "label"))
