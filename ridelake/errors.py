@@ -1,5 +1,7 @@
 """Errors that the library raises, and those that a job survives."""
 
+from collections.abc import Sequence
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
@@ -12,6 +14,14 @@ class MissingDataError(RidelakeError):
     """A table, month or file that a job needs is not in storage."""
 
 
+class MissingColumnsError(RidelakeError):
+    """A delivered file lacks ``columns`` that its trips need."""
+
+    def __init__(self, columns: Sequence[str]):
+        self.columns = ", ".join(columns)
+        super().__init__(f"the file lacks {self.columns}")
+
+
 class InvalidZoneListError(RidelakeError):
     """A zone list lacks a column, or repeats an id and would multiply the trips joined to it."""
 

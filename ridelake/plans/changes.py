@@ -1,31 +1,93 @@
-"""Keeping a derived table in step with the curated table, whichever job or loader changed that."""
+"""Keeping a derived table in step with the curated table, at a cost that follows the change.
 
-from collections.abc import Callable
+Writers announce the months that they change, which raises those months' versions, and each derived table
+records the versions that it has taken in. No data file is listed to find out what changed.
+"""
 
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ridelake.functions.periods import in_periods
+from ridelake.operators.tables import group_by_month
 from ridelake.period import Period
+from ridelake.scratch import Steps
 from ridelake.sources.lake import Lake
 from ridelake.sources.ledger import Finished
-from ridelake.sources.monthly import month_files, stored_months
+from ridelake.sources.monthly import append_months, month_folders, scan_months, stored_months, write_months
+
+# After so many changes to a month, the sums that were appended to it are added up again.
+_CHANGES_PER_FOLD = 32
+
+
+class Appended(NamedTuple):
+    """All the trips that the latest announced change to some months has added."""
+
+    trips: DataFrame
+    periods: Collection[Period]
+
+
+@dataclass(frozen=True)
+class Changes:
+    """The months that a derived table must derive anew, and those that it need only extend."""
+
+    lake: Lake
+    replaced: list[Period]
+    extended: list[Period]
+    due_for_folding: list[Period]
+    appended: Appended | None
+
+    @property
+    def periods(self) -> list[Period]:
+        return sorted(self.replaced + self.extended)
+
+    def apply(self, derive: Callable[[DataFrame], DataFrame], root: str, sums: Sequence[str] = ()) -> None:
+        """Update a monthly table that holds ``derive`` of the trips, taken in any number of parts.
+
+        ``sums`` names the columns that its readers add up over rows that are otherwise equal.
+        """
+        if self.replaced:
+            derived = derive(self.lake.read_curated(self.replaced))
+            write_months(group_by_month(derived, self.replaced), root, self.replaced)
+        if self.extended:
+            derived = derive(self.appended.trips.where(in_periods(self.extended)))
+            append_months(group_by_month(derived, self.extended), root)
+            if sums and self.due_for_folding:
+                self._fold(scan_months(self.lake.spark, root, derived.schema, self.due_for_folding), root, sums)
 
-_NO_FILES = 0
+    def _fold(self, parts: DataFrame, root: str, sums: Sequence[str]) -> None:
+        summed = parts.groupBy(parts.drop(*sums).columns).agg(*(F.sum(name).alias(name) for name in sums))
+        with Steps() as steps:
+            write_months(steps.store(summed), root, self.due_for_folding)
 
 
 def catch_up(
-    lake: Lake, stage: str, update: Callable[[list[Period]], None], everything: bool = False
+    lake: Lake,
+    stage: str,
+    update: Callable[[Changes], None],
+    appended: Appended | None = None,
+    everything: bool = False,
 ) -> list[Period]:
-    """Call ``update`` with the curated months whose files have changed since this stage last saw them.
+    """Call ``update`` with the curated months that this stage has not seen in their current version.
 
-    Returns those months. They are recorded only after ``update`` has ended, so a stop repeats them.
+    A month is extended if the ``appended`` trips are all that the stage has missed of it. Months are
+    recorded only after ``update`` has ended. After a stop they are therefore replaced, and nothing counts
+    twice. ``everything`` replaces all months, for when another program has changed some. Returns the months.
     """
     ledger = lake.ledger(stage)
     if everything:
-        ledger.record(Finished(*period, fingerprint=None) for period in ledger.finished)
+        ledger.record(Finished(*period) for period in {*ledger.finished, *stored_months(lake.spark, lake.curated)})
 
-    seen = {period: entry.fingerprint for period, entry in ledger.finished.items()}
-    current = dict.fromkeys([*seen, *stored_months(lake.spark, lake.curated)], _NO_FILES)
-    current |= {period: files.fingerprint for period, files in month_files(lake.spark, lake.curated).items()}
+    seen = {period: entry.version for period, entry in ledger.finished.items()}
+    current = dict.fromkeys([*seen, *month_folders(lake.spark, lake.curated)], 0) | lake.versions()
     changed = sorted(period for period in current if seen.get(period) != current[period])
+    extended = [p for p in changed if appended and p in appended.periods and seen.get(p) == current[p] - 1]
     if changed:
-        update(changed)
-        ledger.record(Finished(*period, fingerprint=current[period]) for period in changed)
+        replaced = [period for period in changed if period not in extended]
+        due_for_folding = [period for period in extended if current[period] % _CHANGES_PER_FOLD == 0]
+        update(Changes(lake, replaced, extended, due_for_folding, appended))
+        ledger.record(Finished(*period, version=current[period]) for period in changed)
     return changed

@@ -1,23 +1,29 @@
-"""Curation: turn raw months into curated ones, skipping finished months and isolating failed ones."""
+"""Curation: turn raw months into curated ones, skipping finished months and isolating failed ones.
+
+Every month is a Spark job of its own, and several run side by side. A month's trips are shuffled once, to
+drop their repeats, and are written where they land. It is recorded, or fails, by itself.
+"""
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ridelake.errors import JOB_FAILURES, RidelakeError, describe
+from ridelake.errors import JOB_FAILURES, MissingColumnsError, MissingDataError, RidelakeError, describe
 from ridelake.functions.periods import in_periods
 from ridelake.functions.text import parse_pickup_text
-from ridelake.operators.cleaning import clean_trips, enrich_trips
+from ridelake.operators.cleaning import clean_trips, curate_trips
 from ridelake.operators.reissues import latest_revisions, select_revisions
-from ridelake.operators.tables import count_by_month, group_by_month
+from ridelake.operators.tables import count_by_month
 from ridelake.period import Period
+from ridelake.schemas import IDENTITY_COLUMNS
+from ridelake.session import run_together
 from ridelake.sources.lake import Lake
 from ridelake.sources.ledger import Finished, MonthRecord
-from ridelake.sources.monthly import half_written_months, month_files, stored_months
-from ridelake.sources.trips import scan_trips, write_curated
+from ridelake.sources.monthly import is_half_written, month_folders, sample_files
+from ridelake.sources.trips import count_raw_rows, scan_trips, write_curated
 
 log = logging.getLogger(__name__)
 
@@ -30,35 +36,42 @@ ERROR = "ERROR"
 
 @dataclass(frozen=True)
 class Curation(MonthRecord):
-    """What became of one month. ``had_leftovers`` says that an unfinished run had left files in it."""
+    """What became of one month. ``had_leftovers`` says that an earlier run had left files in it."""
 
     status: str
     rows_read: int = 0
     rows_kept: int = 0
     bad_times: int = 0
     had_leftovers: bool = False
+    missing_column: str | None = None
     error: str | None = None
 
 
 def raw_months(lake: Lake) -> list[Period]:
     """The months in the raw layer, in time order."""
-    return stored_months(lake.spark, lake.raw) or list(count_by_month(scan_trips(lake.spark, lake.raw)))
+    return sorted(month_folders(lake.spark, lake.raw) or count_raw_rows(lake.spark, lake.raw))
 
 
-def backfill(
-    lake: Lake, periods: Iterable[Period] | None = None, large_month_mb: float = 256
-) -> list[Curation]:
+def backfill(lake: Lake, periods: Iterable[Period] | None = None) -> list[Curation]:
     """Curate the listed months of the raw layer, or all of it, and report on each.
 
-    A month with at least ``large_month_mb`` of raw files is a Spark job of its own, which shuffles its
-    trips only once and is recorded as soon as it ends. All smaller months share one job. A month without
-    raw rows or with an unreadable file is an ``ERROR``.
+    A month without raw rows, or whose file is unreadable or lacks a column, is an ``ERROR``. A raw layer
+    without month folders should be stored in order of months, so that each job skips the others' rows.
     """
-    run = _Run(lake)
+    spark, run = lake.spark, _Run(lake)
     listed = set(raw_months(lake) if periods is None else periods)
-    sizes = month_files(lake.spark, lake.raw, listed - run.ledger.finished.keys())
-    large = {period for period, files in sizes.items() if files.size_mb >= large_month_mb}
-    return run.curate_pending(listed, run.from_raw, alone=large)
+    pending = listed - run.ledger.finished.keys()
+    rows_read = count_raw_rows(spark, lake.raw, pending) if pending else {}
+
+    def curate(period: Period) -> Curation:
+        if is_half_written(spark, lake.raw, period):
+            raise MissingDataError("not wholly landed")
+        raw = scan_trips(spark, lake.raw, periods=[period], required=IDENTITY_COLUMNS)
+        if period not in rows_read:
+            raise MissingDataError("no raw rows")
+        return run.store(period, raw, rows_read[period])
+
+    return run.each_month(listed, pending, curate)
 
 
 def backfill_legacy(lake: Lake, legacy: DataFrame) -> list[Curation]:
@@ -69,18 +82,17 @@ def backfill_legacy(lake: Lake, legacy: DataFrame) -> list[Curation]:
     """
     run = _Run(lake)
     rows_read = count_by_month(legacy)
+    pending = rows_read.keys() - run.ledger.finished.keys()
     pickup = parse_pickup_text(F.col("pickup_datetime"))
+    bad_times = count_by_month(clean_trips(legacy.where(in_periods(pending) & pickup.isNull())))
+    timed = legacy.withColumn("pickup_datetime", pickup)
 
-    def curate(periods: Sequence[Period]) -> list[Curation]:
-        bad_times = count_by_month(clean_trips(legacy.where(in_periods(periods) & pickup.isNull())))
-        good = {period: rows_read[period] for period in periods if period not in bad_times}
-        refused = [
-            Curation(*period, ERROR, rows_read[period], bad_times=count, error="unreadable pickup times")
-            for period, count in bad_times.items()
-        ]
-        return refused + run.store(legacy.where(in_periods(good)).withColumn("pickup_datetime", pickup), good)
+    def curate(period: Period) -> Curation:
+        if bad := bad_times.get(period):
+            return Curation(*period, ERROR, rows_read[period], bad_times=bad, error="unreadable pickup times")
+        return run.store(period, timed.where(in_periods([period])), rows_read[period])
 
-    return run.curate_pending(rows_read, curate)
+    return run.each_month(rows_read, pending, curate)
 
 
 def replace_reissued(lake: Lake, reissued: DataFrame) -> list[Curation]:
@@ -92,9 +104,12 @@ def replace_reissued(lake: Lake, reissued: DataFrame) -> list[Curation]:
     in_force = {p: entry.revision for p, entry in run.ledger.finished.items() if entry.revision is not None}
     latest = latest_revisions(reissued)
     due = {p: revision for p, revision in latest.items() if p not in in_force or revision > in_force[p]}
-    rows = select_revisions(reissued, due)
-    skipped = [run.skip(period) for period in latest if period not in due]
-    return _reported(skipped + run.store(rows, count_by_month(rows), due))
+    rows_read = count_by_month(select_revisions(reissued, due))
+
+    def curate(period: Period) -> Curation:
+        return run.store(period, select_revisions(reissued, {period: due[period]}), rows_read[period], due[period])
+
+    return run.each_month(latest, due, curate)
 
 
 def require_curated(months: list[Curation]) -> list[Curation]:
@@ -112,66 +127,33 @@ class _Run:
         self.zones = lake.read_zones()
         self.ledger = lake.ledger(STAGE)
 
-    def curate_pending(
-        self,
-        periods: Iterable[Period],
-        curate: Callable[[Sequence[Period]], list[Curation]],
-        alone: Collection[Period] = (),
-    ) -> list[Curation]:
-        listed = sorted(set(periods))
-        pending = [period for period in listed if period not in self.ledger.finished]
-        results = [self.skip(period) for period in listed if period in self.ledger.finished]
-        with_files = set(stored_months(self.lake.spark, self.lake.curated))
-        jobs = [[p for p in pending if p not in alone], *([p] for p in pending if p in alone)]
-        for group in filter(None, jobs):
-            done = _isolating_failures(curate, group)
-            results += [replace(result, had_leftovers=result.period in with_files) for result in done]
-        return _reported(results)
-
-    def skip(self, period: Period) -> Curation:
-        entry = self.ledger.finished[period]
-        return Curation(*period, SKIPPED, entry.rows_read, entry.rows_kept)
-
-    def from_raw(self, periods: Sequence[Period]) -> list[Curation]:
-        half_landed = half_written_months(self.lake.spark, self.lake.raw)
-        raw = scan_trips(self.lake.spark, self.lake.raw, periods=set(periods) - half_landed)
-        rows_read = count_by_month(raw)
-        absent = [
-            Curation(*period, ERROR, error="not wholly landed" if period in half_landed else "no raw rows")
-            for period in periods
-            if period not in rows_read
-        ]
-        return absent + self.store(raw, rows_read)
-
-    def store(
-        self, raw: DataFrame, rows_read: Mapping[Period, int], revisions: Mapping[Period, int] | None = None
+    def each_month(
+        self, listed: Iterable[Period], due: Iterable[Period], curate: Callable[[Period], Curation]
     ) -> list[Curation]:
-        """Curate and write the months in ``rows_read``, and only then record them as finished."""
-        if not rows_read:
-            return []
-        # Deduplication mixes the months. They are sorted out again before enrichment widens the rows.
-        trips = group_by_month(clean_trips(raw), rows_read)
-        write_curated(enrich_trips(trips, self.zones), self.lake.curated, rows_read)
-        rows_kept = count_by_month(self.lake.read_curated(rows_read))
-        entries = [
-            Finished(*period, read, rows_kept.get(period, 0), (revisions or {}).get(period))
-            for period, read in rows_read.items()
-        ]
-        self.ledger.record(entries)
-        return [Curation(*entry.period, CURATED, entry.rows_read, entry.rows_kept) for entry in entries]
-
-
-def _isolating_failures(
-    curate: Callable[[Sequence[Period]], list[Curation]], periods: Sequence[Period]
-) -> list[Curation]:
-    """Curate the months together. If that fails, halve them until the months at fault stand alone."""
-    try:
-        return curate(periods)
-    except JOB_FAILURES as failure:
-        if len(periods) == 1:
-            return [Curation(*periods[0], ERROR, error=describe(failure))]
-    half = len(periods) // 2
-    return _isolating_failures(curate, periods[:half]) + _isolating_failures(curate, periods[half:])
+        """Curate the months that are due, side by side, and report the other listed ones as skipped."""
+
+        def attempt(period: Period) -> Curation:
+            try:
+                return curate(period)
+            except JOB_FAILURES as failure:
+                missing = failure.columns if isinstance(failure, MissingColumnsError) else None
+                return Curation(*period, ERROR, missing_column=missing, error=describe(failure))
+
+        self.lake.recover()
+        finished = (self.ledger.finished[period] for period in set(listed).difference(due))
+        skipped = [Curation(*entry.period, SKIPPED, entry.rows_read, entry.rows_kept) for entry in finished]
+        return _reported(skipped + run_together(self.lake.spark, attempt, sorted(due)))
+
+    def store(self, period: Period, raw: DataFrame, rows_read: int, revision: int | None = None) -> Curation:
+        """Curate and write one month's raw rows, and only then record the month as finished."""
+        had_files = bool(sample_files(self.lake.spark, self.lake.curated, [period]))
+        self.lake.announce_change([period])
+        written = Observation()
+        trips = curate_trips(raw, self.zones).observe(written, F.count("*").alias("rows"))
+        write_curated(trips, self.lake.curated, [period])
+        rows_kept = written.get["rows"]
+        self.ledger.record([Finished(*period, rows_read, rows_kept, revision)])
+        return Curation(*period, CURATED, rows_read, rows_kept, had_leftovers=had_files)
 
 
 def _reported(results: Iterable[Curation]) -> list[Curation]:

@@ -13,12 +13,11 @@ from ridelake import schemas
 from ridelake.functions.clock import hour_start
 from ridelake.functions.periods import in_periods, near_period
 from ridelake.operators.marts import trip_totals
-from ridelake.operators.tables import group_by_month, one_file_per_month
+from ridelake.operators.tables import one_file_per_month
 from ridelake.period import Period
-from ridelake.plans.changes import catch_up
+from ridelake.plans.changes import Appended, Changes, catch_up
 from ridelake.sources.lake import Lake
 from ridelake.sources.monthly import scan_months, write_months
-from ridelake.sources.trips import write_curated
 
 STAGE = "hourly_demand"
 
@@ -27,6 +26,7 @@ HOURS_BEFORE = 72
 HOURS_AFTER = 24
 
 _KEY = (*schemas.PERIOD_COLUMNS, "window_start", "pickup_borough")
+_SUMS = ("trips", "revenue")
 # ``year`` and ``month`` are the file's among the contributions, and the hour's own in the hourly table.
 _STORED = schemas.struct(
     schemas.PERIOD,
@@ -37,9 +37,9 @@ _STORED = schemas.struct(
 )
 
 
-def update_hourly_demand(lake: Lake) -> list[Period]:
-    """Count the timely trips of the curated months that have changed, and set their other trips aside."""
-    return catch_up(lake, STAGE, lambda periods: _recount(lake, periods))
+def update_hourly_demand(lake: Lake, appended: Appended | None = None) -> list[Period]:
+    """Count the timely trips among those that have changed or were ``appended``, and set the others aside."""
+    return catch_up(lake, STAGE, _count, appended)
 
 
 def read_hourly_demand(lake: Lake) -> DataFrame:
@@ -52,25 +52,26 @@ def read_untimely_trips(lake: Lake) -> DataFrame:
     return scan_months(lake.spark, lake.untimely_trips, schemas.CURATED_TRIPS)
 
 
-def _recount(lake: Lake, periods: Collection[Period]) -> None:
-    trips, pickup = lake.read_curated(periods), F.col("pickup_datetime")
+def _count(changes: Changes) -> None:
+    lake, pickup = changes.lake, F.col("pickup_datetime")
     timely = near_period(pickup, HOURS_BEFORE, HOURS_AFTER)
-    write_curated(group_by_month(trips.where(~timely), periods), lake.untimely_trips, periods)
 
-    windowed = trips.where(timely).withColumn("window_start", hour_start(pickup))
-    contributions = trip_totals(windowed, *_KEY).select(_STORED.names)
-    write_months(one_file_per_month(contributions), lake.hourly_contributions, periods)
+    def contributions(trips: DataFrame) -> DataFrame:
+        windowed = trips.where(timely).withColumn("window_start", hour_start(pickup))
+        return trip_totals(windowed, *_KEY).select(_STORED.names)
 
-    affected = _with_neighbours(periods)
+    changes.apply(lambda trips: trips.where(~timely), lake.untimely_trips)
+    changes.apply(contributions, lake.hourly_contributions, _SUMS)
+
+    affected = _with_neighbours(changes.periods)
     overlapping = scan_months(lake.spark, lake.hourly_contributions, _STORED, _with_neighbours(affected))
     hours = (
         overlapping.withColumns({"year": F.year("window_start"), "month": F.month("window_start")})
         .where(in_periods(affected))
-        .transform(one_file_per_month)
         .groupBy(*_KEY)
-        .agg(F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue"))
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
     )
-    write_months(hours, lake.hourly_demand, affected)
+    write_months(one_file_per_month(hours), lake.hourly_demand, affected)
 
 
 def _with_neighbours(periods: Collection[Period]) -> set[Period]:

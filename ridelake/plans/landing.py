@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from itertools import batched
@@ -16,6 +16,7 @@ from ridelake.operators.requests import published_files
 from ridelake.operators.tables import count_by_month
 from ridelake.period import Period
 from ridelake.session import run_together
+from ridelake.sources.delivered import read_delivered
 from ridelake.sources.ingest_log import append_ingest_log
 from ridelake.sources.lake import Lake
 from ridelake.sources.ledger import Finished, MonthRecord
@@ -66,7 +67,7 @@ def land_periods(
     group of ``files_at_once``.
     """
     ledger = lake.ledger(STAGE)
-    pending = [period for period in sizes if period not in ledger.finished and not _placed(lake, period)]
+    pending = [period for period in sizes if not _is_landed(lake, period, ledger.finished.get(period))]
     attempts = []
     for group in batched(pending, files_at_once):
         copies = run_together(lake.spark, lambda p: _copy(lake, source, p, sizes[p]), group, files_at_once)
@@ -78,8 +79,15 @@ def land_periods(
     return attempts
 
 
-def _placed(lake: Lake, period: Period) -> bool:
-    """Whether another loader has put the publisher's file into the raw layer as it is."""
+def reject(lake: Lake, periods: Iterable[Period]) -> None:
+    """Have the next load land these months again, whatever the raw layer holds of them."""
+    lake.ledger(STAGE).record(Finished(*period, rows_kept=None) for period in periods)
+
+
+def _is_landed(lake: Lake, period: Period, entry: Finished | None) -> bool:
+    """Without an entry, another loader may have put the publisher's file into the raw layer as it is."""
+    if entry:
+        return entry.rows_kept is not None
     return storage.exists(lake.spark, f"{lake.raw}/{period.folder}/{period.filename}")
 
 
@@ -88,7 +96,7 @@ def _copy(lake: Lake, source: str, period: Period, size_mb: float | None) -> Att
     try:
         if not storage.exists(lake.spark, file):
             raise MissingDataError(f"{file} does not exist")
-        lake.spark.read.parquet(file).write.mode("overwrite").parquet(f"{lake.raw}/{period.folder}")
+        read_delivered(lake.spark, file).write.mode("overwrite").parquet(f"{lake.raw}/{period.folder}")
     except JOB_FAILURES as failure:
         error = describe(failure)
     return Attempt(

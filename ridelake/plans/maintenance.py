@@ -65,6 +65,7 @@ def restate_pickup_zones(lake: Lake) -> DataFrame:
     outdated = materialize(outdated_pickup_names(lake.read_curated(), zones))
     if periods := count_by_month(outdated):
         unnamed = lake.read_curated(periods).drop("pickup_zone", "pickup_borough")
+        lake.announce_change(periods)
         rewrite_months(join_pickup_zone(unnamed, zones), lake.curated)
     log.info("restated pickup zones in %d months", len(periods))
     update_marts(lake)

@@ -1,7 +1,7 @@
 """Building the marts, in full or by merging in the months that changed.
 
-Both ways keep the lake's table of monthly totals and derive the marts from it. A month's totals are
-replaced and never added to, so a month that is delivered twice counts once.
+Both ways keep the lake's table of monthly totals and derive the marts from it. A delivered month replaces
+its totals, so one that is delivered twice counts once. Only trips that a stream found new are added to them.
 """
 
 import logging
@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelake import storage
-from ridelake.operators.marts import MART_BUILDERS, monthly_totals, preview
+from ridelake.operators.marts import MART_BUILDERS, MEASURES, monthly_totals, preview
 from ridelake.operators.tables import one_file_per_month
 from ridelake.period import Period
-from ridelake.plans.changes import catch_up
+from ridelake.plans.changes import Appended, Changes, catch_up
 from ridelake.schemas import MARTS
 from ridelake.scratch import materialize
 from ridelake.session import run_together
 from ridelake.sources.lake import Lake
+from ridelake.sources.ledger import Finished
 from ridelake.sources.marts import scan_mart, write_mart
-from ridelake.sources.monthly import stored_months, write_months
+from ridelake.sources.monthly import month_folders, write_months
 from ridelake.sources.trips import scan_period
 
 log = logging.getLogger(__name__)
@@ -68,18 +69,21 @@ def build_marts(lake: Lake, year: int | None = None, month: int | None = None) -
     return build
 
 
-def update_marts(lake: Lake, everything: bool = False) -> list[Period]:
-    """Bring the marts up to date, reading only the curated months whose files have changed since.
+def update_marts(lake: Lake, appended: Appended | None = None, everything: bool = False) -> list[Period]:
+    """Bring the marts up to date, reading only the changed curated months or the trips ``appended`` to them.
 
     Returns those months. If there are none and all marts are in place, nothing is written.
     """
-    # A full build also clears the totals of months that the curated table does not have.
-    cleared = stored_months(lake.spark, lake.totals) if everything else []
+    if everything:
+        # This also clears the totals of months that the curated table does not have.
+        lake.ledger(STAGE).record(Finished(*period) for period in month_folders(lake.spark, lake.totals))
 
-    def merge(periods: list[Period]) -> None:
-        merge_into_marts(lake, lake.read_curated(periods), {*periods, *cleared})
+    def merge(changes: Changes) -> None:
+        changes.apply(monthly_totals, lake.totals, MEASURES)
+        write_marts(lake.read_totals(), lake.marts)
+        log.info("merged %d months into the marts", len(changes.periods))
 
-    changed = catch_up(lake, STAGE, merge, everything)
+    changed = catch_up(lake, STAGE, merge, appended, everything)
     if not all(storage.any_parquet_file(lake.spark, f"{lake.marts}/{name}") for name in MARTS):
         write_marts(lake.read_totals(), lake.marts)
     return changed

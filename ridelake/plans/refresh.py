@@ -1,8 +1,8 @@
 """The whole monthly load: validate, check the source, land, curate, update the marts and summarise."""
 
 import logging
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -28,13 +28,15 @@ ERROR = "ERROR"
 
 @dataclass(frozen=True)
 class Outcome(MonthRecord):
-    """How far one month got. An ``ERROR`` names the stage that failed."""
+    """How far one month got. An ``ERROR`` names the stage that failed. A ``skipped`` month was done before."""
 
     outcome: str
     raw_rows: int = 0
     curated_rows: int = 0
     requests: int = 1
+    skipped: bool = field(default=False, compare=False)
     failed_stage: str | None = None
+    missing_column: str | None = None
     error: str | None = None
 
 
@@ -61,10 +63,11 @@ def refresh_requests(
 
 
 def refresh_month(
-    lake: Lake, source: str, year: int, month: int, source_files: DataFrame | None = None
+    lake: Lake, source: str, year: int, month: int, source_files: DataFrame | None = None, redo: bool = False
 ) -> Refresh:
-    """Load one month. Older months' files are neither read nor rewritten."""
-    return refresh_periods(lake, source, [Period(year, month)], source_files)
+    """Load one month, with ``redo`` even a finished one. No other month's files are listed, read or written."""
+    periods = [Period(year, month)]
+    return refresh_periods(lake, source, periods, source_files, periods if redo else ())
 
 
 def checked_period(spark: SparkSession, year_text: str, month_text: str) -> Period:
@@ -83,27 +86,35 @@ def checked_period(spark: SparkSession, year_text: str, month_text: str) -> Peri
 
 
 def refresh_periods(
-    lake: Lake, source: str, periods: Iterable[Period], source_files: DataFrame | None = None
+    lake: Lake,
+    source: str,
+    periods: Iterable[Period],
+    source_files: DataFrame | None = None,
+    redo: Collection[Period] = (),
 ) -> Refresh:
     """Take each month through the stages that it has not finished yet. A rerun changes nothing.
 
     ``source`` is the folder with the publisher's files, and ``source_files`` the latest check of which
     are published; without one, the folder is listed. A month that fails a stage does not stop the others.
+    One that fails curation is landed anew next time, as the publisher may have corrected its file by then.
+    The months that are also in ``redo`` are loaded from the start even if they were finished.
     """
     wanted = sorted(set(periods))
     checked = list_source_files(lake.spark, source) if source_files is None else source_files
     sizes = {period: size for period, size in landing.published_sizes(checked).items() if period in wanted}
     outcomes = {period: Outcome(*period, NOT_PUBLISHED) for period in wanted if period not in sizes}
 
+    redone = sizes.keys() & redo
+    landing.reject(lake, redone)
+    lake.ledger(curation.STAGE).forget(redone)
+
     for attempt in landing.land_periods(lake, source, sizes):
         if attempt.error:
             outcomes[attempt.period] = _failed(attempt.period, landing.STAGE, attempt.error)
 
-    for month in curation.backfill(lake, [period for period in wanted if period not in outcomes]):
-        if month.error:
-            outcomes[month.period] = _failed(month.period, curation.STAGE, month.error)
-        else:
-            outcomes[month.period] = Outcome(*month.period, DONE, month.rows_read, month.rows_kept)
+    months = curation.backfill(lake, [period for period in wanted if period not in outcomes])
+    landing.reject(lake, [month.period for month in months if month.error])
+    outcomes |= {month.period: _after_curation(month) for month in months}
 
     if curated := [period for period in wanted if outcomes[period].outcome == DONE]:
         try:
@@ -126,5 +137,11 @@ def summarise(lake: Lake, periods: Iterable[Period] | None = None) -> DataFrame:
     return layer_summary(objects).orderBy("layer", *schemas.PERIOD_COLUMNS)
 
 
+def _after_curation(month: curation.Curation) -> Outcome:
+    if month.error:
+        return replace(_failed(month.period, curation.STAGE, month.error), missing_column=month.missing_column)
+    return Outcome(*month.period, DONE, month.rows_read, month.rows_kept, skipped=month.status == curation.SKIPPED)
+
+
 def _failed(period: Period, stage: str, error: str) -> Outcome:
     return Outcome(*period, ERROR, failed_stage=stage, error=error)

@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Collection
+from dataclasses import replace
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +16,15 @@ from ridelake.operators.zones import require_unique_ids
 from ridelake.period import Period
 from ridelake.scratch import new_folder
 from ridelake.sources.ingest_log import scan_ingest_log
-from ridelake.sources.ledger import Ledger
+from ridelake.sources.ledger import Finished, Ledger
 from ridelake.sources.marts import scan_mart
 from ridelake.sources.monthly import finish_rewrites, scan_months
 from ridelake.sources.zones import scan_zones, write_zones
 
 log = logging.getLogger(__name__)
 
+_VERSIONS = "versions"
+
 
 class Lake:
     """A lake under one root folder. ``raw`` names raw trips that are kept somewhere else."""
@@ -43,11 +47,14 @@ class Lake:
         self.hourly_demand = f"{self.root}/live/hourly_demand"
         self.hourly_contributions = f"{self.root}/live/hourly_contributions"
         self.untimely_trips = f"{self.root}/live/untimely_trips"
+        self._announcing = Lock()
 
     @classmethod
     def fresh(cls, spark: SparkSession, raw: str | None = None) -> Self:
-        """A new, empty lake in the session's shared folder."""
-        lake = cls(spark, new_folder(spark, "lake").path, raw)
+        """A new, empty lake in the session's shared folder, which lasts until the application ends."""
+        folder = new_folder(spark, "lake")
+        folder.remove_at_exit()
+        lake = cls(spark, folder.path, raw)
         log.info("new lake at %s", lake.root)
         return lake
 
@@ -55,6 +62,17 @@ class Lake:
         """The months that a stage has finished, as storage has them now."""
         return Ledger(self.spark, f"{self.root}/metadata/finished/{stage}")
 
+    def versions(self) -> dict[Period, int]:
+        """How many changes have been announced for each curated month."""
+        return {period: entry.version for period, entry in self.ledger(_VERSIONS).finished.items()}
+
+    def announce_change(self, periods: Collection[Period]) -> None:
+        """Tell derived tables that these months' trips will change. Call it first, so a stop loses nothing."""
+        with self._announcing:
+            ledger = self.ledger(_VERSIONS)
+            entries = (ledger.finished.get(period, Finished(*period, version=0)) for period in periods)
+            ledger.record(replace(entry, version=entry.version + 1) for entry in entries)
+
     def recover(self) -> None:
         """Complete a rewrite of curated months that an earlier run left unfinished."""
         finish_rewrites(self.spark, self.curated, schemas.CURATED_TRIPS)

@@ -1,27 +1,18 @@
 """The record of which months each stage has finished.
 
-Files alone cannot tell a finished month from one whose job died half way. So a stage appends an entry
+Files alone cannot tell a finished month from one whose job died half way. So a stage adds an entry
 once a month is wholly written, and a month without an entry is done again.
 """
 
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass, fields
+import json
+from collections.abc import Collection, Iterable
+from dataclasses import asdict, dataclass
+from threading import Lock
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from ridelake import schemas, storage
+from ridelake import storage
 from ridelake.period import Period
-from ridelake.sources.records import records_table
-
-_SCHEMA = schemas.struct(
-    schemas.PERIOD,
-    rows_read=schemas.BIGINT,
-    rows_kept=schemas.BIGINT,
-    revision=schemas.INT,
-    fingerprint=schemas.BIGINT,
-    sequence=schemas.BIGINT,
-)
 
 
 @dataclass(frozen=True)
@@ -38,38 +29,41 @@ class MonthRecord:
 
 @dataclass(frozen=True)
 class Finished(MonthRecord):
-    """A finished month: its row counts, the reissue in force and the files that it was made from."""
+    """A finished month: its row counts, the reissue in force and the version of its curated trips."""
 
     rows_read: int | None = None
     rows_kept: int | None = None
     revision: int | None = None
-    fingerprint: int | None = None
+    version: int | None = None
 
 
 class Ledger:
-    """One stage's entries, kept as JSON Lines. ``finished`` holds the latest for each month."""
+    """One stage's entries, of which ``finished`` holds the latest for each month.
+
+    Every change adds a numbered JSON file with all entries, so it takes effect wholly or not at all.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
-        self._sequence = 0
-        self.finished: dict[Period, Finished] = {}
-        if storage.exists(spark, path):
-            self._load()
+        self._spark, self._path, self._lock = spark, path, Lock()
+        latest = storage.last_match(spark, f"{path}/state-*.json")
+        state = json.loads(storage.read_text(spark, latest)) if latest else {"number": 0, "months": []}
+        self._number = state["number"]
+        entries = (Finished(**fields) for fields in state["months"])
+        self.finished: dict[Period, Finished] = {entry.period: entry for entry in entries}
 
     def record(self, entries: Iterable[Finished]) -> None:
-        """Append the entries as one file, so that either all of them appear or none."""
-        latest = {entry.period: entry for entry in entries}
-        if not latest:
-            return
-        self._sequence += 1
-        records = (asdict(entry) | {"sequence": self._sequence} for entry in latest.values())
-        storage.appending(records_table(self._spark, records, _SCHEMA).coalesce(1).write).json(self._path)
-        self.finished.update(latest)
-
-    def _load(self) -> None:
-        entry = F.struct(*(field.name for field in fields(Finished)))
-        history = self._spark.read.schema(_SCHEMA).json(self._path, mode="FAILFAST")
-        months = history.groupBy(*schemas.PERIOD_COLUMNS).agg(F.max_by(entry, "sequence"), F.max("sequence"))
-        for year, month, latest, sequence in months.collect():
-            self.finished[Period(year, month)] = Finished(*latest)
-            self._sequence = max(self._sequence, sequence)
+        """Add the entries, in place of any for the same months."""
+        with self._lock:
+            self._store(self.finished | {entry.period: entry for entry in entries})
+
+    def forget(self, periods: Collection[Period]) -> None:
+        """Take months off the ledger, so that they are done again."""
+        with self._lock:
+            self._store({period: entry for period, entry in self.finished.items() if period not in periods})
+
+    def _store(self, finished: dict[Period, Finished]) -> None:
+        if finished != self.finished:
+            number = self._number + 1
+            state = {"number": number, "months": [asdict(finished[period]) for period in sorted(finished)]}
+            storage.publish_text(self._spark, f"{self._path}/state-{number:09d}.json", json.dumps(state))
+            self._number, self.finished = number, finished

@@ -1,7 +1,8 @@
 """Parquet tables laid out as ``ROOT/year=YYYY/month=MM/``.
 
 A table has one writer at a time. Months are only ever replaced through Spark's own overwrite. Each
-partition of the rows gives one file for every month in it, so callers lay the rows out first.
+partition of the rows gives one file for every month in it, so callers lay the rows out first. Trips are
+stored in order of pickup, which lets a reader of a few hours skip most pages.
 """
 
 import logging
@@ -29,18 +30,18 @@ _REWRITES = "_rewrites"
 
 
 class MonthFiles(NamedTuple):
-    """A month's data files. The fingerprint changes whenever one is added, removed or replaced."""
+    """The number and size of a month's data files."""
 
     files: int
     size_mb: float
-    fingerprint: int
 
 
 def month_folders(
     spark: SparkSession, root: str, periods: Collection[Period] | None = None
 ) -> dict[Period, str]:
     """The folders that exist for the given months, or for any, whether or not they hold data."""
-    matches = (_MONTH_FOLDER.search(path) for path in storage.glob(spark, f"{root}/year=*/month=*"))
+    pattern = "year=*{}/month=*{}".format(*min(periods)) if periods and len(periods) == 1 else "year=*/month=*"
+    matches = (_MONTH_FOLDER.search(path) for path in storage.glob(spark, f"{root}/{pattern}"))
     folders = {Period(int(match[1]), int(match[2])): match.string for match in matches if match}
     return {period: folder for period, folder in folders.items() if periods is None or period in periods}
 
@@ -48,13 +49,24 @@ def month_folders(
 def stored_months(spark: SparkSession, root: str) -> list[Period]:
     """The months that have at least one data file, in time order."""
     bases = [*_pending_copies(spark, root), root]
-    return sorted({period for base in bases for period in _sample_files(spark, base)})
+    return sorted({period for base in bases for period in sample_files(spark, base)})
 
 
-def half_written_months(spark: SparkSession, root: str) -> set[Period]:
-    """The months into whose folder a Spark job is writing, or was when it got killed."""
-    folders = month_folders(spark, root)
-    return {period for period, folder in folders.items() if storage.exists(spark, f"{folder}/_temporary")}
+def has_month_folders(spark: SparkSession, root: str) -> bool:
+    """Whether a table is laid out by month, and does not keep year and month as columns of its files."""
+    return storage.last_match(spark, f"{root}/year=*") is not None
+
+
+def is_half_written(spark: SparkSession, root: str, period: Period) -> bool:
+    """Whether a Spark job is writing into the month's folder, or was when it got killed."""
+    return any(storage.exists(spark, f"{path}/_temporary") for path in month_folders(spark, root, [period]).values())
+
+
+def sample_files(spark: SparkSession, root: str, periods: Collection[Period] | None = None) -> dict[Period, str]:
+    """One data file of each of the given months, or of all, that has any."""
+    folders = month_folders(spark, root, periods)
+    files = {period: storage.any_parquet_file(spark, folder) for period, folder in folders.items()}
+    return {period: path for period, path in files.items() if path}
 
 
 def month_files(
@@ -66,10 +78,7 @@ def month_files(
         return {}
     files = spark.read.load(folders, "binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True)
     year, month = (F.regexp_extract("path", f".*{_YEAR_AND_MONTH}/", part).cast("int") for part in (1, 2))
-    name = F.substring_index("path", "/", -1)
-    months = files.groupBy(year, month).agg(
-        F.count("*"), size_units(F.sum("length"), "MB"), F.bit_xor(F.xxhash64(name, "length"))
-    )
+    months = files.groupBy(year, month).agg(F.count("*"), size_units(F.sum("length"), "MB"))
     return {Period(*row[:2]): MonthFiles(*row[2:]) for row in sorted(months.collect())}
 
 
@@ -103,7 +112,7 @@ def write_months(rows: DataFrame, root: str, periods: Collection[Period]) -> Non
     """
     spark = rows.sparkSession
     finish_rewrites(spark, root, rows.schema)
-    old_files = _sample_files(spark, root, periods)
+    old_files = sample_files(spark, root, periods)
     overwrite_months(rows, root)
     for survivor in (path for path in old_files.values() if storage.exists(spark, path)):
         no_rows = empty_table(spark, rows.drop(*PERIOD_COLUMNS).schema)
@@ -148,7 +157,8 @@ def finish_rewrites(spark: SparkSession, root: str, schema: StructType) -> None:
 def _writer(rows: DataFrame) -> DataFrameWriter:
     month = F.col("month").cast("string")
     padded = rows.withColumn("month", F.lpad(month, F.greatest(F.length(month), F.lit(2)), "0"))
-    return padded.write.partitionBy(*PERIOD_COLUMNS).option("compression", "snappy")
+    ordered = padded.sortWithinPartitions(*PERIOD_COLUMNS, *{"pickup_datetime"}.intersection(rows.columns))
+    return ordered.write.partitionBy(*PERIOD_COLUMNS).option("compression", "snappy")
 
 
 def _require_padded_folders(spark: SparkSession, root: str) -> None:
@@ -160,11 +170,3 @@ def _require_padded_folders(spark: SparkSession, root: str) -> None:
 def _pending_copies(spark: SparkSession, root: str) -> list[str]:
     whole = map(storage.parent, storage.glob(spark, f"{root}/{_REWRITES}/*/_whole-*"))
     return [copy for copy in whole if not storage.exists(spark, f"{copy}/_spent")]
-
-
-def _sample_files(
-    spark: SparkSession, root: str, periods: Collection[Period] | None = None
-) -> dict[Period, str]:
-    folders = month_folders(spark, root, periods)
-    files = {period: storage.any_parquet_file(spark, folder) for period, folder in folders.items()}
-    return {period: path for period, path in files.items() if path}

@@ -1,16 +1,21 @@
 """Raw and curated trip files."""
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ridelake import schemas, storage
-from ridelake.errors import MissingDataError
+from ridelake.errors import MissingColumnsError, MissingDataError
 from ridelake.functions.periods import in_periods
-from ridelake.operators.tables import union_parts
+from ridelake.operators.tables import count_by_month, union_parts
 from ridelake.period import Period
-from ridelake.sources.monthly import month_folders, scan_months, stored_months, write_months
+from ridelake.schemas import PERIOD_COLUMNS
+from ridelake.session import session_with
+from ridelake.sources.delivered import FileTypes
+from ridelake.sources.monthly import has_month_folders, sample_files, scan_months, stored_months, write_months
 from ridelake.sources.records import empty_table
 
 
@@ -19,20 +24,45 @@ def scan_trips(
     path: str,
     columns: Sequence[str] = schemas.TRIP_COLUMNS,
     periods: Collection[Period] | None = None,
-    schema: StructType = schemas.RAW_TRIPS,
+    required: Sequence[str] = (),
 ) -> DataFrame:
     """Read some columns of raw trips, for the given months or all. A missing path gives no rows.
 
-    ``year`` and ``month`` may be folder names or columns in the files.
+    ``year`` and ``month`` may be folder names or columns in the files. Each month's folder is read in the
+    types of its own files. A column that they lack is null, or ``MissingColumnsError`` if it is ``required``.
     """
-    if month_folders(spark, path):
-        trips = scan_months(spark, path, schema, periods)
+    declared = StructType([schemas.RAW_TRIPS[name] for name in dict.fromkeys([*columns, *PERIOD_COLUMNS])])
+
+    def checked_types(file: str | None) -> FileTypes:
+        types = FileTypes.of(spark, file)
+        if file and (lacking := types.lacking(required)):
+            raise MissingColumnsError(lacking)
+        return types
+
+    if has_month_folders(spark, path):
+        layouts = defaultdict(list)
+        for period, file in sample_files(spark, path, periods).items():
+            layouts[checked_types(file)].append(period)
+        spark = reduce(lambda session, types: types.session(session), layouts, spark)
+        parts = [
+            types.converted(scan_months(spark, path, types.as_stored(declared), months), declared)
+            for types, months in layouts.items()
+        ]
     elif storage.exists(spark, path):
-        trips = spark.read.schema(schema).parquet(path)
-        trips = trips if periods is None else trips.where(in_periods(periods))
+        types = checked_types(storage.any_parquet_file(spark, path))
+        trips = types.converted(types.session(spark).read.schema(types.as_stored(declared)).parquet(path), declared)
+        parts = [trips if periods is None else trips.where(in_periods(periods))]
     else:
-        trips = empty_table(spark, schema)
-    return trips.select(*columns)
+        parts = []
+    return union_parts(*parts or [empty_table(spark, declared)]).select(*columns)
+
+
+def count_raw_rows(spark: SparkSession, path: str, periods: Collection[Period] | None = None) -> dict[Period, int]:
+    """The rows of each month that has any, in time order. Unreadable files are left to whoever reads them."""
+    if has_month_folders(spark, path):
+        tolerant = session_with(spark, {"spark.sql.files.ignoreCorruptFiles": True})
+        return count_by_month(scan_months(tolerant, path, schemas.PERIOD, periods))
+    return count_by_month(scan_trips(spark, path, PERIOD_COLUMNS, periods))
 
 
 def scan_merged(spark: SparkSession, *paths: str, schema: StructType | None = None) -> DataFrame:

@@ -5,10 +5,13 @@ They go through the session's Hadoop configuration, so they work wherever Spark
 
 import secrets
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from ridelake.errors import RidelakeError
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -34,18 +37,50 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def any_parquet_file(spark: SparkSession, folder: str) -> str | None:
-    """One of the folder's Parquet files that Spark would read, or None if there is none."""
+    """One Parquet file that Spark would read at this path, or None if there is none."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return None
     entries = file_system.listStatusIterator(location)
     while entries.hasNext():
-        name = entries.next().getPath().getName()
-        if name.endswith(".parquet") and not name.startswith(("_", ".")):
-            return f"{folder}/{name}"
+        path = entries.next().getPath().toString()
+        if path.endswith(".parquet") and not path.rpartition("/")[2].startswith(("_", ".")):
+            return path
     return None
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last of the paths that ``glob`` would give, or None."""
+    file_system, location = _locate(spark, pattern)
+    in_order = file_system.globStatus(location)
+    return in_order[-1].getPath().toString() if in_order else None
+
+
+def parquet_schema(spark: SparkSession, file: str) -> str:
+    """The schema in a file's footer, in Parquet's own notation."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    source = parquet.util.HadoopInputFile.fromPath(_locate(spark, file)[1], spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getFileMetaData().getSchema().toString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all. An existing file is an error."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise RidelakeError(f"could not create {path}; is another job writing to the lake?")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)

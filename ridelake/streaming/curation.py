@@ -2,8 +2,11 @@
 
 A repeat may come any time after the first copy, so no watermark could ever release the state of a
 streaming ``dropDuplicates``, which also sends all copies of a row to one task. The curated table serves
-as that state instead: a batch is compared with the months it touches, and only what they lack is
-appended. Files may therefore come in any order, and a repeated batch finds nothing to add.
+as that state instead, and only what it lacks is appended. Files may therefore come in any order, and a
+repeated batch finds nothing to add.
+
+A batch reads only the stored pages of its own months, weekdays and hours. Of those trips, it shuffles only
+the ones that a Bloom filter takes for its own. Derived tables are extended by the appended trips alone.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,33 +15,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelake.operators.cleaning import ADDED, compare_trips, enrich_trips, valid_trips
-from ridelake.operators.tables import count_by_month, group_by_month
+from ridelake.operators.cleaning import ADDED, compare_trips, describe_trips, enrich_trips, valid_trips
+from ridelake.operators.groups import flag_listed
+from ridelake.operators.tables import group_by_month
+from ridelake.period import Period
+from ridelake.plans.changes import Appended
 from ridelake.plans.marts import update_marts
+from ridelake.schemas import PERIOD_COLUMNS
 from ridelake.sources.lake import Lake
 from ridelake.sources.monthly import append_months
 from ridelake.streaming.runner import Inbox, start
 
+type Update = Callable[[Lake, Appended | None], object]
+
 
-def stream_trips(
-    lake: Lake, inbox: Inbox, updates: Sequence[Callable[[Lake], object]] = (update_marts,)
-) -> StreamingQuery:
+def stream_trips(lake: Lake, inbox: Inbox, updates: Sequence[Update] = (update_marts,)) -> StreamingQuery:
     """Append each arriving clean trip to the curated table once, and run ``updates`` after each batch.
 
-    ``update_marts`` and ``update_hourly_demand`` are such updates. They take in only the months that have
-    changed, and derive rankings anew, so a zone that falls out of a top ten disappears.
+    ``update_marts`` and ``update_hourly_demand`` are such updates. They take in only what has changed, and
+    derive rankings anew, so a zone that falls out of a top ten disappears.
     """
 
     def absorb(batch: DataFrame) -> None:
-        _append_new_trips(lake, batch)
+        appended = _append_new_trips(lake, batch)
         for update in updates:
-            update(lake)
+            update(lake, appended)
 
     return start(valid_trips(inbox.trips(lake.spark)), absorb, lake, inbox, "trips")
 
 
-def _append_new_trips(lake: Lake, batch: DataFrame) -> None:
+def _append_new_trips(lake: Lake, batch: DataFrame) -> Appended | None:
     lake.recover()
-    if periods := count_by_month(batch):
-        new = compare_trips(lake.read_curated(periods), batch).where(F.col("change") == ADDED).drop("change")
-        append_months(enrich_trips(group_by_month(new, periods), lake.read_zones()), lake.curated)
+    extent = (F.collect_set(value) for value in (F.struct(*PERIOD_COLUMNS), "day_of_week", "hour"))
+    rows, months, weekdays, hours = describe_trips(batch).agg(F.count("*"), *extent).first()
+    if not rows:
+        return None
+
+    periods = [Period(*month) for month in months]
+    stored = lake.read_curated(periods)
+    # Spark lets Parquet skip pages by whole numbers, but not by wall-clock times.
+    nearby = stored.where(F.col("day_of_week").isin(weekdays) & F.col("hour").isin(hours))
+    suspects = flag_listed(nearby, batch, rows).where("maybe_listed")
+    new = compare_trips(suspects, batch).where(F.col("change") == ADDED).drop("change")
+
+    old_files = _file_names(stored)
+    lake.announce_change(periods)
+    append_months(enrich_trips(group_by_month(new, periods), lake.read_zones()), lake.curated)
+
+    extended = lake.read_curated(periods)
+    new_files = _file_names(extended) - old_files
+    return Appended(extended.where(F.col("_metadata.file_name").isin(new_files) if new_files else "false"), periods)
+
+
+def _file_names(table: DataFrame) -> set[str]:
+    return {path.rpartition("/")[2] for path in table.inputFiles()}

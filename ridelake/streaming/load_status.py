@@ -5,11 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake import schemas
 from ridelake.operators.load_log import load_status
+from ridelake.session import session_with
 from ridelake.sources.lake import Lake
 from ridelake.sources.monthly import overwrite_months, scan_months
 from ridelake.streaming.runner import Inbox, start
 
-# The state is one row per month, however long the log.
+# The state is one row per month, however long the log, and each of its parts costs a commit per batch.
 _STATE_PARTITIONS = 8
 
 _STORED = schemas.struct(
@@ -31,8 +32,8 @@ def stream_load_status(lake: Lake, inbox: Inbox) -> StreamingQuery:
     def upsert(changed: DataFrame) -> None:
         overwrite_months(changed, lake.load_status)
 
-    statuses = load_status(inbox.log_entries(lake.spark))
-    return start(statuses, upsert, lake, inbox, "load_status", "update", _STATE_PARTITIONS)
+    narrow = session_with(lake.spark, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS})
+    return start(load_status(inbox.log_entries(narrow)), upsert, lake, inbox, "load_status", "update")
 
 
 def read_load_status(lake: Lake) -> DataFrame:

@@ -152,3 +152,9 @@ def test_a_rerun_of_the_quarantine_replaces_both_outputs(spark, tmp_path):
     maintenance.quarantine(raw(spark, [trip(trip_miles=0.0), trip(FEBRUARY)]), output)
     assert rows_of(spark.read.parquet(f"{output}/rejected"), "month", "reason") == [(1, "BAD_MILES")]
     assert rows_of(spark.read.parquet(f"{output}/kept"), "month", "copies") == [(2, 1)]
+
+
+def test_compaction_does_not_make_the_marts_merge_a_month_again(fragmented):
+    assert marts.update_marts(fragmented) == [JANUARY, FEBRUARY]
+    maintenance.compact(fragmented)
+    assert marts.update_marts(fragmented) == []

@@ -6,9 +6,10 @@ import pytest
 
 from ridelake.operators import cleaning, load_log, marts, routes
 from ridelake.operators.zones import join_pickup_zone
+from ridelake.plans.curation import backfill
 from ridelake.queries import inputs, quality
 from ridelake.queries.exploration import hour_histogram
-from tests.builders import entry, rows_of, table
+from tests.builders import JANUARY, MARCH, entry, rows_of, table
 
 
 def final_plan(frame) -> str:
@@ -86,3 +87,10 @@ def test_a_histogram_reads_one_column(spark, small_data):
 def test_duplicates_across_months_take_one_shuffle_and_fixed_size_state(spark, small_data):
     plan = final_plan(quality.cross_month_duplicates(spark, small_data))
     assert shuffles_of_trips(plan) == 1 and "ObjectHashAggregate" not in plan
+
+
+def test_storing_several_months_shuffles_each_trip_once(spark, small_data, stored_plans, work_of):
+    lake = inputs.new_lake(spark, small_data)
+    _, shuffled = work_of(lambda: backfill(lake, JANUARY.through(MARCH)))
+    assert [plan.count("Exchange hashpartitioning") for plan in stored_plans] == [1, 1, 1]
+    assert shuffled == pytest.approx(lake.read_curated().count(), abs=10)

@@ -1,12 +1,14 @@
 """The operators for huge groups against plain Python, with groups that really span several ranges."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ridelake import schemas
+from ridelake.operators.groups import SaltedGroups, flag_listed
 from ridelake.operators.skew import Quantile, exact_quantiles, repeat_rows, running_totals
 from ridelake.queries.catalog import named_queries
 from ridelake.sources.records import records_table
@@ -76,3 +78,17 @@ def test_queries_built_on_ranges_do_not_depend_on_their_number(spark, awkward, c
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     query = named_queries()[name]
     assert_matches_sql(query.run(spark, awkward), query.sql, awkward)
+
+
+def test_a_hot_group_gets_its_totals_in_many_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(3000).withColumn("key", F.greatest(F.col("id") - 1999, F.lit(0)))
+    groups = SaltedGroups(rows, "key", spread="id")
+    attached = groups.attach(groups.totals(size=F.count("*"))).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.size for row in attached) == {2000: 2000, 1: 1000}
+    assert max(Counter(row.task for row in attached if row.key == 0).values()) < 1000
+
+
+def test_the_filter_flags_all_listed_rows_and_hardly_any_other(spark):
+    flagged = {row.id for row in flag_listed(spark.range(50_000), spark.range(500)).where("maybe_listed").collect()}
+    assert flagged >= set(range(500)) and len(flagged) < 505

@@ -8,12 +8,12 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from ridelake import Lake, schemas, scratch
+from ridelake import Lake, schemas, scratch, storage
 from ridelake.errors import InvalidZoneListError, MissingDataError, RidelakeError
 from ridelake.operators.cleaning import curate_trips
 from ridelake.operators.marts import borough_stats, monthly_totals
 from ridelake.sources import monthly
-from ridelake.sources.ingest_log import append_ingest_log, scan_ingest_log
+from ridelake.sources.ingest_log import append_ingest_log, parse_log_files, scan_ingest_log
 from ridelake.sources.ledger import Finished
 from ridelake.sources.listing import list_objects, list_source_files
 from ridelake.sources.marts import scan_mart, write_mart
@@ -130,7 +130,7 @@ def test_zone_columns_are_taken_by_header_name(spark, tmp_path):
     assert rows_of(parse_zone_lines(scan_lines(spark, str(file))), *schemas.ZONES.names) == expected
 
     file.write_text("LocationID,Zone\n1,Harbour\n")
-    with pytest.raises(InvalidZoneListError, match="borough, service_zone"):
+    with pytest.raises(InvalidZoneListError, match="lacks borough$"):
         scan_zones(spark, str(file))
 
 
@@ -198,3 +198,68 @@ def test_a_cluster_session_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RidelakeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_zone_list_may_lack_the_service_zone(spark, tmp_path):
+    file = tmp_path / "zones.csv"
+    file.write_text("LocationID,Borough,Zone\n1,North,Harbour\n")
+    expected = [(1, "North", "Harbour", None)]
+    assert rows_of(scan_zones(spark, str(file))) == expected
+    assert rows_of(parse_zone_lines(scan_lines(spark, str(file))), *schemas.ZONES.names) == expected
+
+
+def test_a_quote_opens_quoting_only_at_the_start_of_a_field(spark):
+    bad = (None, None, None, None, "BAD_LINE")
+    # Malformed on purpose for this test.
+    cases = {
+        '1,a"b,c"d,e,f': bad,
+        '2,a"b,c"d,e"': (2, 'a"b', 'c"d', 'e"', "OK"),
+        '"3"0,"a,""b"""c""d,"N/"A, "x"': (30, 'a,"b"c""d', None, ' "x"', "OK"),
+        '4,"open"",b': bad,
+        "5,a,b,c,": bad,
+        '6,"",' + '"' + 'x""' * 50_000 + '"': (6, None, 'x"' * 50_000, None, "OK"),
+    }
+    lines = table(spark, "zone_csv_lines", numbered("LocationID,Borough,Zone,service_zone", *cases))
+    assert [row[1:] for row in rows_of(parse_zone_lines(lines).drop("line_text"))] == list(cases.values())
+
+
+def test_repeated_keys_lose_no_entry_and_no_text_imitates_json(spark):
+    # Odd and broken JSON, made up for this test.
+    files = {
+        "repeated.json": '[{"filename":"a","year":2024},{"filename":"b","x":{"k":1,"k":2}},{"filename":"c"}]',
+        "repeated.jsonl": '{"filename":"d","filename":"e","year":{"k":1,"k":2}}\n"{}"\n{"year":1} {"year":2}',
+        "kinds.json": r'["{}", 1, null, [{}], {"filename":7,"year":"8"}, {"filename":"\"\\","year":9.0}]',
+        "junk.json": '[{"filename":"f"}],"end of text"] junk',
+        "mark.json": '[{"filename":"g"}],"end"] junk',
+        "object.json": '{"filename":"h"}',
+        "text.json": '"[{}]"',
+    }
+    given = table(spark, "ingest_log_files", [{"log_path": path, "log_text": text} for path, text in files.items()])
+    assert rows_of(parse_log_files(given), "log_path", "filename", "year") == [
+        ("kinds.json", None, None),
+        ("kinds.json", '"\\', None),
+        ("repeated.json", "a", 2024),
+        ("repeated.json", "b", None),
+        ("repeated.json", "c", None),
+        ("repeated.jsonl", "e", None),
+    ]
+
+
+def test_a_second_writer_cannot_overwrite_the_ledger_unnoticed(lake):
+    first, second = lake.ledger("stage"), lake.ledger("stage")
+    first.record([Finished(*JANUARY)])
+    with pytest.raises(RidelakeError, match="another job"):
+        second.record([Finished(*FEBRUARY)])
+    assert list(lake.ledger("stage").finished) == [JANUARY]
+
+
+def test_a_loop_keeps_only_its_latest_pass_and_a_job_only_its_result(spark):
+    def stored(*tables):
+        return [storage.exists(spark, rows.inputFiles()[0]) for rows in tables]
+
+    with scratch.Steps() as steps:
+        helper, first = steps.store(spark.range(1)), steps.store(spark.range(3))
+        second = steps.store(first.where("id > 0"), replacing=first)
+        assert stored(helper, first, second) == [True, False, True]
+        result = steps.hand_over(second)
+    assert stored(helper) == [False] and result.count() == 2

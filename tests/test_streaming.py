@@ -1,11 +1,11 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ridelake import Period, schemas
-from ridelake.plans import hourly_demand
+from ridelake import Lake, Period, schemas
+from ridelake.plans import changes, hourly_demand, marts
 from ridelake.plans.curation import backfill
 from ridelake.sources.ingest_log import append_ingest_log
 from ridelake.streaming import curation, load_status
@@ -15,6 +15,7 @@ from tests.builders import (
     JANUARY,
     MARCH,
     NAN,
+    data_files,
     distinct_trips,
     entry,
     place_raw,
@@ -146,3 +147,50 @@ def test_a_late_log_entry_never_overrides_a_newer_one(spark, lake, monkeypatch):
         (*FEBRUARY, 2, 1, "SUCCESS", may_2, may_2),
         (*MARCH, 1, 0, None, None, None),
     ]
+
+
+def spread_over_january(count: int) -> list[dict]:
+    return [trip(pickup_datetime=datetime(2024, 1, 1) + timedelta(days=31) * n / count) for n in range(count)]
+
+
+def test_a_month_in_ten_batches_shuffles_at_most_twice_the_rows_of_one(spark, zones, inbox, tmp_path, work_of):
+    def shuffled(files_per_batch: int) -> int:
+        lake = Lake(spark, str(tmp_path / f"lake-{files_per_batch}"))
+        lake.store_zones(zones)
+        files = Inbox(inbox.path, files_per_batch=files_per_batch)
+        _, count = work_of(lambda: curation.stream_trips(lake, files).awaitTermination())
+        assert rows_of(lake.read_mart("platform_by_year"), "total_trips") == [(10_000,)]
+        return count
+
+    rows = spread_over_january(10_000)
+    for part in range(10):
+        deliver(inbox, rows[part::10] + rows[:20])
+    assert shuffled(1) <= 2 * shuffled(10)
+
+
+def test_one_late_row_does_not_cost_its_whole_month(lake, inbox, work_of, configure):
+    configure("parquet.page.row.count.limit", 100)
+    rows = spread_over_january(20_000)
+    place_raw(lake, JANUARY, rows)
+    backfill(lake)
+    marts.update_marts(lake)
+    deliver(inbox, [rows[5000], rows[5000] | {"tips": 1.0}])
+    read, shuffled = work_of(lambda: curation.stream_trips(lake, inbox).awaitTermination())
+    assert read < 3000 and shuffled < 100
+    assert rows_of(lake.read_mart("platform_by_year"), "total_trips") == [(20_001,)]
+
+
+def test_appended_totals_count_once_after_a_stop_and_are_folded_now_and_then(lake, inbox, monkeypatch):
+    def run():
+        curation.stream_trips(lake, inbox).awaitTermination()
+
+    monkeypatch.setattr(changes, "_CHANGES_PER_FOLD", 5)
+    files = []
+    for count in range(1, 5):
+        deliver(inbox, distinct_trips(count))
+        if count == 2:
+            stop_after(monkeypatch, changes, "append_months", run)
+        run()
+        assert rows_of(lake.read_mart("platform_by_year"), "total_trips") == [(count,)]
+        files.append(len(data_files(lake.totals)))
+    assert files == [1, 1, 2, 1]
