@@ -41,7 +41,9 @@ def dashboard_tables(
     The arguments are the choices of the period tab. They default to the latest year, its earliest month
     and the named platforms. A lake without trips has nothing to show, so all its tables are empty.
     """
-    platform_mart, hourly_mart, borough_mart, zones_mart = map(lake.read_mart, schemas.MARTS)
+    # A mart is a single small file. Once Spark knows that it is one partition, no panel needs a shuffle.
+    marts = (lake.read_mart(name).coalesce(1) for name in schemas.MARTS)
+    platform_mart, hourly_mart, borough_mart, zones_mart = marts
     latest_year = dashboard.available_years(platform_mart).agg(F.max("year")).first()[0]
     if latest_year is None:
         log.warning("the marts in %s hold no trips; load a month first", lake.marts)
