@@ -18,12 +18,15 @@ from ridelake.errors import JOB_FAILURES, RidelakeError, describe
 from ridelake.functions.trips import NAMED_PLATFORMS
 from ridelake.models import fares, tips
 from ridelake.period import Period
-from ridelake.plans import curation, dashboard, exploration, maintenance, marts, refresh
+from ridelake.plans import audit, curation, dashboard, exploration, landing, maintenance, marts, refresh
 from ridelake.plans.hourly_demand import update_hourly_demand
+from ridelake.plans.takeover import repair_lakes
 from ridelake.queries.catalog import named_queries
+from ridelake.scratch import materialize
 from ridelake.session import build_session
 from ridelake.sources.lake import Lake
 from ridelake.sources.ledger import MonthRecord
+from ridelake.sources.listing import list_source_files
 from ridelake.sources.trips import scan_period, scan_trips
 from ridelake.sources.zones import scan_lines, scan_zones
 from ridelake.streaming.curation import stream_trips
@@ -125,11 +128,12 @@ def _import_zones(spark: SparkSession, args: Namespace) -> None:
     _option("source", "folder with the publisher's monthly files"),
     _option("year", "the year to load"),
     _option("month", "the month to load"),
+    _option("--redo", "load the month from the start even if it was finished", action="store_true"),
 )
 def _refresh(spark: SparkSession, args: Namespace) -> bool:
     """Land and curate one month and bring the marts up to date."""
-    lake = Lake(spark, args.lake)
-    run = refresh.refresh_month(lake, args.source, *refresh.checked_period(spark, args.year, args.month))
+    period = refresh.checked_period(spark, args.year, args.month)
+    run = refresh.refresh_month(Lake(spark, args.lake), args.source, *period, redo=args.redo)
     return _report(run.months) and run.succeeded
 
 
@@ -192,6 +196,27 @@ def _summary(spark: SparkSession, args: Namespace) -> None:
     _deliver(refresh.summarise(Lake(spark, args.lake)))
 
 
+@_command("audit", _LAKE, _option("--source", "folder with the publisher's files, to find pending months too"))
+def _audit(spark: SparkSession, args: Namespace) -> bool:
+    """Find the months that are pending, lost, unlogged or incomplete."""
+    published = landing.published_sizes(list_source_files(spark, args.source)) if args.source else ()
+    months = materialize(audit.audit_lake(Lake(spark, args.lake), published).months)
+    _deliver(months.orderBy(*schemas.PERIOD_COLUMNS))
+    return months.where(months.finding != audit.OK).isEmpty()
+
+
+@_command(
+    "take-over",
+    _option("trips", "Parquet table of the curated trips of an older loader's lakes"),
+    _option("marts", "Parquet table of the rows of all their mart files"),
+    _option("root", "folder for the repaired trips and marts"),
+)
+def _take_over(spark: SparkSession, args: Namespace) -> None:
+    """Store an older loader's lakes without repeated trips and with fresh marts."""
+    trips = spark.read.schema(schemas.STORED_CURATED).parquet(args.trips)
+    _deliver(repair_lakes(trips, spark.read.schema(schemas.STORED_MARTS).parquet(args.marts), args.root))
+
+
 @_command("explore", _LAKE, _PERIOD, _OUTPUT)
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Chart a repeatable sample of one raw month."""

@@ -1,9 +1,10 @@
 """Audits of a lake from a listing of its objects (``object_key``, ``size_bytes``, ``last_modified``).
 
-Apart from ``layer_summary`` they are meant for a lake that other loaders wrote, in which a raw month is
-the publisher's file under its own name and a curated month is a series of ``chunk_NN.parquet``.
+Those that depend on how files are named take the lake's ``Layout``.
 """
 
+from enum import Enum
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,19 @@ from ridelake.operators.requests import published_files
 from ridelake.schemas import MARTS, PERIOD_COLUMNS
 
 _CHUNK = r"^[^/]+/[^/]+/[^/]+/chunk_([0-9]{2,18})\.parquet\z"
+_PART = r"^[^/]+/[^/]+/[^/]+/part-[^/]+\.parquet\z"
+
+
+class Layout(Enum):
+    """How a lake names its files.
+
+    In ``CHUNKS``, which other loaders write, a raw month is the publisher's file under its own name, a
+    curated month is a series of ``chunk_NN.parquet``, and the log is one document. In ``PARTS``, which this
+    library writes, months are Spark's part files, and the log is a folder.
+    """
+
+    CHUNKS = "chunks"
+    PARTS = "parts"
 
 
 def raw_key() -> Column:
@@ -36,16 +50,16 @@ def layer_summary(objects: DataFrame) -> DataFrame:
     )
 
 
-def lake_inventory(objects: DataFrame) -> DataFrame:
+def lake_inventory(objects: DataFrame, layout: Layout = Layout.CHUNKS) -> DataFrame:
     """Per month: its raw file, its curated objects and, on every row, the size of the load log."""
     # The log lies in no month's folder. The window hands its size from that group to the months' rows.
-    months = _month_contents(objects).withColumn("log_mb", F.max("log_mb").over(Window.partitionBy()))
+    months = _month_contents(objects, layout).withColumn("log_mb", F.max("log_mb").over(Window.partitionBy()))
     return months.where(F.col("year").isNotNull())
 
 
-def pending_periods(source_files: DataFrame, objects: DataFrame) -> DataFrame:
+def pending_periods(source_files: DataFrame, objects: DataFrame, layout: Layout = Layout.CHUNKS) -> DataFrame:
     """The published months that the lake has yet to land or to curate."""
-    months = published_files(source_files).join(_month_contents(objects), list(PERIOD_COLUMNS), "left")
+    months = published_files(source_files).join(_month_contents(objects, layout), list(PERIOD_COLUMNS), "left")
     needs = months.select(
         *PERIOD_COLUMNS,
         raw_key().alias("raw_key"),
@@ -55,10 +69,10 @@ def pending_periods(source_files: DataFrame, objects: DataFrame) -> DataFrame:
     return needs.where(F.col("needs_landing") | F.col("needs_curation"))
 
 
-def reconcile_log_with_lake(log: DataFrame, objects: DataFrame) -> DataFrame:
+def reconcile_log_with_lake(log: DataFrame, objects: DataFrame, layout: Layout = Layout.CHUNKS) -> DataFrame:
     """Compare logged loads with stored raw files: ``OK``, ``UNLOGGED``, ``LOST`` or ``NEVER_LOADED``."""
     logged = log.groupBy(*PERIOD_COLUMNS).agg(*outcome_counts())
-    stored = _month_contents(objects).where("raw_present").select(*PERIOD_COLUMNS, "raw_present")
+    stored = _month_contents(objects, layout).where("raw_present").select(*PERIOD_COLUMNS, "raw_present")
     both = logged.join(stored, list(PERIOD_COLUMNS), "full")
     present, succeeded = F.col("raw_present"), F.col("successes") > 0
     finding = (
@@ -70,15 +84,22 @@ def reconcile_log_with_lake(log: DataFrame, objects: DataFrame) -> DataFrame:
     return both.fillna({"successes": 0, "errors": 0, "raw_present": False}).withColumn("finding", finding)
 
 
-def chunk_gap_audit(objects: DataFrame) -> DataFrame:
-    """Per curated month: its chunks, numbered from 0, the missing and empty ones, and other objects."""
+def chunk_gap_audit(objects: DataFrame, layout: Layout = Layout.CHUNKS) -> DataFrame:
+    """Per curated month: its chunks, numbered from 0, the missing and empty ones, and other objects.
+
+    Part files have no such numbers, so none can be seen to be missing; ``audit_lake`` counts rows for that.
+    """
     key, chunk = F.col("object_key"), F.col("chunk")
-    number = F.regexp_extract(key, _CHUNK, 1).try_cast("bigint")
-    curated = objects.where(_is_under(CURATED_LAYER)).withColumns({"chunk": number, **path_period(key)})
+    if layout is Layout.CHUNKS:
+        name = F.regexp_extract(key, _CHUNK, 1).try_cast("bigint")
+        missing = F.zeroifnull(F.max(chunk) + 1 - F.count_distinct(chunk))
+    else:
+        name, missing = F.when(key.rlike(_PART), key), F.lit(0).cast("bigint")
+    curated = objects.where(_is_under(CURATED_LAYER)).withColumns({"chunk": name, **path_period(key)})
     months = curated.where(F.col("year").isNotNull()).groupBy(*PERIOD_COLUMNS)
     audit = months.agg(
         F.count_distinct(chunk).alias("chunks"),
-        F.zeroifnull(F.max(chunk) + 1 - F.count_distinct(chunk)).alias("missing_chunks"),
+        missing.alias("missing_chunks"),
         F.count_if(chunk.isNotNull() & (F.col("size_bytes") == 0)).alias("empty_chunks"),
         F.count_if(chunk.isNull()).alias("other_objects"),
     )
@@ -98,10 +119,12 @@ def superseded_mart_files(objects: DataFrame) -> DataFrame:
     return superseded.select("object_key", "size_bytes", "last_modified", "mart", "current_key")
 
 
-def _month_contents(objects: DataFrame) -> DataFrame:
+def _month_contents(objects: DataFrame, layout: Layout) -> DataFrame:
     key = F.col("object_key")
     in_raw, is_curated, is_log = _is_under(RAW_LAYER), _is_under(CURATED_LAYER), key == LOG_DOCUMENT
     is_raw_file = in_raw & F.col("year").isNotNull() & (key == raw_key())
+    if layout is Layout.PARTS:
+        is_raw_file, is_log = is_raw_file | in_raw & key.rlike(_PART), is_log | _is_under(LOG_FOLDER)
     placed = objects.where(in_raw | is_curated | is_log).withColumns(path_period(key))
     return placed.groupBy(*PERIOD_COLUMNS).agg(
         F.bool_or(is_raw_file).alias("raw_present"),

@@ -1,14 +1,16 @@
-"""Payouts and speeds, from two raw columns that the curated table leaves out."""
+"""Payouts, speeds and fleet sizes, from two raw columns that the curated table leaves out, and price gaps."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.functions.clock import hour_start
 from ridelake.functions.display import percent
-from ridelake.functions.trips import nan_to_null
+from ridelake.functions.trips import NAMED_PLATFORMS, nan_to_null
 from ridelake.operators.cleaning import describe_trips, valid_rows
 from ridelake.operators.marts import trip_totals
+from ridelake.operators.skew import running_totals
 from ridelake.operators.zones import join_pickup_zone
-from ridelake.schemas import PERIOD_COLUMNS, TRIP_COLUMNS
+from ridelake.schemas import PERIOD_COLUMNS, ROUTE_COLUMNS, TRIP_COLUMNS
 
 FASTEST_MPH = 80
 LONGEST_HOURS = 6
@@ -16,10 +18,10 @@ _SECONDS_PER_HOUR = 3600
 
 
 def detailed_trips(raw: DataFrame) -> DataFrame:
-    """The clean trips with ``hours`` and ``payout``. Where copies of a trip disagree, the highest counts."""
+    """The clean trips with ``seconds``, ``hours`` and ``payout``. Where copies disagree, the highest counts."""
     trips = valid_rows(raw).groupBy(*TRIP_COLUMNS)
-    hours, payout = F.max("trip_time") / _SECONDS_PER_HOUR, F.max(nan_to_null(F.col("driver_pay")))
-    return describe_trips(trips.agg(hours.alias("hours"), payout.alias("payout")))
+    longest = trips.agg(F.max("trip_time").alias("seconds"), F.max(nan_to_null(F.col("driver_pay"))).alias("payout"))
+    return describe_trips(longest.withColumn("hours", F.col("seconds") / _SECONDS_PER_HOUR))
 
 
 def duration_problem() -> Column:
@@ -70,3 +72,55 @@ def borough_speed_by_hour(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return by_hour.select(
         "pickup_borough", "hour", "trips", mph.alias("mph"), percent(mph, usual_mph).alias("of_usual_pct")
     )
+
+
+def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
+    """Per platform and clock hour: the most trips under way at once, when that first was, and their mean number.
+
+    A plausibly timed trip is cut at the full hours, so that every hour can be swept by itself.
+    """
+    seconds, pickup = F.col("seconds"), F.col("pickup_datetime")
+    shortest = _SECONDS_PER_HOUR / FASTEST_MPH * F.col("trip_miles")
+    timed = trips.where(seconds.between(shortest, LONGEST_HOURS * _SECONDS_PER_HOUR))
+
+    # Times are exact seconds since the start of an hour.
+    begins = F.minute(pickup) * 60 + F.extract(F.lit("SECONDS"), pickup)
+    later = F.explode(F.sequence(F.lit(0), F.ceil((begins + seconds) / _SECONDS_PER_HOUR).cast("int") - 1))
+    since_hour = begins - F.col("later") * _SECONDS_PER_HOUR
+    start, end = F.greatest(since_hour, F.lit(0)), F.least(since_hour + seconds, F.lit(_SECONDS_PER_HOUR))
+    events = timed.withColumn("later", later).select(
+        "platform",
+        (hour_start(pickup) + F.make_dt_interval(hours="later")).alias("hour_start"),
+        F.posexplode(F.array(start, end)).alias("is_end", "second"),
+    )
+    keys, second, change = ["platform", "hour_start"], F.col("second").cast("decimal(10,6)"), F.col("change")
+    moments = events.groupBy(*keys, second.alias("second")).agg(F.sum(1 - 2 * F.col("is_end")).alias("change"))
+
+    under_way = F.col("change_before") + change
+    first_peak = F.min_by(second, F.struct(-under_way, second))
+    hours = running_totals(moments, keys, F.col("second"), ["change"]).groupBy(*keys)
+    return hours.agg(
+        F.max(under_way).alias("peak_trips"),
+        (F.col("hour_start") + F.make_dt_interval(secs=first_peak)).alias("peak_at"),
+        (F.sum(-change * second).cast("double") / _SECONDS_PER_HOUR).alias("avg_trips"),
+    )
+
+
+def platform_price_gap(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per month and pickup borough: both main platforms' mean base fares on the routes and hours they share.
+
+    Each such cell weighs as much for one platform as for the other, so different trips cannot make a gap.
+    """
+    fares = {f"{platform.lower()}_fare": F.col("platform") == platform for platform in NAMED_PLATFORMS}
+    means = (F.avg(F.when(own, F.col("base_passenger_fare"))).alias(name) for name, own in fares.items())
+    named = trips.where(F.col("platform").isin(*NAMED_PLATFORMS))
+    cells = named.groupBy(*PERIOD_COLUMNS, *ROUTE_COLUMNS, "hour").agg(F.count("*").alias("trips"), *means)
+
+    matched = F.when(F.isnotnull("uber_fare") & F.isnotnull("lyft_fare"), F.col("trips"))
+    boroughs = join_pickup_zone(cells, zones).groupBy(*PERIOD_COLUMNS, "pickup_borough")
+    prices = boroughs.agg(
+        F.sum("trips").alias("trips"),
+        F.zeroifnull(F.sum(matched)).alias("matched_trips"),
+        *((F.sum(matched * F.col(name)) / F.sum(matched)).alias(name) for name in fares),
+    )
+    return prices.withColumn("price_ratio", F.try_divide("lyft_fare", "uber_fare"))

@@ -13,6 +13,7 @@ TOPICS = (
     "dashboard",
     "loads",
     "inventory",
+    "takeover",
     "zones",
     "exploration",
     "quality",

@@ -1,17 +1,17 @@
-"""How the service runs: what platforms keep of a fare, and how fast trips move."""
+"""How the service runs: what platforms charge and keep, how fast trips move and how many run at once."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators import operations
 from ridelake.queries import inputs
-from ridelake.queries.inputs import IS_VALID_SQL, NAMES_SQL, PLATFORM_SQL, TRIP_VALUES_SQL
+from ridelake.queries.inputs import CURATED_SQL, IS_VALID_SQL, NAMES_SQL, PLATFORM_SQL, TRIP_VALUES_SQL
 
 _DETAILED_SQL = f"""detailed AS (
     SELECT *,
         CASE WHEN (hours > 0) IS NOT TRUE THEN 'NO_DURATION' WHEN hours > 6 THEN 'TOO_LONG'
             WHEN trip_miles > 80 * hours THEN 'TOO_FAST' END AS problem
     FROM (
-        SELECT {TRIP_VALUES_SQL}, max(trip_time) / 3600 AS hours,
+        SELECT {TRIP_VALUES_SQL}, max(trip_time) AS seconds, max(trip_time) / 3600 AS hours,
             max(driver_pay) FILTER (NOT isnan(driver_pay)) AS payout
         FROM trips_raw WHERE {IS_VALID_SQL} GROUP BY ALL))"""
 
@@ -57,3 +57,46 @@ WITH {_DETAILED_SQL}
 SELECT year, month, problem, count(*) AS trips, sum(base_passenger_fare + coalesce(tips, 0)) AS revenue,
     100 * count(*) / sum(count(*)) OVER (PARTITION BY year, month) AS share_pct
 FROM detailed GROUP BY year, month, problem QUALIFY problem IS NOT NULL"""
+
+
+def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips each platform has under way at once in every hour, which is the fleet that it needs."""
+    return operations.peak_concurrent_trips(_detailed(spark, data_dir))
+
+
+PEAK_CONCURRENT_TRIPS_SQL = f"""
+WITH {_DETAILED_SQL},
+rides AS (
+    SELECT {PLATFORM_SQL} AS platform, pickup_datetime AS begins, pickup_datetime + to_seconds(seconds) AS ends
+    FROM detailed WHERE seconds BETWEEN 45 * trip_miles AND 21600),
+legs AS (
+    SELECT platform, hour_start, greatest(begins, hour_start) AS opens,
+        least(ends, hour_start + INTERVAL 1 HOUR) AS closes
+    FROM rides, unnest(range(date_trunc('hour', begins), ends, INTERVAL 1 HOUR)) AS hours(hour_start)),
+levels AS (
+    SELECT *, (
+        SELECT count(*) FROM legs other
+        WHERE other.platform = legs.platform AND other.hour_start = legs.hour_start
+            AND other.opens <= legs.opens AND legs.opens < other.closes) AS under_way
+    FROM legs)
+SELECT platform, hour_start, max(under_way) AS peak_trips, first(opens ORDER BY under_way DESC, opens) AS peak_at,
+    sum(epoch(closes - opens)) / 3600 AS avg_trips
+FROM levels GROUP BY ALL"""
+
+
+def platform_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two main platforms' prices like for like, on the same routes at the same hours."""
+    return operations.platform_price_gap(inputs.trips(spark, data_dir), inputs.zones(spark, data_dir))
+
+
+PLATFORM_PRICE_GAP_SQL = f"""
+WITH {CURATED_SQL},
+cells AS (
+    SELECT year, month, pickup_borough, count(*) AS n, if(count(DISTINCT platform) = 2, n, NULL) AS matched,
+        avg(base_passenger_fare) FILTER (platform = 'Uber') AS uber,
+        avg(base_passenger_fare) FILTER (platform = 'Lyft') AS lyft
+    FROM curated WHERE platform <> 'Other' GROUP BY year, month, pickup_borough, pulocationid, dolocationid, hour)
+SELECT year, month, pickup_borough, sum(n)::BIGINT AS trips, coalesce(sum(matched), 0)::BIGINT AS matched_trips,
+    sum(matched * uber) / sum(matched) AS uber_fare, sum(matched * lyft) / sum(matched) AS lyft_fare,
+    lyft_fare / uber_fare AS price_ratio
+FROM cells GROUP BY year, month, pickup_borough"""

@@ -88,6 +88,14 @@ INGEST_LOG = struct(
 INGEST_LOG_FILES = struct(log_path=STRING, log_text=STRING)
 LAKE_OBJECTS = struct(object_key=STRING, size_bytes=BIGINT, last_modified=WALL_CLOCK)
 
+# The curated trips of several lakes that an older loader built, and the rows of all their mart files.
+STORED_CURATED = struct(struct(lake_id=BIGINT, chunk=INT), CURATED_TRIPS)
+STORED_MARTS = struct(
+    struct(lake_id=BIGINT, object_key=STRING, last_modified=WALL_CLOCK, mart=STRING),
+    struct(platform=STRING, year=INT, month=INT, hour=INT, pickup_borough=STRING, pickup_zone=STRING),
+    struct(trips=BIGINT, revenue=DOUBLE, avg_fare=DOUBLE, avg_miles=DOUBLE, shared_trips=BIGINT, rank=INT),
+)
+
 MONTHLY_TOTALS = struct(
     PERIOD,
     platform=STRING,

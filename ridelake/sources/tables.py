@@ -15,6 +15,8 @@ TABLES = {
     "ingest_log": schemas.INGEST_LOG,
     "ingest_log_files": schemas.INGEST_LOG_FILES,
     "lake_objects": schemas.LAKE_OBJECTS,
+    "stored_curated": schemas.STORED_CURATED,
+    "stored_marts": schemas.STORED_MARTS,
 }
 
 

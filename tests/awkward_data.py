@@ -9,7 +9,7 @@ import random
 from datetime import datetime, timedelta
 
 from ridelake import Period
-from tests.builders import NAN, distinct_trips, entry, numbered, trip, zone
+from tests.builders import NAN, distinct_trips, entry, mart_row, numbered, stored_trip, trip, zone
 
 # Three neighbouring months across a new year, one after a gap, and one more than 64 months earlier.
 _MONTHS = [Period(2017, 5), Period(2022, 12), Period(2023, 1), Period(2023, 2), Period(2024, 3)]
@@ -31,6 +31,8 @@ def tables() -> dict[str, list[dict]]:
         "ingest_log": _log(draw),
         "ingest_log_files": _log_files(),
         "lake_objects": _objects(),
+        "stored_curated": _stored_trips(draw),
+        "stored_marts": _stored_marts(draw),
     }
 
 
@@ -211,3 +213,37 @@ def _objects() -> list[dict]:
     }
     modified = datetime(2024, 1, 1)
     return [{"object_key": key, "size_bytes": size, "last_modified": modified} for key, size in sizes.items()]
+
+
+def _stored_group(draw: random.Random) -> dict:
+    choices = {"lake_id": [1, 2], "platform": ["Uber", None], "pickup_borough": ["North", "north", None]}
+    return {name: draw.choice(values) for name, values in choices.items()} | {"year": 2024, "month": 1}
+
+
+def _stored_trips(draw: random.Random) -> list[dict]:
+    return [
+        stored_trip(
+            chunk=draw.randrange(3),
+            hour=draw.randrange(6),
+            total_fare=draw.choice([10.0, 10.0, NAN, None]),
+            pickup_zone=draw.choice([None] * 8 + [f"Zone {n}" for n in range(14)]),
+            **_stored_group(draw),
+        )
+        for _ in range(120)
+    ]
+
+
+def _stored_marts(draw: random.Random) -> list[dict]:
+    return [
+        mart_row(
+            draw.choice(["demand_by_hour"] * 6 + ["platform_by_year", "borough_stats", "top_zones_by_month", "x"]),
+            draw.choice("aB"),
+            last_modified=datetime(2024, 6, draw.randint(1, 2)),
+            hour=draw.randrange(7),
+            trips=draw.choice([4, 5, None]),
+            revenue=draw.choice([10.0, NAN]),
+            avg_fare=draw.choice([10.0, 10.0 + 1e-12, 10.1, NAN]),
+            **_stored_group(draw),
+        )
+        for _ in range(600)
+    ]

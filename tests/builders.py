@@ -52,6 +52,18 @@ def distinct_trips(count: int, period: Period = JANUARY, **changes) -> list[dict
     return [trip(period, pickup_datetime=start + timedelta(seconds=n), **changes) for n in range(count)]
 
 
+def stored_trip(**changes) -> dict:
+    """A curated row in an older loader's lake."""
+    derived = {"platform": "Uber", "hour": 8, "day_of_week": 2, "total_fare": 10.0}
+    return trip(lake_id=1, chunk=0, pickup_zone="Harbour", pickup_borough="North", **derived) | changes
+
+
+def mart_row(mart: str, object_key: str, **values) -> dict:
+    """A row of a mart file in an older loader's lake."""
+    file = {"lake_id": 1, "object_key": object_key, "last_modified": datetime(2024, 6, 1), "mart": mart}
+    return dict.fromkeys(schemas.STORED_MARTS.names) | file | values
+
+
 def entry(status: str | None, ingested_at: str | None, period: Period = JANUARY, **changes) -> dict:
     """An entry of the load log."""
     return {

@@ -1,16 +1,22 @@
 """Landing, curating and refreshing, with the failures and restarts that they are built to survive."""
 
+import re
 from datetime import datetime
 from operator import attrgetter
 from pathlib import Path
+from threading import Barrier
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from ridelake import Lake, Period, schemas
+from ridelake import Lake, Period, schemas, storage
 from ridelake.errors import MissingDataError, RidelakeError
+from ridelake.operators import inventory
 from ridelake.operators.cleaning import curate_trips
-from ridelake.plans import curation, landing, marts, refresh
+from ridelake.plans import audit, curation, landing, marts, refresh
+from ridelake.sources.listing import list_objects, list_source_files
+from ridelake.sources.trips import scan_trips
 from tests.builders import (
     APRIL,
     FEBRUARY,
@@ -73,19 +79,18 @@ def test_a_file_that_another_loader_placed_counts_as_landed(lake, source):
     assert landing.land_periods(lake, str(source), {JANUARY: None}) == []
 
 
-@pytest.mark.parametrize("large_month_mb", [256, 0])
-def test_backfill_goes_on_past_failed_months_and_skips_finished_ones(lake, large_month_mb):
+def test_backfill_goes_on_past_failed_months_and_skips_finished_ones(lake):
     place_raw(lake, JANUARY, [trip(), trip(), trip(tips=1.0)])
     place_raw(lake, FEBRUARY, [])
     Path(f"{lake.raw}/{FEBRUARY.folder}/{FEBRUARY.filename}").write_bytes(GARBAGE)
     place_raw(lake, MARCH, [trip(base_passenger_fare=None)])
 
-    first = curation.backfill(lake, JANUARY.through(APRIL), large_month_mb)
+    first = curation.backfill(lake, JANUARY.through(APRIL))
     assert statuses(first) == [(1, "CURATED"), (2, "ERROR"), (3, "CURATED"), (4, "ERROR")]
     assert [(month.rows_read, month.rows_kept) for month in first] == [(3, 2), (0, 0), (1, 0), (0, 0)]
 
     files = data_files(lake.curated)
-    second = curation.backfill(lake, JANUARY.through(APRIL), large_month_mb)
+    second = curation.backfill(lake, JANUARY.through(APRIL))
     assert statuses(second) == [(1, "SKIPPED"), (2, "ERROR"), (3, "SKIPPED"), (4, "ERROR")]
     assert data_files(lake.curated) == files
     with pytest.raises(RidelakeError, match="2 months failed, first 2024-02"):
@@ -207,3 +212,107 @@ def test_marts_are_built_from_chunks_that_pandas_wrote(spark, zones, lake):
     folder.mkdir(parents=True)
     chunk.to_parquet(folder / "chunk_00.parquet", index=True)
     assert marts.build_marts(lake).trips == 2
+
+
+def test_months_are_curated_side_by_side(lake, monkeypatch):
+    together, write = Barrier(3, timeout=60), curation.write_curated
+
+    def write_once_all_have_begun(*arguments):
+        together.wait()
+        write(*arguments)
+
+    for period in JANUARY.through(MARCH):
+        place_raw(lake, period, [trip(period)])
+    monkeypatch.setattr(curation, "write_curated", write_once_all_have_begun)
+    assert [month.rows_kept for month in curation.backfill(lake)] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("folder", ["publisher", f"the lake/raw/{MARCH.folder}"])
+def test_a_file_from_pandas_loads_like_any_other(spark, lake, tmp_path, folder):
+    rows = pd.DataFrame([trip(MARCH), trip(MARCH, pulocationid=None), trip(MARCH)], columns=schemas.IDENTITY_COLUMNS)
+    rows["pickup_datetime"] = pd.to_datetime(["2024-03-10 02:30:00.123456789", None, "1969-12-31 23:59:59.9999995"])
+    rows = rows.assign(tips=0, shared_request_flag=None).rename(columns={"pulocationid": "PULocationID"})
+    write_parquet(tmp_path / "publisher" / JANUARY.filename, [trip()])
+    write_parquet(tmp_path / "publisher" / MARCH.filename, [])
+    (tmp_path / folder).mkdir(parents=True, exist_ok=True)
+    rows.to_parquet(tmp_path / folder / MARCH.filename)
+
+    assert refresh.refresh_periods(lake, str(tmp_path / "publisher"), [JANUARY, MARCH]).succeeded
+    assert rows_of(lake.read_curated([MARCH]), "pickup_datetime", "pickup_zone", "tips", "shared_request_flag") == [
+        (datetime(1969, 12, 31, 23, 59, 59, 999999), "Harbour", 0.0, None),
+        (datetime(2024, 3, 10, 2, 30, 0, 123456), "Harbour", 0.0, None),
+    ]
+    assert [row[2] for row in rows_of(scan_trips(spark, lake.raw))] == [None, 1, 1, 1]
+    assert spark.conf.get("spark.sql.legacy.parquet.nanosAsLong") == "false"
+
+
+def test_a_fractional_id_fails_its_month(lake):
+    layout = schemas.struct(schemas.TRIP_IDENTITY, dolocationid=schemas.DOUBLE)
+    write_parquet(f"{lake.raw}/{JANUARY.folder}/a.parquet", [trip(dolocationid=2.5)], layout)
+    assert "dolocationid holds a number that is not whole" in curation.backfill(lake)[0].error
+
+
+def test_a_file_without_a_column_fails_until_it_is_corrected(lake, source):
+    lacking = schemas.struct(**{f.name: f.dataType for f in schemas.TRIP_IDENTITY if f.name != "trip_miles"})
+    write_parquet(source / JANUARY.filename, [trip()], lacking)
+    january, february = refresh.refresh_periods(lake, str(source), [JANUARY, FEBRUARY]).months
+    assert (january.outcome, january.missing_column, february.outcome) == ("ERROR", "trip_miles", "DONE")
+    assert JANUARY not in lake.ledger(curation.STAGE).finished and lake.read_curated([JANUARY]).isEmpty()
+
+    write_parquet(source / JANUARY.filename, distinct_trips(2))
+    months = refresh.refresh_periods(lake, str(source), [JANUARY, FEBRUARY]).months
+    assert [(month.curated_rows, month.skipped) for month in months] == [(2, False), (4, True)]
+    assert rows_of(lake.read_mart("platform_by_year"), "total_trips") == [(6,)]
+
+
+def test_a_finished_month_is_loaded_again_only_on_request(lake, source):
+    refresh.refresh_month(lake, str(source), *FEBRUARY)
+    write_parquet(source / FEBRUARY.filename, [trip(FEBRUARY)])
+    for redo, trips in [(False, 4), (True, 1)]:
+        assert refresh.refresh_month(lake, str(source), *FEBRUARY, redo=redo).succeeded
+        assert rows_of(lake.read_mart("platform_by_year"), "total_trips") == [(trips,)]
+
+
+def test_a_refresh_lists_no_older_months_files(lake, source, monkeypatch):
+    def spy_on(owner, name):
+        def call(*arguments, **options):
+            named.append(repr(arguments))
+            return original(*arguments, **options)
+
+        original = getattr(owner, name)
+        monkeypatch.setattr(owner, name, call)
+
+    named = []
+    refresh.refresh_month(lake, str(source), *JANUARY)
+    for lister in [(type(lake.spark.read), "load"), (type(lake.spark.read), "parquet"), (storage, "any_parquet_file")]:
+        spy_on(*lister)
+    refresh.refresh_month(lake, str(source), *FEBRUARY)
+    assert set(re.findall("/processed[^']*", " ".join(named))) == {f"/processed/{FEBRUARY.folder}"}
+
+
+def test_a_refreshed_lake_passes_every_audit_until_it_is_damaged(spark, lake, source):
+    (source / MARCH.filename).unlink()
+    refresh.refresh_periods(lake, str(source), [JANUARY, FEBRUARY])
+    objects, parts = list_objects(spark, lake.root), inventory.Layout.PARTS
+    assert all(month.raw_present and month.log_mb for month in inventory.lake_inventory(objects, parts).collect())
+    assert rows_of(inventory.reconcile_log_with_lake(lake.read_log(), objects, parts), "finding") == [("OK",)] * 2
+    assert inventory.pending_periods(list_source_files(spark, str(source)), objects, parts).isEmpty()
+    assert rows_of(inventory.chunk_gap_audit(objects, parts), "suspect") == [(False,)] * 2
+
+    files = data_files(lake.root)
+    healthy = audit.audit_lake(lake, [MARCH])
+    assert rows_of(healthy.months.drop("year", "raw_bytes")) == [
+        (1, 3, 1, True, "OK"),
+        (2, 4, 4, True, "OK"),
+        (3, 0, 0, False, "PENDING"),
+    ]
+    assert healthy.log_bytes > 0 and data_files(lake.root) == files
+
+    for lost, findings in [
+        (f"processed/{JANUARY.folder}", ["INCOMPLETE", "OK"]),
+        (f"raw/{FEBRUARY.folder}", ["INCOMPLETE", "LOST"]),
+        ("metadata/load_log", ["UNLOGGED", "LOST"]),
+    ]:
+        for name in data_files(Path(lake.root, lost)):
+            Path(lake.root, lost, name).unlink()
+        assert rows_of(audit.audit_lake(lake).months, "month", "finding") == list(enumerate(findings, 1))
