@@ -33,8 +33,7 @@ def _verdicts(docs: DataFrame, carried: list[str], prefix_bytes: int) -> DataFra
     keyed = docs.select(
         F.struct(*("`" + name.replace("`", "``") + "`" for name in carried)).alias("carried"),
         documents.doc_id(),
-        documents.text_hash(),
-        content.alias("content"),
+        "text",
         F.length(content).alias("length"),
         F.xxhash64(F.substring(content, 1, prefix_bytes)).alias("prefix_hash"),
     )
@@ -43,12 +42,14 @@ def _verdicts(docs: DataFrame, carried: list[str], prefix_bytes: int) -> DataFra
         by_length = SaltedGroups(prefixes, "length", spread="prefix_hash")
         same_length = by_length.attach(by_length.totals(peers=F.sum("rows")).where("peers > 1"))
         same_prefix = same_length.where("rows > 1").select("length", "prefix_hash")
+        survives = F.col("maybe_listed")
         hashed = materialize(
             flag_listed(keyed, same_prefix).select(
                 "carried",
-                *documents.ROW_NAME,
+                "doc_id",
                 F.monotonically_increasing_id().alias("row"),
-                F.when(F.col("maybe_listed"), F.unhex(F.sha2("content", 256))).alias("full_hash"),
+                F.when(survives, F.unhex(F.sha2(content, 256))).alias("full_hash"),
+                F.when(survives, documents.text_hash()).alias("text_hash"),
             )
         )
 

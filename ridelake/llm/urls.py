@@ -5,10 +5,10 @@ Witten-Bell interpolation. A URL's log likelihood ratio per character is calibra
 examples that the counts left out. Characters are the bytes of the URL, with A-Z lower-cased.
 """
 
-import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
@@ -76,7 +76,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     and verdict are null. Input columns with the names of the four results are replaced.
     """
     host, path = (F.coalesce(F.regexp_extract("url", _HOST_AND_PATH, part), F.lit("")) for part in (1, 2))
-    parsed = pages.withColumns({"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path})
+    parsed = pages.withColumns({"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path})
 
     def if_fitting(rule: Rule) -> Column:
         fits = F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
