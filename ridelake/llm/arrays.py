@@ -62,11 +62,27 @@ def lists(values: np.ndarray | pa.Array, bounds: Sequence[int] | np.ndarray) ->
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def one_row(**columns: np.ndarray | pa.Array) -> dict[str, pa.ListArray]:
+    """Arrow columns that each hold all their values as a single list."""
+    return {name: lists(values, [0, len(values)]) for name, values in columns.items()}
+
+
 def flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The numbers of a list column, one list after another."""
     return pc.list_flatten(column).to_numpy()
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Like ``lists``, with each run as plain bytes, which Spark moves without handling every number."""
+    byte_bounds = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, byte_bounds, pa.py_buffer(values)])
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, kind: type[np.number]) -> np.ndarray:
+    """The numbers of a ``packed`` column, one run after another."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch],
     size: int = 1 << 20,

@@ -14,20 +14,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.arrays import GOLDEN, LOWER_CASE, flat, lists, mix, offsets, slices, split_words
-from ridelake.scratch import Steps, free_finished_shuffles
+from ridelake.llm.arrays import GOLDEN, LOWER_CASE, flat, mix, offsets, one_row, packed, slices, split_words, unpacked
+from ridelake.scratch import Steps
 
 # The hash of the token that ends a text. It is also the context of a text's first word.
 END = 0
 
-_BLOCKS = "doc_ids array<bigint>, train array<boolean>, lengths array<int>, tokens array<int>, words array<bigint>"
-_REQUESTS = "shard int, block bigint, contexts array<bigint>, words array<bigint>, counts array<int>"
-_TALLIES = (
-    "block bigint, slots array<int>, slot int, context bigint, word bigint, count bigint, singles bigint, shard int"
-)
+_BLOCKS = "doc_ids array<bigint>, train array<boolean>, lengths array<bigint>, tokens binary, words binary"
+_REQUESTS = "shard int, block bigint, contexts binary, words binary, counts binary"
+REPEATED = "shard int, contexts array<bigint>, words array<bigint>, counts array<bigint>"
+_TALLIES = f"{REPEATED}, singles bigint, doubles bigint, types bigint, tokens bigint, block bigint, slots binary"
 
 
 def pack_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
@@ -41,14 +40,9 @@ def pack_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
                 lengths.append(np.diff(words.bounds) + 1)
                 hashes.append(np.insert(words.hashes(), words.bounds[1:], END))
             tokens, vocabulary = pd.factorize(np.concatenate(hashes).view(np.int64))
-            columns = {
-                "doc_ids": batch["doc_id"],
-                "train": batch["train"],
-                "lengths": np.concatenate(lengths).astype(np.int32),
-                "tokens": tokens.astype(np.int32),
-                "words": vocabulary,
-            }
-            yield pa.record_batch({name: lists(values, [0, len(values)]) for name, values in columns.items()})
+            about = one_row(doc_ids=batch["doc_id"], train=batch["train"], lengths=np.concatenate(lengths))
+            content = {"tokens": [tokens.astype(np.int32).tobytes()], "words": [vocabulary.tobytes()]}
+            yield pa.record_batch(about | content)
 
     return texts.mapInArrow(pack, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
 
@@ -64,7 +58,7 @@ class BlockGrams(NamedTuple):
 
 def block_grams(block: pa.Table | pa.RecordBatch, order: int, shards: int) -> BlockGrams:
     """The words (order 1, with a constant context) or the word pairs (order 2) of one block."""
-    tokens, vocabulary = flat(block["tokens"]), flat(block["words"])
+    tokens, vocabulary = unpacked(block["tokens"], np.int32), unpacked(block["words"], np.int64)
     if order == 1:
         of_token, contexts, words = tokens, np.zeros_like(vocabulary), vocabulary
     else:
@@ -80,9 +74,9 @@ def block_grams(block: pa.Table | pa.RecordBatch, order: int, shards: int) -> Bl
 class GramCounts:
     """The counts of all n-grams of one order in the training texts of some blocks.
 
-    ``repeated`` has a row for each n-gram seen more than once: ``context``, ``word`` and ``count``, and the
-    ``shard`` and ``slot`` under which the blocks know it. Of those seen once, only the number is kept, as
-    ``singles``. The shards are counted in several ``waves``, which divides the disk that the shuffle needs.
+    ``repeated`` has a row for each ``shard``, with the ``contexts``, ``words`` and ``counts`` of the n-grams
+    seen more than once. Of those seen once, only the number is kept, as ``singles``. The shards are counted
+    in several ``waves``, which divides the disk that the shuffle needs.
     """
 
     def __init__(self, blocks: DataFrame, order: int, shards: int, steps: Steps, waves: int = 1):
@@ -91,36 +85,30 @@ class GramCounts:
             own = range(shards * wave // waves, shards * (wave + 1) // waves)
             requests = blocks.mapInArrow(partial(_request, order=order, shards=shards, wanted=own), _REQUESTS)
             counted.append(steps.store(requests.groupBy("shard").applyInArrow(_count_shard, _TALLIES)))
-            free_finished_shuffles(blocks.sparkSession)
         tallies = reduce(DataFrame.union, counted)
+        self._order = order
         self._slots = tallies.where("block IS NOT NULL").select("shard", "block", "slots")
-        self.repeated = tallies.where("slot IS NOT NULL").select("shard", "slot", "context", "word", "count")
-        self.singles, self.doubles, repeats, repeated_types = tallies.agg(
-            F.zeroifnull(F.sum("singles")),
-            F.count_if(F.col("count") == 2),
-            F.zeroifnull(F.sum("count")),
-            F.count("count"),
-        ).first()
-        self.tokens, self.types = self.singles + repeats, self.singles + repeated_types
-
-    def answer(self, repeated: DataFrame, unseen: Sequence[float], single: Sequence[float]) -> DataFrame:
-        """Per ``block`` and ``shard``, the ``values`` of the block's n-grams, one after another.
-
-        ``repeated`` gives the ``values`` for each ``shard`` and ``slot``. All other n-grams get those of
-        ``unseen`` or ``single``.
+        self.repeated = tallies.where("block IS NULL").select("shard", "contexts", "words", "counts")
+        totals = (F.zeroifnull(F.sum(name)) for name in ("singles", "doubles", "types", "tokens"))
+        self.singles, self.doubles, self.types, self.tokens = tallies.agg(*totals).first()
+
+    def answer(self, asking: Column, known: DataFrame, unseen: Sequence[float], single: Sequence[float]) -> DataFrame:
+        """For each ``block`` that is ``asking`` and each ``shard``, the ``values`` of its n-grams in a row.
+
+        ``known`` gives the ``values`` of a ``shard``'s repeated n-grams, in one row or in several that are
+        ordered by ``place``. All other n-grams get those of ``unseen`` or ``single``.
         """
 
-        def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
-            values = np.empty((2 + len(known), len(unseen)))
-            values[:2] = unseen, single
-            values[known["slot"].to_numpy()] = flat(known["values"]).reshape(-1, len(unseen))
-            bounds = offsets(pc.list_value_length(asked["slots"])) * len(unseen)
-            found = lists(values.take(flat(asked["slots"]), axis=0).ravel(), bounds)
+        def look_up(asked: pa.Table, own: pa.Table) -> pa.Table:
+            values = np.concatenate([unseen, single, flat(own.sort_by("place")["values"])]).reshape(-1, len(unseen))
+            bounds = offsets(pc.binary_length(asked["slots"])) // 4 * len(unseen)
+            found = packed(values.take(unpacked(asked["slots"], np.int32), axis=0).ravel(), bounds)
             return pa.table({"block": asked["block"], "shard": asked["shard"], "values": found})
 
-        known = repeated.select(F.col("shard").alias("home"), "slot", "values").groupBy("home")
-        paired = self._slots.groupBy("shard").cogroup(known)
-        return paired.applyInArrow(look_up, "block bigint, shard int, values array<double>")
+        by_shard = known.select(F.col("shard").alias("home"), "place", "values").groupBy("home")
+        paired = self._slots.where(asking).groupBy("shard").cogroup(by_shard)
+        answers = paired.applyInArrow(look_up, "block bigint, shard int, values binary")
+        return answers.withColumn("order", F.lit(self._order))
 
 
 def _request(batches: Iterator[pa.RecordBatch], order: int, shards: int, wanted: range) -> Iterator[pa.RecordBatch]:
@@ -133,28 +121,23 @@ def _request(batches: Iterator[pa.RecordBatch], order: int, shards: int, wanted:
         columns = {"contexts": grams.contexts, "words": grams.words, "counts": counts}
         yield pa.record_batch(
             {"shard": addressed.astype(np.int32), "block": pa.repeat(block["block"][0], len(addressed))}
-            | {name: lists(values[own], offsets(sizes)) for name, values in columns.items()}
+            | {name: packed(values[own], offsets(sizes)) for name, values in columns.items()}
         )
 
 
 def _count_shard(requests: pa.Table) -> pa.Table:
-    """Rows for the blocks, for the repeated n-grams and for the singles. Slots 0 and 1 mean those counts."""
-    contexts, words = flat(requests["contexts"]), flat(requests["words"])
+    """The shard's own row, and each block's slots: 0 or 1 for that count, and from 2 on a repeated n-gram."""
+    contexts, words = unpacked(requests["contexts"], np.int64), unpacked(requests["words"], np.int64)
     gram, distinct = pd.factorize(contexts.view(np.uint64) * GOLDEN + words.view(np.uint64))
-    counts = np.bincount(gram, flat(requests["counts"])).astype(np.int64)
+    counts = np.bincount(gram, unpacked(requests["counts"], np.int32)).astype(np.int64)
     slots = np.where(counts > 1, 1 + np.cumsum(counts > 1), counts).astype(np.int32)
     example = np.empty(len(distinct), np.int64)
     example[gram] = np.arange(len(gram))
     repeated = np.flatnonzero(counts > 1)
-    parts = [
-        {"block": requests["block"], "slots": lists(slots[gram], offsets(pc.list_value_length(requests["words"])))},
-        {
-            "slot": slots[repeated],
-            "context": contexts[example[repeated]],
-            "word": words[example[repeated]],
-            "count": counts[repeated],
-        },
-        {"singles": [np.count_nonzero(counts == 1)]},
-    ]
-    rows = pa.concat_tables(map(pa.table, parts), promote_options="default")
+    listed = {"contexts": contexts[example[repeated]], "words": words[example[repeated]], "counts": counts[repeated]}
+    summed = {"singles": counts == 1, "doubles": counts == 2, "types": counts > 0, "tokens": counts}
+    own = one_row(**listed) | {name: [values.sum()] for name, values in summed.items()}
+    bounds = offsets(pc.binary_length(requests["words"])) // words.itemsize
+    asked = {"block": requests["block"], "slots": packed(slots[gram], bounds)}
+    rows = pa.concat_tables([pa.table(own), pa.table(asked)], promote_options="default")
     return rows.append_column("shard", pa.repeat(requests["shard"][0], len(rows)))

@@ -10,6 +10,7 @@ A dish with one customer always has one table, so only repeated words and pairs
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm import documents
-from ridelake.llm.arrays import flat, lists, offsets, run_sums
-from ridelake.llm.ngrams import GramCounts, block_grams, pack_blocks
+from ridelake.llm.arrays import flat, lists, offsets, one_row, run_sums, unpacked
+from ridelake.llm.ngrams import REPEATED, GramCounts, block_grams, pack_blocks
 from ridelake.llm.seating import Seating
-from ridelake.scratch import Steps, free_finished_shuffles, materialize
+from ridelake.scratch import Steps, materialize
 from ridelake.session import shuffle_partitions
 
 _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -40,7 +41,7 @@ class Sampler:
 
 
 def score_texts(
-    docs: DataFrame, train: Column, sampler: Sampler = Sampler(), block_bytes: int = 8 << 20
+    docs: DataFrame, train: Column, sampler: Sampler = Sampler(), block_bytes: int = 8 << 20, waves: int = 3
 ) -> DataFrame:
     """Learn from all rows for which ``train`` is true, and score every row.
 
@@ -48,6 +49,7 @@ def score_texts(
     and then one end mark. Each row gives ``doc_id``, ``held_out``, ``n_tokens``, the ``n_known`` of them
     that training saw, ``score`` (its log10 probability), ``perplexity``, ``train_tokens`` (of the corpus),
     and as a yardstick ``base_score``, its log10 probability under word counts with a half added to each.
+    ``block_bytes`` bounds the memory of a task, and more ``waves`` take less disk for the two large shuffles.
 
     A null or empty text is just the end mark, a null in ``train`` means held out, and null ids are passed
     on. Repeated rows each count and are each scored. Without training rows every token is the unknown word
@@ -55,23 +57,25 @@ def score_texts(
     """
     spark = docs.sparkSession
     texts = docs.select(documents.doc_id(), documents.text(), F.coalesce(train, F.lit(False)).alias("train"))
-    with Steps(compression="zstd") as steps:
+    with Steps(sparing_disk=True) as steps:
         blocks = steps.store(pack_blocks(texts, block_bytes))
         tokens = blocks.select(F.explode("lengths")).agg(F.sum("col")).first()[0] or 0
         shards = max(shuffle_partitions(spark), tokens // _TOKENS_PER_SHARD)
         words = GramCounts(blocks, 1, shards, steps)
-        pairs = GramCounts(blocks, 2, shards, steps, waves=2)
+        pairs = GramCounts(blocks, 2, shards, steps, waves)
 
         franchise = _Franchise(words, pairs, sampler, steps)
         for sweep in range(sampler.sweeps):
             franchise.reseat_contexts(sweep)
             franchise.reseat_parent(sweep)
-            free_finished_shuffles(spark)
 
-        answers = franchise.answers().withColumnRenamed("block", "asker").groupBy("asker")
         score_block = _block_scorer(sampler, shards, words.tokens + 0.5 * (words.types + 1))
-        scores = materialize(blocks.groupBy("block").cogroup(answers).applyInArrow(score_block, _SCORES))
-    return scores.select(
+        scored = []
+        for asking in (F.pmod(F.hash("block"), waves) == wave for wave in range(waves)):
+            answers = franchise.answers(asking).withColumnRenamed("block", "asker").groupBy("asker")
+            answered = blocks.where(asking).groupBy("block").cogroup(answers)
+            scored.append(materialize(answered.applyInArrow(score_block, _SCORES), spark))
+    return reduce(DataFrame.union, scored).select(
         *["doc_id", "held_out", "n_tokens", "n_known"],
         F.lit(words.tokens).cast("bigint").alias("train_tokens"),
         *["base_score", "score"],
@@ -80,10 +84,11 @@ def score_texts(
 
 
 class _Franchise:
-    """The seatings of all chains, as two tables whose arrays hold one number per chain.
+    """The seatings of all chains, as two tables with one number per chain. At first everyone sits alone.
 
-    A repeated pair has its ``tables``. A repeated word has the ``own_tables`` of the restaurant that it is
-    the context of, and its ``customers`` and ``tables`` in the parent. At first everyone sits alone.
+    Repeated pairs stay in their shards, with the customers that have ``joined`` another's table. A repeated
+    word is a row, with the ``own_tables`` of the restaurant that it is the context of, and its ``customers``
+    and ``tables`` in the parent. A word travels once to each shard, however many of its pairs it is in.
     """
 
     def __init__(self, words: GramCounts, pairs: GramCounts, sampler: Sampler, steps: Steps):
@@ -91,39 +96,43 @@ class _Franchise:
         self._parent_discount = sampler.discount or _estimated_discount(words)
         self._discount = sampler.discount or _estimated_discount(pairs)
         self._base = 1 / (words.types + 1)
+        nobody = F.array_repeat(F.lit(0).cast("bigint"), F.size("counts") * sampler.chains)
+        self._pairs = pairs.repeated.withColumn("joined", nobody)
+        listed = words.repeated.select("shard", F.posexplode(F.arrays_zip("words", "counts")))
+        rows = listed.select("shard", "pos", "col.*").toDF("shard", "place", "word", "count")
         alone = F.array_repeat("count", sampler.chains)
-        self._pairs = pairs.repeated.withColumn("tables", alone)
-        self._words = words.repeated.withColumns({"own_tables": alone, "customers": alone, "tables": alone})
+        self._words = rows.withColumns({"own_tables": alone, "customers": alone, "tables": alone})
         self._parent_customers = self._parent_tables = [words.tokens] * sampler.chains
 
     def reseat_contexts(self, sweep: int) -> None:
-        """Reseat each pair given its restaurant and the parent. Adaptive execution splits frequent words."""
-        restaurants = self._words.select(F.col("word").alias("context"), "own_tables")
-        dishes = self._words.select("word", self._each_chain(self._word_chance).alias("parent"))
-        placed = self._pairs.join(restaurants, "context").join(dishes, "word")
-        openness = self._each_chain(lambda n: self._openness(F.col("own_tables")[n] - F.col("tables")[n]))
-        customers = F.array_repeat("count", self._sampler.chains)
-        tables = _draw_tables(self._discount)(customers, openness, "parent", self._lot(sweep, level=2))
-        reseated = placed.withColumn("tables", tables).drop("own_tables", "parent")
+        """Reseat each repeated pair, given the tables of its restaurant and the parent's probabilities."""
+        news = self._words.select("word", "own_tables", self._each_chain(self._word_chance).alias("parent"))
+        needed = self._pairs.select("shard", F.explode(F.array_union("contexts", "words"))).toDF("asker", "word")
+        informed = self._pairs.drop("values").groupBy("shard").cogroup(needed.join(news, "word").groupBy("asker"))
+        reseat = _pair_sampler(self._sampler, self._discount, sweep)
+        reseated = informed.applyInArrow(reseat, f"{REPEATED}, joined array<bigint>, values array<double>")
         self._pairs = self._steps.store(reseated, replacing=self._pairs)
 
     def reseat_parent(self, sweep: int) -> None:
         """Send the parent one customer for each table of the contexts, and reseat each of its words."""
         chains, discount = range(self._sampler.chains), self._parent_discount
-        sharing = self._pairs.where(F.array_min("tables") < F.col("count"))
-        saved = self._each_chain(lambda n: F.sum(F.col("count") - F.col("tables")[n]))
-        as_context = sharing.groupBy(F.col("context").alias("word")).agg(saved.alias("saved_as_context"))
-        as_dish = sharing.groupBy("word").agg(saved.alias("saved_as_dish"))
-        words = self._words.join(as_context, "word", "left").join(as_dish, "word", "left")
+        by_shard = self._pairs.select("contexts", "words", "joined").mapInArrow(
+            partial(_joined_by_word, chains=len(chains)), "word bigint, at_own array<bigint>, at_others array<bigint>"
+        )
+
+        def summed(column: str) -> Column:
+            return self._each_chain(lambda n: F.sum(F.col(column)[n])).alias(column)
 
         def count_less(column: str) -> Column:
             return self._each_chain(lambda n: F.col("count") - F.zeroifnull(F.col(column)[n]))
 
-        seated = {"own_tables": count_less("saved_as_context"), "customers": count_less("saved_as_dish")}
-        words = words.withColumns(seated).drop("saved_as_context", "saved_as_dish")
+        joined = by_shard.groupBy("word").agg(summed("at_own"), summed("at_others"))
+        seated = {"own_tables": count_less("at_own"), "customers": count_less("at_others")}
+        words = self._words.join(joined, "word", "left").withColumns(seated).drop("at_own", "at_others")
         openness = self._each_chain(lambda n: self._parent_openness(n) - discount * F.col("tables")[n])
         base = F.array_repeat(F.lit(self._base), len(chains))
-        tables = _draw_tables(discount)("customers", openness, base, self._lot(sweep, level=1))
+        lot = F.xxhash64(F.lit(self._sampler.seed), F.lit(sweep), "word")
+        tables = _draw_tables(discount)("customers", openness, base, lot)
         self._words = self._steps.store(words.withColumn("tables", tables), replacing=self._words)
 
         def total(column: str) -> Column:
@@ -131,8 +140,8 @@ class _Franchise:
 
         self._parent_customers, self._parent_tables = self._words.agg(total("customers"), total("tables")).first()
 
-    def answers(self) -> DataFrame:
-        """What the blocks need to know, by ``order``.
+    def answers(self, asking: Column) -> DataFrame:
+        """What some blocks need to know, by ``order``.
 
         Of a word: its count, then per chain the share that its restaurant leaves to the parent, then per
         chain its probability in the parent. Of a pair: its count less the mean discount of its tables.
@@ -148,17 +157,13 @@ class _Franchise:
         )
         own_tables, chances = [F.col("own_tables")[n] for n in chains], [self._word_chance(n) for n in chains]
         words = self._words.withColumn("values", F.array(word_values(F.col("count"), own_tables, chances)))
-        mean_tables = sum(F.col("tables")[n] for n in chains) / len(chains)
-        pairs = self._pairs.withColumn("values", F.array(F.col("count") - self._discount * mean_tables))
-        first = self._word_counts.answer(words, unseen, single).withColumn("order", F.lit(1))
-        return first.union(self._pair_counts.answer(pairs, [0], [1 - self._discount]).withColumn("order", F.lit(2)))
+        pairs = self._pairs.withColumn("place", F.lit(0))
+        of_words = self._word_counts.answer(asking, words, unseen, single)
+        return of_words.union(self._pair_counts.answer(asking, pairs, [0.0], [1 - self._discount]))
 
     def _each_chain(self, value: Callable[[int], Column]) -> Column:
         return F.array(*map(value, range(self._sampler.chains)))
 
-    def _lot(self, sweep: int, level: int) -> Column:
-        return F.xxhash64(*map(F.lit, (self._sampler.seed, sweep, level)), "context", "word")
-
     def _openness[Number](self, tables: Number) -> Number:
         return self._sampler.strength + self._discount * tables
 
@@ -178,6 +183,38 @@ def _estimated_discount(counts: GramCounts) -> float:
     return (counts.singles + 1) / (counts.singles + 2 * counts.doubles + 3)
 
 
+def _pair_sampler(sampler: Sampler, discount: float, sweep: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def reseat(shard: pa.Table, news: pa.Table) -> pa.Table:
+        contexts, words, counts = (flat(shard[name])[:, None] for name in ("contexts", "words", "counts"))
+        news = news.sort_by("word")
+
+        def news_of(subjects: np.ndarray, name: str) -> np.ndarray:
+            return flat(news[name]).reshape(-1, sampler.chains)[np.searchsorted(news["word"], subjects.ravel())]
+
+        tables = counts - flat(shard["joined"]).reshape(-1, sampler.chains)
+        openness = sampler.strength + discount * (news_of(contexts, "own_tables") - tables)
+        lots = contexts * 5 + words + (sampler.seed << 32) + sweep * sampler.chains + np.arange(sampler.chains)
+        dishes = np.broadcast_arrays(counts, openness, news_of(words, "parent"), lots.view(np.uint64))
+        tables = Seating(discount).draw(*map(np.ravel, dishes)).reshape(tables.shape)
+        seating = one_row(joined=(counts - tables).ravel(), values=(counts - discount * tables).mean(axis=1))
+        return pa.table({name: shard[name] for name in shard.column_names} | seating)
+
+    return reseat
+
+
+def _joined_by_word(batches: Iterator[pa.RecordBatch], chains: int) -> Iterator[pa.RecordBatch]:
+    """Add up a shard's joining customers: those in each word's own restaurant, and those who order it."""
+    for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        joined = flat(shard["joined"]).reshape(-1, chains)
+        shared = joined.any(axis=1)
+        words, roles = np.unique([flat(shard[name])[shared] for name in ("contexts", "words")], return_inverse=True)
+        sums = np.zeros((2, len(words), chains), np.int64)
+        for own, role in zip(sums, roles):
+            np.add.at(own, role, joined[shared])
+        at_own, at_others = (lists(own.ravel(), np.arange(len(words) + 1) * chains) for own in sums)
+        yield pa.record_batch({"word": words, "at_own": at_own, "at_others": at_others})
+
+
 def _draw_tables(discount: float) -> Callable[..., Column]:
     """``Seating.draw`` for columns that hold one number per chain, and a column with each dish's lot."""
 
@@ -195,7 +232,7 @@ def _draw_tables(discount: float) -> Callable[..., Column]:
 def _block_scorer(sampler: Sampler, shards: int, base_total: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         def answered(order: int) -> tuple[np.ndarray, np.ndarray]:
-            values = flat(answers.filter(pc.field("order") == order).sort_by("shard")["values"])
+            values = unpacked(answers.filter(pc.field("order") == order).sort_by("shard")["values"], np.float64)
             return values, block_grams(block, order, shards).of_token
 
         word_values, word = answered(1)
