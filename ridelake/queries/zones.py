@@ -34,7 +34,8 @@ unquoted AS (
         FOR f IN [m.id, m.b, m.z, m.s]] AS texts
     FROM matched),
 typed AS (
-    SELECT [if(t NOT IN {MISSING_TEXTS_SQL} AND texts[1] ~ '\d{{1,18}}', t, NULL) FOR t IN texts] AS v
+    SELECT [if(t NOT IN {MISSING_TEXTS_SQL} AND regexp_full_match(texts[1], '\d{{1,18}}'), t, NULL)
+        FOR t IN texts] AS v
     FROM unquoted)
 SELECT v[1]::BIGINT AS locationid, v[2] AS borough, v[3] AS zone, v[4] AS service_zone,
     CASE WHEN locationid IS NULL THEN 'BAD_LINE'
