@@ -4,9 +4,7 @@ Unless they take other columns, these read the row's ``year`` and ``month``.
 """
 
 from collections.abc import Iterable
-from functools import reduce
 from itertools import groupby
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,11 +60,11 @@ def near_period(moment: Column, hours_before: int, hours_after: int) -> Column:
 
 def in_periods(periods: Iterable[Period]) -> Column:
     """Whether the row belongs to one of the months, in a form that prunes folders and row groups."""
-    years = (
-        (F.col("year") == year) & F.col("month").isin([period.month for period in months])
+    years = [
+        f"year = {year:d} AND month IN ({', '.join(f'{period.month:d}' for period in months)})"
         for year, months in groupby(sorted(periods), key=lambda period: period.year)
-    )
-    return reduce(or_, years, F.lit(False))
+    ]
+    return F.expr(" OR ".join(years) or "false")
 
 
 def source_filename() -> Column:

@@ -18,7 +18,7 @@ from ridelake.schemas import BIGINT, PERIOD, PERIOD_COLUMNS
 from ridelake.sources.lake import Lake
 from ridelake.sources.listing import list_objects
 from ridelake.sources.records import records_table
-from ridelake.sources.trips import count_raw_rows
+from ridelake.sources.trips import RawTrips
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ def audit_lake(lake: Lake, published: Iterable[Period] = ()) -> Audit:
     """
     spark, loaded = lake.spark, lake.ledger(curation.STAGE).finished
     periods = {*published, *loaded}
-    raw_rows = count_raw_rows(spark, lake.raw, periods)
+    raw_rows = RawTrips(spark, lake.raw, periods).row_counts()
     counted = (period._asdict() | {"raw_rows": raw_rows.get(period, 0)} for period in periods)
     raw_files = list_objects(spark, lake.raw).where(F.col("object_key").endswith(".parquet"))
     facts = union_parts(

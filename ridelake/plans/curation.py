@@ -5,12 +5,14 @@ drop their repeats, and are written where they land. It is recorded, or fails, b
 """
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ridelake import storage
 from ridelake.errors import JOB_FAILURES, MissingColumnsError, MissingDataError, RidelakeError, describe
 from ridelake.functions.periods import in_periods
 from ridelake.functions.text import parse_pickup_text
@@ -22,8 +24,8 @@ from ridelake.schemas import IDENTITY_COLUMNS
 from ridelake.session import run_together
 from ridelake.sources.lake import Lake
 from ridelake.sources.ledger import Finished, MonthRecord
-from ridelake.sources.monthly import is_half_written, month_folders, sample_files
-from ridelake.sources.trips import count_raw_rows, scan_trips, write_curated
+from ridelake.sources.monthly import month_folders, sample_files
+from ridelake.sources.trips import RawTrips, write_curated
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +51,8 @@ class Curation(MonthRecord):
 
 def raw_months(lake: Lake) -> list[Period]:
     """The months in the raw layer, in time order."""
-    return sorted(month_folders(lake.spark, lake.raw) or count_raw_rows(lake.spark, lake.raw))
+    raw = RawTrips(lake.spark, lake.raw)
+    return sorted(raw.folders or raw.row_counts())
 
 
 def backfill(lake: Lake, periods: Iterable[Period] | None = None) -> list[Curation]:
@@ -58,20 +61,32 @@ def backfill(lake: Lake, periods: Iterable[Period] | None = None) -> list[Curati
     A month without raw rows, or whose file is unreadable or lacks a column, is an ``ERROR``. A raw layer
     without month folders should be stored in order of months, so that each job skips the others' rows.
     """
-    spark, run = lake.spark, _Run(lake)
-    listed = set(raw_months(lake) if periods is None else periods)
-    pending = listed - run.ledger.finished.keys()
-    rows_read = count_raw_rows(spark, lake.raw, pending) if pending else {}
-
-    def curate(period: Period) -> Curation:
-        if is_half_written(spark, lake.raw, period):
+    run = _Run(lake)
+    listed = set(month_folders(lake.spark, lake.raw) if periods is None else periods)
+    takes_all = periods is None and not listed
+    raw = RawTrips(lake.spark, lake.raw, None if takes_all else listed - run.finished.keys())
+    rows_read = raw.row_counts()
+    listed |= rows_read.keys()
+    # Months whose files are alike share one plan, which is far cheaper than building one for each.
+    curated = cache(lambda types: curate_trips(raw.read_as(types), run.zones))
+
+    def trips_with(period: Period) -> DataFrame:
+        if period in raw.folders and storage.exists(lake.spark, f"{raw.folders[period]}/_temporary"):
             raise MissingDataError("not wholly landed")
-        raw = scan_trips(spark, lake.raw, periods=[period], required=IDENTITY_COLUMNS)
+        types = raw.types(period)
         if period not in rows_read:
             raise MissingDataError("no raw rows")
-        return run.store(period, raw, rows_read[period])
+        if lacking := types.lacking(IDENTITY_COLUMNS):
+            raise MissingColumnsError(lacking)
+        return curated(types)
 
-    return run.each_month(listed, pending, curate)
+    results, due = run.skip(listed & run.finished.keys()), {}
+    for period in listed - run.finished.keys():
+        try:
+            due[period] = trips_with(period)
+        except JOB_FAILURES as failure:
+            results.append(_failed(period, failure))
+    return _reported(results + run.store(due, rows_read))
 
 
 def backfill_legacy(lake: Lake, legacy: DataFrame) -> list[Curation]:
@@ -82,17 +97,16 @@ def backfill_legacy(lake: Lake, legacy: DataFrame) -> list[Curation]:
     """
     run = _Run(lake)
     rows_read = count_by_month(legacy)
-    pending = rows_read.keys() - run.ledger.finished.keys()
+    pending = rows_read.keys() - run.finished.keys()
     pickup = parse_pickup_text(F.col("pickup_datetime"))
     bad_times = count_by_month(clean_trips(legacy.where(in_periods(pending) & pickup.isNull())))
-    timed = legacy.withColumn("pickup_datetime", pickup)
-
-    def curate(period: Period) -> Curation:
-        if bad := bad_times.get(period):
-            return Curation(*period, ERROR, rows_read[period], bad_times=bad, error="unreadable pickup times")
-        return run.store(period, timed.where(in_periods([period])), rows_read[period])
-
-    return run.each_month(rows_read, pending, curate)
+    refused = [
+        Curation(*period, ERROR, rows_read[period], bad_times=count, error="unreadable pickup times")
+        for period, count in bad_times.items()
+    ]
+    trips = curate_trips(legacy.withColumn("pickup_datetime", pickup), run.zones)
+    stored = run.store(dict.fromkeys(pending - bad_times.keys(), trips), rows_read)
+    return _reported(run.skip(rows_read.keys() - pending) + refused + stored)
 
 
 def replace_reissued(lake: Lake, reissued: DataFrame) -> list[Curation]:
@@ -101,15 +115,12 @@ def replace_reissued(lake: Lake, reissued: DataFrame) -> list[Curation]:
     A month whose reissue has no usable row ends up empty. Other months' files are not touched.
     """
     run = _Run(lake)
-    in_force = {p: entry.revision for p, entry in run.ledger.finished.items() if entry.revision is not None}
+    in_force = {p: entry.revision for p, entry in run.finished.items() if entry.revision is not None}
     latest = latest_revisions(reissued)
     due = {p: revision for p, revision in latest.items() if p not in in_force or revision > in_force[p]}
-    rows_read = count_by_month(select_revisions(reissued, due))
-
-    def curate(period: Period) -> Curation:
-        return run.store(period, select_revisions(reissued, {period: due[period]}), rows_read[period], due[period])
-
-    return run.each_month(latest, due, curate)
+    rows = select_revisions(reissued, due)
+    stored = run.store(dict.fromkeys(due, curate_trips(rows, run.zones)), count_by_month(rows), due)
+    return _reported(run.skip(latest.keys() - due.keys()) + stored)
 
 
 def require_curated(months: list[Curation]) -> list[Curation]:
@@ -125,35 +136,45 @@ class _Run:
     def __init__(self, lake: Lake):
         self.lake = lake
         self.zones = lake.read_zones()
-        self.ledger = lake.ledger(STAGE)
-
-    def each_month(
-        self, listed: Iterable[Period], due: Iterable[Period], curate: Callable[[Period], Curation]
+        self._ledger = lake.ledger(STAGE)
+        self.finished = dict(self._ledger.finished)
+
+    def skip(self, periods: Collection[Period]) -> list[Curation]:
+        entries = (self.finished[period] for period in periods)
+        return [Curation(*entry.period, SKIPPED, entry.rows_read, entry.rows_kept) for entry in entries]
+
+    def store(
+        self,
+        due: Mapping[Period, DataFrame],
+        rows_read: Mapping[Period, int],
+        revisions: Mapping[Period, int] | None = None,
     ) -> list[Curation]:
-        """Curate the months that are due, side by side, and report the other listed ones as skipped."""
-
-        def attempt(period: Period) -> Curation:
+        """Write each month's part of its curated trips, and only then record it as finished.
+
+        The filter on the month passes through the deduplication to the scan, so a job reads no other month.
+        """
+        lake = self.lake
+        lake.recover()
+        with_files = sample_files(lake.spark, lake.curated, due)
+        lake.announce_change(due)
+
+        def store_month(period: Period) -> Curation:
+            written = Observation()
+            trips = due[period].where(in_periods([period])).observe(written, F.expr("count(*) AS kept"))
             try:
-                return curate(period)
+                write_curated(trips, lake.curated, [period])
+                entry = Finished(*period, rows_read[period], written.get["kept"], (revisions or {}).get(period))
+                self._ledger.record([entry])
             except JOB_FAILURES as failure:
-                missing = failure.columns if isinstance(failure, MissingColumnsError) else None
-                return Curation(*period, ERROR, missing_column=missing, error=describe(failure))
-
-        self.lake.recover()
-        finished = (self.ledger.finished[period] for period in set(listed).difference(due))
-        skipped = [Curation(*entry.period, SKIPPED, entry.rows_read, entry.rows_kept) for entry in finished]
-        return _reported(skipped + run_together(self.lake.spark, attempt, sorted(due)))
-
-    def store(self, period: Period, raw: DataFrame, rows_read: int, revision: int | None = None) -> Curation:
-        """Curate and write one month's raw rows, and only then record the month as finished."""
-        had_files = bool(sample_files(self.lake.spark, self.lake.curated, [period]))
-        self.lake.announce_change([period])
-        written = Observation()
-        trips = curate_trips(raw, self.zones).observe(written, F.count("*").alias("rows"))
-        write_curated(trips, self.lake.curated, [period])
-        rows_kept = written.get["rows"]
-        self.ledger.record([Finished(*period, rows_read, rows_kept, revision)])
-        return Curation(*period, CURATED, rows_read, rows_kept, had_leftovers=had_files)
+                return _failed(period, failure)
+            return Curation(*period, CURATED, entry.rows_read, entry.rows_kept, had_leftovers=period in with_files)
+
+        return run_together(lake.spark, store_month, sorted(due))
+
+
+def _failed(period: Period, failure: Exception) -> Curation:
+    missing = failure.columns if isinstance(failure, MissingColumnsError) else None
+    return Curation(*period, ERROR, missing_column=missing, error=describe(failure))
 
 
 def _reported(results: Iterable[Curation]) -> list[Curation]:

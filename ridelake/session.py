@@ -13,6 +13,7 @@ _SETTINGS = {
     # Jobs run the same stages for month after month, so their generated code is worth keeping and sharing.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Adaptive execution sizes shuffle partitions and output files, and splits hot join keys and months.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -32,6 +33,9 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         options |= {
             "spark.master": f"local[{local_cores}]",
             "spark.driver.memory": f"{max(local_cores, 2)}g",
+            # Batch jobs want throughput and not short pauses, and a small task should not claim a huge page.
+            "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.files.openCostInBytes": "512k",
             "spark.sql.files.maxPartitionBytes": "32m",
             "spark.sql.shuffle.partitions": str(local_cores),

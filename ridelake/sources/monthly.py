@@ -57,11 +57,6 @@ def has_month_folders(spark: SparkSession, root: str) -> bool:
     return storage.last_match(spark, f"{root}/year=*") is not None
 
 
-def is_half_written(spark: SparkSession, root: str, period: Period) -> bool:
-    """Whether a Spark job is writing into the month's folder, or was when it got killed."""
-    return any(storage.exists(spark, f"{path}/_temporary") for path in month_folders(spark, root, [period]).values())
-
-
 def sample_files(spark: SparkSession, root: str, periods: Collection[Period] | None = None) -> dict[Period, str]:
     """One data file of each of the given months, or of all, that has any."""
     folders = month_folders(spark, root, periods)
@@ -96,7 +91,7 @@ def scan_months(
             reader = spark.read.schema(schema).options(basePath=base, pathGlobFilter="*.parquet")
             parts.append(reader.parquet(*folders.values()))
             served.update(folders)
-    return reduce(DataFrame.union, parts).select(schema.names) if parts else empty_table(spark, schema)
+    return reduce(DataFrame.union, parts).to(schema) if parts else empty_table(spark, schema)
 
 
 def overwrite_months(rows: DataFrame, root: str) -> None:
@@ -155,8 +150,7 @@ def finish_rewrites(spark: SparkSession, root: str, schema: StructType) -> None:
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    month = F.col("month").cast("string")
-    padded = rows.withColumn("month", F.lpad(month, F.greatest(F.length(month), F.lit(2)), "0"))
+    padded = rows.withColumn("month", F.expr("lpad(string(month), greatest(length(string(month)), 2), '0')"))
     ordered = padded.sortWithinPartitions(*PERIOD_COLUMNS, *{"pickup_datetime"}.intersection(rows.columns))
     return ordered.write.partitionBy(*PERIOD_COLUMNS).option("compression", "snappy")
 

@@ -8,15 +8,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ridelake import schemas, storage
-from ridelake.errors import MissingColumnsError, MissingDataError
+from ridelake.errors import MissingDataError
 from ridelake.functions.periods import in_periods
 from ridelake.operators.tables import count_by_month, union_parts
 from ridelake.period import Period
 from ridelake.schemas import PERIOD_COLUMNS
 from ridelake.session import session_with
 from ridelake.sources.delivered import FileTypes
-from ridelake.sources.monthly import has_month_folders, sample_files, scan_months, stored_months, write_months
-from ridelake.sources.records import empty_table
+from ridelake.sources.monthly import has_month_folders, month_folders, scan_months, stored_months, write_months
+
+
+class RawTrips:
+    """The raw trips at a path, of the given months or all. A missing path has no rows.
+
+    ``year`` and ``month`` may be columns in the files, or the names of ``folders`` that each have their own
+    column types.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, periods: Collection[Period] | None = None):
+        self._spark, self._path, self._periods = spark, path, periods
+        self._is_flat = not has_month_folders(spark, path) and storage.exists(spark, path)
+        self._flat_types = self._types_in(path) if self._is_flat else FileTypes()
+        self.folders = {} if self._is_flat else month_folders(spark, path, periods)
+
+    def types(self, period: Period) -> FileTypes:
+        """How a month's files store their columns."""
+        return self._types_in(self.folders[period]) if period in self.folders else self._flat_types
+
+    def read(self, columns: Sequence[str] = schemas.TRIP_COLUMNS) -> DataFrame:
+        """Some columns in their declared types. A column that a file lacks is null."""
+        layouts = defaultdict(list)
+        for period in self.folders:
+            layouts[self.types(period)].append(period)
+        session = reduce(lambda spark, types: types.session(spark), layouts, self._spark)
+        parts = [RawTrips(session, self._path, months).read_as(types, columns) for types, months in layouts.items()]
+        return union_parts(*parts) if parts else self.read_as(self._flat_types, columns)
+
+    def read_as(self, types: FileTypes, columns: Sequence[str] = schemas.TRIP_COLUMNS) -> DataFrame:
+        """Like ``read``, for a caller that will pick out only months with these types."""
+        declared = StructType([schemas.RAW_TRIPS[name] for name in dict.fromkeys([*columns, *PERIOD_COLUMNS])])
+        stored = self._scan(types.session(self._spark), types.as_stored(declared))
+        return types.converted(stored, declared).drop(*set(PERIOD_COLUMNS).difference(columns))
+
+    def row_counts(self) -> dict[Period, int]:
+        """The rows of each month that has any, in time order. Unreadable files are left to whoever reads them."""
+        tolerant = session_with(self._spark, {"spark.sql.files.ignoreCorruptFiles": not self._is_flat})
+        return count_by_month(self._scan(tolerant, schemas.PERIOD))
+
+    def _scan(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        if not self._is_flat:
+            return scan_months(spark, self._path, schema, self._periods)
+        rows = spark.read.schema(schema).parquet(self._path)
+        return rows if self._periods is None else rows.where(in_periods(self._periods))
+
+    def _types_in(self, folder: str) -> FileTypes:
+        return FileTypes.of(self._spark, storage.any_parquet_file(self._spark, folder))
 
 
 def scan_trips(
@@ -24,45 +70,9 @@ def scan_trips(
     path: str,
     columns: Sequence[str] = schemas.TRIP_COLUMNS,
     periods: Collection[Period] | None = None,
-    required: Sequence[str] = (),
 ) -> DataFrame:
-    """Read some columns of raw trips, for the given months or all. A missing path gives no rows.
-
-    ``year`` and ``month`` may be folder names or columns in the files. Each month's folder is read in the
-    types of its own files. A column that they lack is null, or ``MissingColumnsError`` if it is ``required``.
-    """
-    declared = StructType([schemas.RAW_TRIPS[name] for name in dict.fromkeys([*columns, *PERIOD_COLUMNS])])
-
-    def checked_types(file: str | None) -> FileTypes:
-        types = FileTypes.of(spark, file)
-        if file and (lacking := types.lacking(required)):
-            raise MissingColumnsError(lacking)
-        return types
-
-    if has_month_folders(spark, path):
-        layouts = defaultdict(list)
-        for period, file in sample_files(spark, path, periods).items():
-            layouts[checked_types(file)].append(period)
-        spark = reduce(lambda session, types: types.session(session), layouts, spark)
-        parts = [
-            types.converted(scan_months(spark, path, types.as_stored(declared), months), declared)
-            for types, months in layouts.items()
-        ]
-    elif storage.exists(spark, path):
-        types = checked_types(storage.any_parquet_file(spark, path))
-        trips = types.converted(types.session(spark).read.schema(types.as_stored(declared)).parquet(path), declared)
-        parts = [trips if periods is None else trips.where(in_periods(periods))]
-    else:
-        parts = []
-    return union_parts(*parts or [empty_table(spark, declared)]).select(*columns)
-
-
-def count_raw_rows(spark: SparkSession, path: str, periods: Collection[Period] | None = None) -> dict[Period, int]:
-    """The rows of each month that has any, in time order. Unreadable files are left to whoever reads them."""
-    if has_month_folders(spark, path):
-        tolerant = session_with(spark, {"spark.sql.files.ignoreCorruptFiles": True})
-        return count_by_month(scan_months(tolerant, path, schemas.PERIOD, periods))
-    return count_by_month(scan_trips(spark, path, PERIOD_COLUMNS, periods))
+    """Read some columns of the ``RawTrips`` at a path, for the given months or all."""
+    return RawTrips(spark, path, periods).read(columns)
 
 
 def scan_merged(spark: SparkSession, *paths: str, schema: StructType | None = None) -> DataFrame:
@@ -95,4 +105,4 @@ def scan_period(
 
 def write_curated(trips: DataFrame, root: str, periods: Collection[Period]) -> None:
     """Store curated trips as Snappy Parquet by year and month, replacing only the given months."""
-    write_months(trips.select(schemas.CURATED_TRIPS.names), root, periods)
+    write_months(trips.to(schemas.CURATED_TRIPS), root, periods)
