@@ -18,6 +18,8 @@ from ridelake.scratch import Steps, materialize
 from ridelake.session import shuffle_partitions
 
 _STEPS_PER_CHECK = 6
+# Smaller changes drown in the rounding of doubles.
+_FINEST_TOLERANCE = 1e-14
 
 
 def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -26,6 +28,8 @@ def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1
     Random jumps go to all locations equally, as does the whole score of one without departures. The
     scores add up to 1, and their errors to at most ``tolerance``.
     """
+    if not 0 <= damping < 1 or tolerance < _FINEST_TOLERANCE / (1 - damping):
+        raise ValueError("the scores cannot converge with this damping and tolerance")
     routes = _route_counts(trips)
     nodes = materialize(location_traffic(routes))
     location, score = F.col("locationid"), F.col("score")
