@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept, and the data folder
 first four return the rows that stay, with their columns unchanged, and all give no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.llm.decontamination import drop_contaminated
@@ -14,6 +16,7 @@ from ridelake.llm.near_duplicates import drop_near_duplicates
 from ridelake.llm.queries import SOURCE_WEIGHTS
 from ridelake.llm.tables import read_table
 from ridelake.scratch import Steps
+from ridelake.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +71,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = steps.store(stage(spark, docs, sf_dir), replacing=docs)
         return steps.hand_over(docs)
+
+
+def main() -> None:
+    """Write the mix of a data folder to a new folder, in training order."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    parser.add_argument("--local-cores", type=int, help="run on this machine with so many cores")
+    args = parser.parse_args()
+    run(build_session(args.local_cores), args.data).sort("slot", "offset").write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
