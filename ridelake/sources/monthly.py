@@ -91,7 +91,7 @@ def scan_months(
             reader = spark.read.schema(schema).options(basePath=base, pathGlobFilter="*.parquet")
             parts.append(reader.parquet(*folders.values()))
             served.update(folders)
-    return reduce(DataFrame.union, parts).to(schema) if parts else empty_table(spark, schema)
+    return reduce(DataFrame.union, parts).selectExpr(*schema.names) if parts else empty_table(spark, schema)
 
 
 def overwrite_months(rows: DataFrame, root: str) -> None:
