@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.trips import is_shared
 from ridelake.operators.tables import union_parts
-from ridelake.schemas import MONTHLY_TOTALS, PERIOD_COLUMNS
+from ridelake.schemas import MARTS, PERIOD_COLUMNS
 
 MEASURES = ("trips", "revenue", "miles", "shared_trips")
 
@@ -35,17 +35,14 @@ _STACKED_COLUMNS = (
 
 def trip_totals(trips: DataFrame, *keys: Column | str) -> DataFrame:
     """``trips``, ``revenue``, ``miles`` and ``shared_trips`` per key, from trips with a ``total_fare``."""
-    return trips.groupBy(*keys).agg(
-        F.count("*").alias("trips"),
-        F.sum("total_fare").alias("revenue"),
-        F.sum("trip_miles").alias("miles"),
-        F.count_if(is_shared(F.col("shared_request_flag"))).alias("shared_trips"),
-    )
+    return trips.groupBy(*keys).agg(*_measures())
 
 
 def monthly_totals(curated: DataFrame) -> DataFrame:
-    """Totals per month, platform, hour and pickup zone: the coarsest grain that all marts share."""
-    return trip_totals(curated, *(name for name in MONTHLY_TOTALS.names if name not in MEASURES))
+    """A month's totals per platform and hour, and ``by_zone``: a few hundred rows that feed all four marts."""
+    hours, zones = [*PERIOD_COLUMNS, "platform", "hour"], [*PERIOD_COLUMNS, "pickup_borough", "pickup_zone"]
+    both = curated.groupingSets([hours, zones], *dict.fromkeys(hours + zones))
+    return both.agg((F.grouping("hour") == 1).alias("by_zone"), *_measures())
 
 
 def roll_up(totals: DataFrame, *keys: str) -> DataFrame:
@@ -110,6 +107,11 @@ MART_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+def derive_mart(monthly: DataFrame, name: str) -> DataFrame:
+    """A mart from the half of the ``monthly_totals`` that has its keys."""
+    return MART_BUILDERS[name](monthly.where(F.col("by_zone") == ("platform" not in MARTS[name].names)))
+
+
 def mart_order(name: str) -> list[Column]:
     """The order in which a mart is stored and shown."""
     return {
@@ -135,3 +137,12 @@ def stack_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
     shared_names = {"total_trips": "trips", "total_revenue": "revenue"}
     parts = (rows.withColumn("mart", F.lit(name)) for name, rows in marts.items())
     return union_parts(*(part.withColumnsRenamed(shared_names) for part in parts)).select(*_STACKED_COLUMNS)
+
+
+def _measures() -> list[Column]:
+    return [
+        F.count("*").alias("trips"),
+        F.sum("total_fare").alias("revenue"),
+        F.sum("trip_miles").alias("miles"),
+        F.count_if(is_shared(F.col("shared_request_flag"))).alias("shared_trips"),
+    ]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.periods import in_periods
-from ridelake.operators.tables import group_by_month
+from ridelake.operators.tables import group_by_month, one_file_per_month
 from ridelake.period import Period
 from ridelake.scratch import Steps
 from ridelake.sources.lake import Lake
@@ -49,12 +49,15 @@ class Changes:
 
         ``sums`` names the columns that its readers add up over rows that are otherwise equal.
         """
+
+        def laid_out(derived: DataFrame, periods: list[Period]) -> DataFrame:
+            return one_file_per_month(derived) if sums and len(periods) > 1 else group_by_month(derived, periods)
+
         if self.replaced:
-            derived = derive(self.lake.read_curated(self.replaced))
-            write_months(group_by_month(derived, self.replaced), root, self.replaced)
+            write_months(laid_out(derive(self.lake.read_curated(self.replaced)), self.replaced), root, self.replaced)
         if self.extended:
             derived = derive(self.appended.trips.where(in_periods(self.extended)))
-            append_months(group_by_month(derived, self.extended), root)
+            append_months(laid_out(derived, self.extended), root)
             if sums and self.due_for_folding:
                 self._fold(scan_months(self.lake.spark, root, derived.schema, self.due_for_folding), root, sums)
 

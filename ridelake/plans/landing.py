@@ -96,7 +96,7 @@ def _copy(lake: Lake, source: str, period: Period, size_mb: float | None) -> Att
     try:
         if not storage.exists(lake.spark, file):
             raise MissingDataError(f"{file} does not exist")
-        read_delivered(lake.spark, file).write.mode("overwrite").parquet(f"{lake.raw}/{period.folder}")
+        storage.unmarked(read_delivered(lake.spark, file).write).parquet(f"{lake.raw}/{period.folder}", "overwrite")
     except JOB_FAILURES as failure:
         error = describe(failure)
     return Attempt(

@@ -5,7 +5,7 @@ its totals, so one that is delivered twice counts once. Only trips that a stream
 """
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelake import storage
-from ridelake.operators.marts import MART_BUILDERS, MEASURES, monthly_totals, preview
+from ridelake.operators.marts import MEASURES, derive_mart, monthly_totals, preview
 from ridelake.operators.tables import one_file_per_month
 from ridelake.period import Period
 from ridelake.plans.changes import Appended, Changes, catch_up
 from ridelake.schemas import MARTS
-from ridelake.scratch import materialize
 from ridelake.session import run_together
 from ridelake.sources.lake import Lake
 from ridelake.sources.ledger import Finished
@@ -57,7 +56,7 @@ def build_marts(lake: Lake, year: int | None = None, month: int | None = None) -
         update_marts(lake, everything=True)
     else:
         root = lake.month_marts
-        write_marts(materialize(monthly_totals(trips)), root)
+        write_marts(monthly_totals(trips), root)
 
     marts = {name: scan_mart(lake.spark, root, name) for name in MARTS}
     count = marts["platform_by_year"].agg(F.zeroifnull(F.sum("total_trips"))).first()[0]
@@ -96,6 +95,16 @@ def merge_into_marts(lake: Lake, curated: DataFrame, periods: Collection[Period]
     log.info("merged %d months into the marts", len(periods))
 
 
-def write_marts(totals: DataFrame, root: str, names: Iterable[str] = tuple(MARTS)) -> None:
-    """Derive the named marts from totals and replace the stored ones."""
-    run_together(totals.sparkSession, lambda name: write_mart(MART_BUILDERS[name](totals), root, name), names)
+def write_marts(monthly: DataFrame, root: str) -> None:
+    """Derive all four marts from monthly totals, which are computed or read once, and replace the stored ones."""
+    # Totals grow with months and zone names but not with trips. In one partition no mart needs a shuffle.
+    totals = monthly.repartition(1).persist()
+
+    def write(name: str) -> None:
+        write_mart(derive_mart(totals.coalesce(1), name), root, name)
+
+    try:
+        totals.count()
+        run_together(totals.sparkSession, write, MARTS)
+    finally:
+        totals.unpersist()

@@ -164,7 +164,7 @@ def publish_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the marts and the load log, publish all dashboard tables from them and return the tiles."""
     lake = Lake.fresh(spark)
     curated = curate_trips(inputs.raw(spark, data_dir), inputs.zones(spark, data_dir))
-    write_marts(materialize(marts.monthly_totals(curated)), lake.marts)
+    write_marts(marts.monthly_totals(curated), lake.marts)
     append_ingest_log(read_table(spark, data_dir, "ingest_log"), lake.log)
     return publish_dashboard(lake)["tiles"].select("tab", "tile", "value")
 

@@ -11,12 +11,13 @@ from ridelake.queries import inputs
 from ridelake.queries.inputs import CURATED_SQL, TRIPS_SQL
 from ridelake.schemas import MARTS
 from ridelake.sources.lake import Lake
+from ridelake.sources.marts import write_mart
 from ridelake.sources.monthly import stored_months
 
 
 def _stored(name: str, totals: DataFrame) -> DataFrame:
     lake = Lake.fresh(totals.sparkSession)
-    mart_jobs.write_marts(totals, lake.marts, [name])
+    write_mart(marts.MART_BUILDERS[name](totals), lake.marts, name)
     return lake.read_mart(name)
 
 

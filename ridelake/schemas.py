@@ -5,6 +5,7 @@ widens narrower integers, so files whose layout has drifted still read as one ta
 """
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -96,8 +97,10 @@ STORED_MARTS = struct(
     struct(trips=BIGINT, revenue=DOUBLE, avg_fare=DOUBLE, avg_miles=DOUBLE, shared_trips=BIGINT, rank=INT),
 )
 
+# Every trip counts once by platform and hour, and once ``by_zone``. The other pair of columns is null.
 MONTHLY_TOTALS = struct(
     PERIOD,
+    by_zone=BooleanType(),
     platform=STRING,
     hour=INT,
     pickup_borough=STRING,

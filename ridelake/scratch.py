@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.errors import RidelakeError
 from ridelake.session import session_with
-from ridelake.storage import OwnFolder
+from ridelake.storage import OwnFolder, unmarked
 
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
@@ -82,5 +82,5 @@ class Steps:
 
 
 def _store(rows: DataFrame, folder: OwnFolder, reader: SparkSession, compression: str | None = None) -> DataFrame:
-    rows.write.parquet(folder.path, mode="append", compression=compression)
+    unmarked(rows.write).parquet(folder.path, mode="append", compression=compression)
     return reader.read.schema(rows.schema).parquet(folder.path)

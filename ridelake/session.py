@@ -1,5 +1,6 @@
 """Starting a Spark session, and running independent Spark jobs side by side in one."""
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -19,6 +20,10 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Batch jobs want throughput, not short pauses.
+_THROUGHPUT_HEAP = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:InitialRAMPercentage=6"
+# Without its native library, Hadoop starts a chmod process for every local file and folder that it creates.
+_CHEAP_FORKS = " -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
 
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -33,8 +38,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         options |= {
             "spark.master": f"local[{local_cores}]",
             "spark.driver.memory": f"{max(local_cores, 2)}g",
-            # Batch jobs want throughput and not short pauses, and a small task should not claim a huge page.
-            "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
+            "spark.driver.defaultJavaOptions": _THROUGHPUT_HEAP + _CHEAP_FORKS,
+            # Each aggregation and sort claims a page at once, however few rows it gets.
             "spark.buffer.pageSize": "2m",
             "spark.sql.files.openCostInBytes": "512k",
             "spark.sql.files.maxPartitionBytes": "32m",
@@ -59,7 +64,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def run_together[Item, Result](
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 16
 ) -> list[Result]:
     """Submit ``job`` for several items at a time, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(at_once) as pool:

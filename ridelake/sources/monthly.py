@@ -152,7 +152,7 @@ def finish_rewrites(spark: SparkSession, root: str, schema: StructType) -> None:
 def _writer(rows: DataFrame) -> DataFrameWriter:
     padded = rows.withColumn("month", F.expr("lpad(string(month), greatest(length(string(month)), 2), '0')"))
     ordered = padded.sortWithinPartitions(*PERIOD_COLUMNS, *{"pickup_datetime"}.intersection(rows.columns))
-    return ordered.write.partitionBy(*PERIOD_COLUMNS).option("compression", "snappy")
+    return storage.unmarked(ordered.write).partitionBy(*PERIOD_COLUMNS).option("compression", "snappy")
 
 
 def _require_padded_folders(spark: SparkSession, root: str) -> None:

@@ -92,6 +92,11 @@ def parent(path: str) -> str:
     return path.rpartition("/")[0]
 
 
+def unmarked(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make the writer skip its ``_SUCCESS`` file, for tables whose readers never look for one."""
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+
+
 def appending(writer: DataFrameWriter) -> DataFrameWriter:
     """Make the writer append its own files and no others.
 

@@ -9,7 +9,8 @@ from tests.builders import FEBRUARY, JANUARY, NAN, distinct_trips, raw, rows_of,
 
 
 def totals_of(spark, zones, rows):
-    return marts.monthly_totals(cleaning.curate_trips(raw(spark, rows), zones))
+    curated = cleaning.curate_trips(raw(spark, rows), zones)
+    return marts.trip_totals(curated, "year", "month", "platform", "pickup_borough", "pickup_zone")
 
 
 def test_the_filters_drop_exactly_the_rows_that_have_a_rejection_reason(spark):

@@ -11,7 +11,7 @@ import pytest
 from ridelake import Lake, schemas, scratch, storage
 from ridelake.errors import InvalidZoneListError, MissingDataError, RidelakeError
 from ridelake.operators.cleaning import curate_trips
-from ridelake.operators.marts import borough_stats, monthly_totals
+from ridelake.operators.marts import derive_mart, monthly_totals
 from ridelake.sources import monthly
 from ridelake.sources.ingest_log import append_ingest_log, parse_log_files, scan_ingest_log
 from ridelake.sources.ledger import Finished
@@ -97,7 +97,7 @@ def test_an_append_does_not_publish_what_a_killed_job_left_behind(spark, tmp_pat
 
 def test_a_mart_is_one_ordered_file_however_often_it_is_written(spark, zones, tmp_path):
     rows = [trip(), *distinct_trips(3, pulocationid=2), *distinct_trips(2, pulocationid=99)]
-    mart = borough_stats(monthly_totals(curate_trips(raw(spark, rows), zones)))
+    mart = derive_mart(monthly_totals(curate_trips(raw(spark, rows), zones)), "borough_stats")
     for _ in range(2):
         write_mart(mart, str(tmp_path), "borough_stats")
     (file,) = data_files(tmp_path)
