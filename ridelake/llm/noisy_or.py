@@ -59,6 +59,12 @@ def logistic(logits: np.ndarray | float) -> np.ndarray:
     return np.exp(-hazard(-logits))
 
 
+def lone_gain(positive: np.ndarray, occurrences: np.ndarray, positive_share: float) -> np.ndarray:
+    """What a feature would add to the log likelihood of bags that hold it, beside nothing but the leak."""
+    all_miss = np.log1p(-np.mean(_TRIED_CHANCES)) * occurrences
+    return np.where(positive, np.log((1 - (1 - positive_share) * np.exp(all_miss)) / positive_share), all_miss)
+
+
 def fit_noisy_or(bags: Bags, features: int, least_gain: float, iterations: int = 400) -> NoisyOr:
     """Choose the features that each add ``least_gain`` to the log likelihood, then maximise it by Adam."""
     chosen = np.repeat(_choose_features(bags, features, least_gain), 2)

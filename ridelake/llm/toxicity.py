@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm import arrays, documents
-from ridelake.llm.noisy_or import Bags, NoisyOr, fit_noisy_or, logistic
+from ridelake.llm.noisy_or import Bags, NoisyOr, fit_noisy_or, logistic, lone_gain
 from ridelake.llm.sampling import sample_per_label
 from ridelake.scratch import Steps
 
@@ -42,14 +42,14 @@ def fit_toxicity_model(
 
     ``labels`` has ``doc_id`` and ``toxic``. Labels with a null, or without a document, are ignored, and an
     id is toxic if any of its labels says so. Without toxic examples, all scores stay near 0.
-    The classifier chooses among the ``candidates`` features that lean most clearly towards toxic texts.
+    The classifier chooses among the ``candidates`` most promising words and stems.
     """
     marks = labels.dropna(subset=["doc_id", "toxic"]).groupBy(documents.doc_id())
     drawn = sample_per_label(marks.agg((F.max(F.col("toxic").cast("int")) > 0).alias("label")), max_rows)
     texts = docs.select(documents.doc_id(), documents.text()).join(F.broadcast(drawn), "doc_id")
     with Steps() as steps:
         sample = steps.store(_discount_copies(texts.drop("doc_id").distinct()))
-        hashes = _leaning_features(sample, candidates)
+        hashes = _promising_features(sample, candidates)
         classifier = fit_noisy_or(_collect_bags(sample, hashes), len(hashes), least_gain)
     weights = classifier.weights.reshape(-1, 2)
     used = weights.any(axis=1)
@@ -150,29 +150,26 @@ def _discount_copies(sample: DataFrame) -> DataFrame:
     return sample.withColumn("family", family).withColumn("vote", 1 / copies)
 
 
-def _leaning_features(sample: DataFrame, candidates: int) -> np.ndarray:
-    """The features whose share of toxic texts exceeds the sample's by the largest likelihood ratio."""
+def _promising_features(sample: DataFrame, candidates: int) -> np.ndarray:
+    """The features that explain the labels best by themselves. No word that clean texts abound in is one."""
+    texts = sample.select("text", "label", (F.col("vote") * F.col("weight")).alias("weight"))
+    toxic, total = texts.agg(F.sum(F.when(F.col("label"), F.col("weight"))), F.sum("weight")).first()
+    share = ((toxic or 0) + 0.5) / ((total or 0) + 1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches, 2 << 20):
             sentences = _Sentences(batch["text"])
             sentence, hashes = map(np.concatenate, zip(*sentences.features()))
             codes, distinct = pd.factorize(hashes.view(np.int64))
-            pairs = arrays.sorted_counts(sentences.text_of[sentence] << 32 | codes)[0]
-            sums = {
-                name: np.bincount(pairs & 0xFFFFFFFF, batch[name].to_numpy()[pairs >> 32]).astype(float)
-                for name in ("vote", "toxic")
-            }
-            yield pa.record_batch({"feature": distinct} | sums)
-
-    votes = sample.select("text", "vote", (F.col("vote") * F.col("label").cast("int")).alias("toxic"))
-    usual = votes.agg((F.zeroifnull(F.sum("toxic")) + 0.5) / (F.zeroifnull(F.sum("vote")) + 1)).first()[0]
-    counted = votes.mapInArrow(count, "feature bigint, vote double, toxic double").groupBy("feature")
-    counted = counted.agg(F.sum("vote").alias("vote"), (F.sum("toxic") / F.sum("vote")).alias("share"))
-    share = F.col("share")
-    divergence = share * F.log(share / usual) + F.zeroifnull((1 - share) * F.log((1 - share) / (1 - usual)))
-    best = counted.where(share > usual).orderBy(F.round(F.col("vote") * divergence, 6).desc(), "feature")
-    return np.sort(np.array([row.feature for row in best.take(candidates)], np.int64).view(np.uint64))
+            pairs, occurrences = arrays.sorted_counts(sentences.text_of[sentence] << 32 | codes)
+            label, weight = (np.asarray(batch[name])[pairs >> 32] for name in ("label", "weight"))
+            gains = np.bincount(pairs & 0xFFFFFFFF, weight * lone_gain(label, occurrences, share))
+            yield pa.record_batch({"feature": distinct, "gain": gains.astype(float)})
+
+    features = texts.mapInArrow(add_gains, "feature bigint, gain double").groupBy("feature")
+    gains = features.agg(F.round(F.sum("gain"), 6).alias("gain")).where("gain > 0")
+    best = gains.orderBy(F.desc("gain"), "feature").take(candidates)
+    return np.sort(np.array([row.feature for row in best], np.int64).view(np.uint64))
 
 
 def _collect_bags(sample: DataFrame, hashes: np.ndarray) -> Bags:
