@@ -82,7 +82,8 @@ def _confirm(hits: DataFrame, item_seeds: DataFrame) -> DataFrame:
     paired = by_seed.attach(by_seed.totals().join(expected, "seed"))
 
     bits = (F.expr(f"shiftleft(int(context[{at}] = expected[{at}]), {at})") for at in range(len(_CONTEXT)))
-    paired = paired.withColumn("agreement", reduce(Column.bitwiseOR, bits))
+    # The generator keeps Spark from copying the whole comparison into each of the windows below.
+    paired = paired.withColumn("agreement", F.explode(F.array(reduce(Column.bitwiseOR, bits))))
     windows = ((2**WINDOW - 1) << start for start in range(len(_CONTEXT) - WINDOW + 1))
     matches = F.greatest(*(F.bit_count(F.col("agreement").bitwiseAND(window)) for window in windows))
     confirmed = paired.withColumn("matches", matches).where("matches >= needed")
