@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm import documents
-from ridelake.llm.arrays import GOLDEN, run_sums, slices, sorted_counts
+from ridelake.llm.arrays import GOLDEN, flat, one_row, run_sums, slices, sorted_counts
 from ridelake.llm.sampling import sample_per_label
 
 UNDETERMINED = "und"
 
+_LETTER = r"\p{L}"
+_FITTED = "languages array<string>, buckets array<bigint>, weights array<float>, temperature double"
 _LONGEST_GRAM = 3
 _BUCKET_BITS = 18
 _BUCKETS = 1 << _BUCKET_BITS
@@ -58,28 +60,23 @@ class LanguageModel:
     idf: np.ndarray
     buckets: np.ndarray
     weights: np.ndarray
-    temperature: float
+    temperature: float = 1.0
 
 
 def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a language or without a letter teach nothing."""
     rows = labelled.select(documents.text(), F.col("lang").cast("string").alias("label")).dropna()
     idf = _inverse_document_frequencies(rows)
-    sample = sample_per_label(rows, training.max_rows, training.max_bytes).toArrow()
-    sample = sample.filter(_has_letter(sample["text"])).sort_by([("label", "ascending"), ("text", "ascending")])
-    languages = tuple(pc.unique(sample["label"]).to_pylist())
 
-    random = np.random.default_rng(training.seed)
-    fitted, held_back = [], []
-    for label, language in enumerate(languages):
-        texts = sample.filter(pc.field("label") == language)["text"].to_pylist()
-        excerpts = [_excerpt(text, random) for text in texts]
-        for number, pair in enumerate(zip(_examples(texts, label, idf), _examples(excerpts, label, idf))):
-            (held_back if number % 8 == 7 else fitted).extend(pair)
+    def fit(sample: pa.Table) -> pa.Table:
+        return _fit_sample(sample, idf, training)
 
-    weights = _follow_the_regularised_leader(fitted, len(languages), training, random)
-    buckets = np.flatnonzero(weights.any(axis=1))
-    return LanguageModel(languages, idf, buckets, weights[buckets], _temperature(held_back, weights))
+    # The optimiser is sequential, so the bounded sample goes to one task.
+    sample = sample_per_label(rows, training.max_rows, training.max_bytes).where(F.col("text").rlike(_LETTER))
+    fitted = sample.groupBy().applyInArrow(fit, _FITTED).toArrow()
+    languages, buckets = tuple(flat(fitted["languages"])), flat(fitted["buckets"])
+    weights = flat(fitted["weights"]).reshape(len(buckets), len(languages))
+    return LanguageModel(languages, idf, buckets, weights, *fitted["temperature"].to_pylist())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -99,7 +96,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     A model that learned no language has no ground to doubt a text, and rejects only those without a letter.
     """
     if not model.languages:
-        return docs.where(documents.text().rlike(r"\p{L}"))
+        return docs.where(documents.text().rlike(_LETTER))
     return docs.where(F.nullif(_guess(model).score, F.lit(0.0)) >= min_score)
 
 
@@ -127,8 +124,8 @@ def _guess(model: LanguageModel) -> Column:
     return F.arrow_udf(guess, "lang string, score double")(documents.text())
 
 
-def _has_letter(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
 
 
 def _gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -171,6 +168,22 @@ def _inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + texts[-1]) / (1 + texts[:-1]))).astype(np.float32)
 
 
+def _fit_sample(sample: pa.Table, idf: np.ndarray, training: Training) -> pa.Table:
+    languages = sorted(pc.unique(sample["label"]).to_pylist())
+    random = np.random.default_rng(training.seed)
+    fitted, held_back = [], []
+    for label, language in enumerate(languages):
+        texts = sorted(sample.filter(pc.field("label") == language)["text"].to_pylist())
+        excerpts = [_excerpt(text, random) for text in texts]
+        for number, pair in enumerate(zip(_examples(texts, label, idf), _examples(excerpts, label, idf))):
+            (held_back if number % 8 == 7 else fitted).extend(pair)
+
+    weights = _follow_the_regularised_leader(fitted, len(languages), training, random)
+    buckets = np.flatnonzero(weights.any(axis=1))
+    model = one_row(languages=pa.array(languages), buckets=buckets, weights=weights[buckets].ravel())
+    return pa.table(model | {"temperature": [_temperature(held_back, weights)]})
+
+
 def _examples(texts: list[str], label: int, idf: np.ndarray) -> Iterator[Example]:
     for batch in slices([pa.record_batch({"text": texts})], _SLICE_BYTES):
         buckets, values, bounds = _tf_idf(batch["text"], idf)
