@@ -22,6 +22,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ridelake.llm import documents
 from ridelake.llm.arrays import lists, offsets, ranges, slices
+from ridelake.operators.groups import flag_listed
+from ridelake.scratch import materialize
 
 _FORMATTED = (
     "conv_id bigint, part struct<span: bigint, piece: bigint>, text string, "
@@ -85,7 +87,8 @@ def format_conversations(
     a backslash is put after every backslash and after the first character of every control string.
 
     A conversation is one row while its turns are numbered from 0 to below ``part_turns``. A longer one is
-    spread over rows of at most so many turns, which add up to it in order of ``part``.
+    spread over rows of at most so many turns, which add up to it in order of ``part``. ``whole`` promises
+    that a row is all of its conversation, so a reader need bring together only the other rows.
 
     A null role or text is empty. Turns without a number come last, turns that tie are ordered by role and
     text, and repeated rows are repeated turns. Rows without an id form one conversation. Other columns are
@@ -98,15 +101,12 @@ def format_conversations(
         documents.text("role").alias("role"),
         documents.text(),
     )
-    order = Window.partitionBy("conv_id", "span").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    ranked = rows.withColumn("rank", F.row_number().over(order) - 1)
-    name = F.when(F.col("role").isin(*template.roles), "").otherwise(_escape("role", template))
-    turn = F.struct("rank", "role", name.alias("name"), _escape("text", template).alias("text"))
-    parts = ranked.groupBy("conv_id", "span", F.floor(F.col("rank") / part_turns).alias("piece")).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns"), F.sum(F.octet_length("text") + 64).alias("size")
-    )
-    parts = parts.withColumn("part", F.struct("span", "piece"))
-    return parts.mapInArrow(partial(_assemble, template=template), _FORMATTED)
+    in_one_part = F.every(F.col("span") == 0) & (F.count("*") <= part_turns)
+    divided = rows.groupBy("conv_id").agg(in_one_part.alias("whole")).where("NOT whole")
+    flagged = flag_listed(rows, materialize(divided.select("conv_id")))
+    short = _format_parts(flagged.where("NOT maybe_listed"), template, part_turns)
+    long = _format_parts(flagged.where("maybe_listed"), template, part_turns)
+    return short.withColumn("whole", F.lit(True)).union(long.withColumn("whole", F.lit(False)))
 
 
 def digest_conversations(formatted: DataFrame, template: Template = INSTRUCTION_TEMPLATE) -> DataFrame:
@@ -114,7 +114,7 @@ def digest_conversations(formatted: DataFrame, template: Template = INSTRUCTION_
 
     ``turns_sha256`` covers role, line break, text and line break of each of the ``n_turns``. ``loss_chars``
     and ``loss_sha256`` cover the unescaped text under the loss spans. Parts stream through the digests one
-    at a time, so a conversation need not fit in memory.
+    at a time, so a conversation need not fit in memory. Rows that are ``whole`` are not shuffled.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,8 +123,9 @@ def digest_conversations(formatted: DataFrame, template: Template = INSTRUCTION_
         for some in batched(rows, 4096):
             yield pa.RecordBatch.from_pylist(some, _DIGESTS)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.mapInArrow(digest, from_arrow_schema(_DIGESTS))
+    gathered = formatted.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    schema = from_arrow_schema(_DIGESTS)
+    return formatted.where("whole").mapInArrow(digest, schema).union(gathered.mapInArrow(digest, schema))
 
 
 def unescape(text: str) -> str:
@@ -132,6 +133,18 @@ def unescape(text: str) -> str:
     return re.sub(r"(?s)\\(.)", r"\1", text)
 
 
+def _format_parts(rows: DataFrame, template: Template, part_turns: int) -> DataFrame:
+    order = Window.partitionBy("conv_id", "span").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    ranked = rows.withColumn("rank", F.row_number().over(order) - 1)
+    name = F.when(F.col("role").isin(*template.roles), "").otherwise(_escape("role", template))
+    turn = F.struct("rank", "role", name.alias("name"), _escape("text", template).alias("text"))
+    parts = ranked.groupBy("conv_id", "span", F.floor(F.col("rank") / part_turns).alias("piece")).agg(
+        F.sort_array(F.collect_list(turn)).alias("turns"), F.sum(F.octet_length("text") + 64).alias("size")
+    )
+    parts = parts.withColumn("part", F.struct("span", "piece"))
+    return parts.mapInArrow(partial(_assemble, template=template), _FORMATTED)
+
+
 def _escape(column: str, template: Template) -> Column:
     first_characters = (rf"\Q{control[0]}\E(?=\Q{control[1:]}\E)" for control in template.control_strings())
     return F.regexp_replace(column, "|".join([r"\\", *first_characters]), r"$0\\")

@@ -54,6 +54,24 @@ def test_an_endless_conversation_is_formatted_in_bounded_parts(spark):
     assert "".join(parts) == format_conversations(turns).first().text
 
 
+def test_whole_and_divided_conversations_each_get_one_digest(spark):
+    numbers = {1: [0, 1, 2, 3], 2: [0, 1, 4], 3: [2] * 5, 4: [0, None], 5: [-1, 0], None: [0, 9]}
+    rows = [(conv, turn, "assistant", f"{n}") for conv, turns in numbers.items() for n, turn in enumerate(turns)]
+    formatted = format_conversations(table(spark, "conversations", rows), part_turns=4)
+    assert rows_of(formatted.where("whole"), "conv_id") == [(1,)]
+    found = digest_conversations(formatted).collect()
+    assert len(found) == len(numbers)
+    for row in found:
+        assert row[1:5] == digests([("assistant", f"{n}") for n in range(len(numbers[row.conv_id]))])
+
+
+def test_a_digest_formats_each_kind_of_conversation_once(spark):
+    formatted = format_conversations(table(spark, "conversations", [(1, 0, "user", "hi")]))
+    plan = digest_conversations(formatted)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 4
+    assert plan.count("RepartitionByExpression") == 1
+
+
 def test_another_template(spark):
     template = Template({"bot": ("<|bot|>", "<|end|>")}, ("<|who|>", "<|says|>", "<|end|>"), trained_role="bot")
     turns = table(spark, "conversations", [(1, 0, "user", "<|bot|>"), (1, 1, "bot", "hi")])
