@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.operators import operations
 from ridelake.queries import inputs
 from ridelake.queries.inputs import CURATED_SQL, IS_VALID_SQL, NAMES_SQL, PLATFORM_SQL, TRIP_VALUES_SQL
+from ridelake.sources.tables import read_table_for_grouping
 
 _DETAILED_SQL = f"""detailed AS (
     SELECT *,
@@ -17,7 +18,7 @@ _DETAILED_SQL = f"""detailed AS (
 
 
 def _detailed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return operations.detailed_trips(inputs.raw(spark, data_dir))
+    return operations.detailed_trips(read_table_for_grouping(spark, data_dir, "trips_raw"))
 
 
 def platform_take_rate(spark: SparkSession, data_dir: str) -> DataFrame:

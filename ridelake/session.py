@@ -1,5 +1,6 @@
 """Starting a Spark session, and running independent Spark jobs side by side in one."""
 
+import math
 import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -25,6 +26,9 @@ _THROUGHPUT_HEAP = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:InitialRAMPerc
 # Without its native library, Hadoop starts a chmod process for every local file and folder that it creates.
 _CHEAP_FORKS = " -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
 
+_PARTITION_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_SHUFFLE_WIDTHS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs.
@@ -58,6 +62,18 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
     return copy
 
 
+def session_sized_for(spark: SparkSession, input_bytes: int, task_bytes: int) -> SparkSession:
+    """A copy of the session that gives each task about ``task_bytes`` of the input, before and after a shuffle.
+
+    Where the session already has smaller partitions or wider shuffles, they stay.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    tasks = math.ceil(input_bytes / task_bytes)
+    sizes = {key: min(as_bytes(spark.conf.get(key)), task_bytes) for key in _PARTITION_SIZES}
+    widths = {key: max(int(width), tasks) for key in _SHUFFLE_WIDTHS if (width := spark.conf.get(key))}
+    return session_with(spark, sizes | widths)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps whose few input rows cause much work."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake import schemas
+from ridelake.session import session_sized_for
 
 TABLES = {
     "trips_raw": schemas.RAW_TRIPS,
@@ -18,6 +19,8 @@ TABLES = {
     "stored_curated": schemas.STORED_CURATED,
     "stored_marts": schemas.STORED_MARTS,
 }
+# Rows take about ten times as much room in an aggregation's hash table as in Parquet.
+_GROUPING_TASK_BYTES = 16 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,3 +31,18 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def read_table_for_grouping(
+    spark: SparkSession, data_dir: str, name: str, task_bytes: int = _GROUPING_TASK_BYTES
+) -> DataFrame:
+    """Like ``read_table``, for a job in which nearly every row is a group of its own.
+
+    Such a job's tasks hold all the rows they get, so a larger table must make more tasks and not larger ones.
+    A table above ``task_bytes`` comes in a copy of the session that is sized for it, as does all derived from it.
+    """
+    table = read_table(spark, data_dir, name)
+    size = int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    if size <= task_bytes:
+        return table
+    return read_table(session_sized_for(spark, size, task_bytes), data_dir, name)

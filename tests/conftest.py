@@ -101,8 +101,8 @@ def stored_plans(monkeypatch) -> list[str]:
 
 
 @pytest.fixture
-def work_of(spark):
-    """Run a job, and give the numbers of rows that it read from files and that it shuffled."""
+def stages_of(spark):
+    """Run a job, and give Spark's records of its stages."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
 
     def stages():
@@ -111,10 +111,20 @@ def work_of(spark):
         newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
         return jvm.scala.jdk.javaapi.CollectionConverters.asJava(newest_first)
 
-    def measure(job) -> tuple[int, int]:
+    def run(job) -> list:
         last = next((stage.stageId() for stage in stages()), -1)
         job()
-        own = list(takewhile(lambda stage: stage.stageId() > last, stages()))
+        return list(takewhile(lambda stage: stage.stageId() > last, stages()))
+
+    return run
+
+
+@pytest.fixture
+def work_of(stages_of):
+    """Run a job, and give the numbers of rows that it read from files and that it shuffled."""
+
+    def measure(job) -> tuple[int, int]:
+        own = stages_of(job)
         return sum(stage.inputRecords() for stage in own), sum(stage.shuffleWriteRecords() for stage in own)
 
     return measure
