restate_pickup_zones: rewrite stored files without sorting them

Symptom: Restating zone names spills once a task's share of the curated table no longer fits its memory.
Evidence: The safety copy and the swap each sorted a whole scan split of files that were already in order, holding 59 and 117 MB per task on 0.10 GB of input.
Fix: Each task reads one stored file and writes its rows as they come. The sort stays only where a zone list too large to broadcast shuffles the trips. Merging small files is left to compaction.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1475 -> 1647 s, shuffle 1.85 -> 1.85 GB, spill 2.32 -> 0.00 GB, read 4.25 -> 4.38 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 906 -> 336 MB; at 6 GB of input CPU 6240 -> 6432 s, shuffle 11.08 -> 11.08 GB, spill 23.80 -> 0.00 GB, read 24.27 -> 24.91 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 1208 -> 570 MB; with hot keys, at 1 GB of input CPU 1562 -> 1609 s, shuffle 1.84 -> 1.84 GB, spill 2.02 -> 0.00 GB, read 4.25 -> 4.39 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 906 -> 403 MB.

@@ -17,9 +17,10 @@ from ridelake.period import Period
 from ridelake.plans.curation import Curation, replace_reissued
 from ridelake.plans.marts import update_marts
 from ridelake.scratch import materialize
+from ridelake.session import fits_broadcast
 from ridelake.sources.lake import Lake
 from ridelake.sources.ledger import MonthRecord
-from ridelake.sources.monthly import month_files, rewrite_months, scan_months, write_months
+from ridelake.sources.monthly import file_by_file, month_files, rewrite_months, scan_months, write_months
 from ridelake.sources.zones import parse_zone_lines
 
 log = logging.getLogger(__name__)
@@ -57,16 +58,19 @@ def upsert_zone_list(lake: Lake, lines: DataFrame) -> DataFrame:
 def restate_pickup_zones(lake: Lake) -> DataFrame:
     """Bring the names stored on curated trips in line with the lake's zone list, and then the marts.
 
-    Only months that hold an outdated name are rewritten. Returns each changed location's old and new
-    names and its ``trips_restated``.
+    Only months that hold an outdated name are rewritten, file by file and in their stored order. Returns
+    each changed location's old and new names and its ``trips_restated``.
     """
     lake.recover()
     zones = lake.read_zones()
     outdated = materialize(outdated_pickup_names(lake.read_curated(), zones))
     if periods := count_by_month(outdated):
-        unnamed = lake.read_curated(periods).drop("pickup_zone", "pickup_borough")
+        # A zone list that is too large to broadcast shuffles the trips, which must then be sorted again.
+        in_order = fits_broadcast(zones)
+        source = Lake(file_by_file(lake.spark), lake.root) if in_order else lake
+        unnamed = source.read_curated(periods).drop("pickup_zone", "pickup_borough")
         lake.announce_change(periods)
-        rewrite_months(join_pickup_zone(unnamed, zones), lake.curated)
+        rewrite_months(join_pickup_zone(unnamed, zones), lake.curated, in_order=in_order)
     log.info("restated pickup zones in %d months", len(periods))
     update_marts(lake)
     changes = outdated.groupBy("pulocationid", "old_zone", "old_borough", "new_zone", "new_borough")

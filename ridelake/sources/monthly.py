@@ -20,6 +20,7 @@ from ridelake.errors import RidelakeError
 from ridelake.functions.display import size_units
 from ridelake.period import Period
 from ridelake.schemas import PERIOD_COLUMNS
+from ridelake.session import session_with
 from ridelake.sources.records import empty_table
 
 log = logging.getLogger(__name__)
@@ -94,10 +95,24 @@ def scan_months(
     return reduce(DataFrame.union, parts).selectExpr(*schema.names) if parts else empty_table(spark, schema)
 
 
-def overwrite_months(rows: DataFrame, root: str) -> None:
-    """Replace exactly the months that occur in the rows."""
+def file_by_file(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which each task reads from a single file, and so from a single month.
+
+    Unless they are shuffled, such rows are still ``in_order``. They can be written as they come, whereas a
+    sort would hold them all, at about ten times their size in Parquet.
+    """
+    settings = {
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        # Spark sorts by month on its own, unless a task stays below this number of open files.
+        "spark.sql.maxConcurrentOutputFileWriters": 2,
+    }
+    return session_with(spark, settings)
+
+
+def overwrite_months(rows: DataFrame, root: str, in_order: bool = False) -> None:
+    """Replace exactly the months that occur in the rows. For ``in_order``, see ``file_by_file``."""
     _require_padded_folders(rows.sparkSession, root)
-    _writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
+    _writer(rows, in_order).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
 
 
 def write_months(rows: DataFrame, root: str, periods: Collection[Period]) -> None:
@@ -121,21 +136,25 @@ def append_months(rows: DataFrame, root: str) -> None:
 
 
 def rewrite_months(
-    rows: DataFrame, root: str, layout: Callable[[DataFrame], DataFrame] | None = None
+    rows: DataFrame, root: str, layout: Callable[[DataFrame], DataFrame] | None = None, in_order: bool = False
 ) -> None:
     """Replace months by rows that were computed from those same months.
 
     Spark replaces a month by dropping its folder and moving the new one in. A stop in between would
     lose the only copy, so the rows first go to a safety copy that readers and ``finish_rewrites`` fall
     back on. Call ``finish_rewrites`` before reading the rows. ``layout`` may repartition them into files.
+    Rows that were read ``file_by_file`` and are still ``in_order`` are not sorted again.
     """
     spark = rows.sparkSession
     _require_padded_folders(spark, root)
     copy = storage.OwnFolder(spark, f"{root}/{_REWRITES}", "copy")
-    _writer(rows).mode("append").parquet(copy.path)
+    _writer(rows, in_order).mode("append").parquet(copy.path)
     whole = storage.OwnFolder(spark, copy.path, "_whole")
     saved = scan_months(spark, copy.path, rows.schema)
-    overwrite_months(layout(saved) if layout else saved, root)
+    if layout:
+        overwrite_months(layout(saved), root)
+    else:
+        overwrite_months(saved, root, in_order)
     # The marker goes first, so that a half-deleted copy is never taken for a whole one.
     whole.remove()
     copy.remove()
@@ -149,9 +168,10 @@ def finish_rewrites(spark: SparkSession, root: str, schema: StructType) -> None:
         log.warning("finished an interrupted rewrite of %s; %s is no longer needed", root, copy)
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
+def _writer(rows: DataFrame, in_order: bool = False) -> DataFrameWriter:
     padded = rows.withColumn("month", F.expr("lpad(string(month), greatest(length(string(month)), 2), '0')"))
-    ordered = padded.sortWithinPartitions(*PERIOD_COLUMNS, *{"pickup_datetime"}.intersection(rows.columns))
+    order = [*PERIOD_COLUMNS, *{"pickup_datetime"}.intersection(rows.columns)]
+    ordered = padded if in_order else padded.sortWithinPartitions(order)
     return storage.unmarked(ordered.write).partitionBy(*PERIOD_COLUMNS).option("compression", "snappy")
 
 

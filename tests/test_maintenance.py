@@ -1,10 +1,11 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ridelake import schemas
-from ridelake.operators.cleaning import curate_trips
+from ridelake.operators.cleaning import curate_trips, enrich_trips
 from ridelake.plans import curation, maintenance, marts
 from ridelake.sources import monthly
 from tests.builders import (
@@ -96,6 +97,41 @@ def test_restating_changes_only_names_and_only_in_the_months_concerned(spark, lo
     assert maintenance.restate_pickup_zones(loaded).isEmpty()
 
 
+def rename_harbour(lake) -> None:
+    maintenance.upsert_zone_list(lake, table(lake.spark, "zone_csv_lines", numbered(HEADER, "1,North,Quay,Core")))
+
+
+def test_restating_holds_no_trips_in_memory(spark, fragmented, stages_of):
+    rename_harbour(fragmented)
+    settings = spark.conf.getAll
+    stages = stages_of(lambda: maintenance.restate_pickup_zones(fragmented))
+    swap, safety_copy = (stage for stage in stages if stage.outputRecords() == 301)
+    assert swap.peakExecutionMemory() == 0
+    # The broadcast zone list takes one megabyte, and a sort would claim two more at least.
+    assert safety_copy.peakExecutionMemory() / safety_copy.numTasks() < 2 << 20
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_restating_keeps_odd_rows_and_the_order_of_pickups(spark, zones, lake, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    locations = [1, 2, 3, 99, None]
+    rows = [row | {"pulocationid": locations[n % 5], "tips": None} for n, row in enumerate(distinct_trips(100))]
+    trips = raw(spark, [*rows, *rows, trip(FEBRUARY), trip(MARCH)]).select(*schemas.TRIP_COLUMNS)
+    monthly.overwrite_months(enrich_trips(trips, zones).repartition(9), lake.curated)
+    other_columns = [name for name in schemas.CURATED_TRIPS.names if name != "pickup_zone"]
+    before = rows_of(lake.read_curated(), *other_columns)
+    rename_harbour(lake)
+
+    assert rows_of(maintenance.restate_pickup_zones(lake)) == [(1, "Harbour", "North", "Quay", "North", 42)]
+    assert rows_of(lake.read_curated(), *other_columns) == before
+    names = set(rows_of(lake.read_curated(), "pulocationid", "pickup_zone"))
+    assert names == {(1, "Quay"), (2, "Market"), (3, None), (99, None), (None, None)}
+    for name in data_files(lake.curated):
+        pickups = pq.read_table(Path(lake.curated, name))["pickup_datetime"].to_pylist()
+        assert pickups == sorted(pickups)
+
+
 def test_compaction_aims_at_the_target_size_and_changes_no_row(spark, fragmented):
     before = rows_of(fragmented.read_curated())
     february = data_files(f"{fragmented.curated}/{FEBRUARY.folder}")
