@@ -5,16 +5,19 @@ streaming ``dropDuplicates``, which also sends all copies of a row to one task.
 as that state instead, and only what it lacks is appended. Files may therefore come in any order, and a
 repeated batch finds nothing to add.
 
-A batch reads only the stored pages of its own months, weekdays and hours. Of those trips, it shuffles only
-the ones that a Bloom filter takes for its own. Derived tables are extended by the appended trips alone.
+A batch reads its files once, and only the stored pages of its own months, weekdays and hours. Of those trips, it
+shuffles only the ones that a Bloom filter takes for its own. Derived tables are extended by the appended trips alone.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ridelake.functions.periods import in_periods
 from ridelake.operators.cleaning import ADDED, compare_trips, describe_trips, enrich_trips, valid_trips
 from ridelake.operators.groups import flag_listed
 from ridelake.operators.tables import group_by_month
@@ -23,7 +26,7 @@ from ridelake.plans.changes import Appended
 from ridelake.plans.marts import update_marts
 from ridelake.schemas import PERIOD_COLUMNS
 from ridelake.sources.lake import Lake
-from ridelake.sources.monthly import append_months
+from ridelake.sources.monthly import append_months, month_folders
 from ridelake.streaming.runner import Inbox, start
 
 type Update = Callable[[Lake, Appended | None], object]
@@ -37,25 +40,43 @@ def stream_trips(lake: Lake, inbox: Inbox, updates: Sequence[Update] = (update_m
     """
 
     def absorb(batch: DataFrame) -> None:
-        appended = _append_new_trips(lake, batch)
+        with _read_once(batch):
+            appended = _append_new_trips(lake, batch)
         for update in updates:
             update(lake, appended)
 
     return start(valid_trips(inbox.trips(lake.spark)), absorb, lake, inbox, "trips")
 
 
+@contextmanager
+def _read_once(batch: DataFrame) -> Iterator[None]:
+    """Keep a batch on the executors' disks, as Spark would otherwise read all of it again for every pass."""
+    # Encoding the columns does not pay for so short a time. The batch's session is the stream's own copy.
+    batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
+    batch.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 def _append_new_trips(lake: Lake, batch: DataFrame) -> Appended | None:
     lake.recover()
-    extent = (F.collect_set(value) for value in (F.struct(*PERIOD_COLUMNS), "day_of_week", "hour"))
-    rows, months, weekdays, hours = describe_trips(batch).agg(F.count("*"), *extent).first()
-    if not rows:
+    slots = describe_trips(batch).groupBy(*PERIOD_COLUMNS, "day_of_week", "hour")
+    extent = slots.agg(F.count("*").alias("rows")).collect()
+    if not extent:
         return None
 
-    periods = [Period(*month) for month in months]
+    periods = sorted({Period(slot.year, slot.month) for slot in extent})
     stored = lake.read_curated(periods)
+    # Only rows of months that the table already has can repeat a stored trip.
+    begun = month_folders(lake.spark, lake.curated, periods)
+    overlap = [slot for slot in extent if Period(slot.year, slot.month) in begun]
+    weekdays, hours = {slot.day_of_week for slot in overlap}, {slot.hour for slot in overlap}
     # Spark lets Parquet skip pages by whole numbers, but not by wall-clock times.
     nearby = stored.where(F.col("day_of_week").isin(weekdays) & F.col("hour").isin(hours))
-    suspects = flag_listed(nearby, batch, rows).where("maybe_listed")
+    rows = sum(slot.rows for slot in overlap)
+    suspects = flag_listed(nearby, batch.where(in_periods(begun)), rows).where("maybe_listed")
     new = compare_trips(suspects, batch).where(F.col("change") == ADDED).drop("change")
 
     old_files = _file_names(stored)

@@ -180,6 +180,36 @@ def test_one_late_row_does_not_cost_its_whole_month(lake, inbox, work_of, config
     assert rows_of(lake.read_mart("platform_by_year"), "total_trips") == [(20_001,)]
 
 
+def test_arriving_files_are_read_once(lake, inbox, work_of):
+    rows = spread_over_january(2000)
+    place_raw(lake, JANUARY, rows[:10])
+    backfill(lake)
+    deliver(inbox, rows)
+    read, _ = work_of(lambda: curation.stream_trips(lake, inbox, updates=[]).awaitTermination())
+    assert read < 2100
+    assert lake.read_curated().count() == 2000
+
+
+def test_odd_rows_are_appended_once_to_stored_and_new_months(spark, lake, inbox, monkeypatch):
+    def run():
+        curation.stream_trips(lake, inbox, updates=[]).awaitTermination()
+
+    def cached() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before, settings = cached(), spark.conf.getAll
+    blank = trip(hvfhs_license_num=None, shared_request_flag=None, tips=None, pulocationid=99)
+    for rows in ([], [trip(MARCH, pulocationid=None)], [blank, blank]):
+        deliver(inbox, rows)
+        run()
+    deliver(inbox, [blank | {"tips": NAN}, trip(), blank | FEBRUARY._asdict()] * 2)
+    stop_after(monkeypatch, curation, "append_months", run)
+    run()
+    stored = rows_of(lake.read_curated(), "month", "platform", "tips", "pickup_zone")
+    assert stored == [(1, "Other", None, None), (1, "Uber", 0.0, "Harbour"), (2, "Other", None, None)]
+    assert cached() <= before and spark.conf.getAll == settings
+
+
 def test_appended_totals_count_once_after_a_stop_and_are_folded_now_and_then(lake, inbox, monkeypatch):
     def run():
         curation.stream_trips(lake, inbox).awaitTermination()
