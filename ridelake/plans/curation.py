@@ -55,17 +55,22 @@ def raw_months(lake: Lake) -> list[Period]:
     return sorted(raw.folders or raw.row_counts())
 
 
-def backfill(lake: Lake, periods: Iterable[Period] | None = None) -> list[Curation]:
+def backfill(
+    lake: Lake, periods: Iterable[Period] | None = None, just_landed: Mapping[Period, int] | None = None
+) -> list[Curation]:
     """Curate the listed months of the raw layer, or all of it, and report on each.
 
     A month without raw rows, or whose file is unreadable or lacks a column, is an ``ERROR``. A raw layer
     without month folders should be stored in order of months, so that each job skips the others' rows.
+    ``just_landed`` has the rows of months that the caller has just written, which are not counted again.
     """
     run = _Run(lake)
     listed = set(month_folders(lake.spark, lake.raw) if periods is None else periods)
     takes_all = periods is None and not listed
     raw = RawTrips(lake.spark, lake.raw, None if takes_all else listed - run.finished.keys())
-    rows_read = raw.row_counts()
+    counted = {period: rows for period, rows in (just_landed or {}).items() if period in raw.folders}
+    uncounted = RawTrips(lake.spark, lake.raw, raw.folders.keys() - counted.keys()) if counted else raw
+    rows_read = counted | uncounted.row_counts()
     listed |= rows_read.keys()
     # Months whose files are alike share one plan, which is far cheaper than building one for each.
     curated = cache(lambda types: curate_trips(raw.read_as(types), run.zones))

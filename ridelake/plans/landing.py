@@ -7,20 +7,19 @@ from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from ridelake import schemas, storage
 from ridelake.errors import JOB_FAILURES, MissingDataError, describe
 from ridelake.operators.load_log import ERROR, SUCCESS
 from ridelake.operators.requests import published_files
-from ridelake.operators.tables import count_by_month
 from ridelake.period import Period
 from ridelake.session import run_together
 from ridelake.sources.delivered import read_delivered
 from ridelake.sources.ingest_log import append_ingest_log
 from ridelake.sources.lake import Lake
 from ridelake.sources.ledger import Finished, MonthRecord
-from ridelake.sources.monthly import scan_months
 from ridelake.sources.records import records_table
 
 log = logging.getLogger(__name__)
@@ -71,7 +70,7 @@ def land_periods(
     attempts = []
     for group in batched(pending, files_at_once):
         copies = run_together(lake.spark, lambda p: _copy(lake, source, p, sizes[p]), group, files_at_once)
-        made = _counted(lake, copies)
+        made = _counted(copies)
         append_ingest_log(records_table(lake.spark, map(asdict, made), ATTEMPTS).coalesce(1), lake.log)
         landed = (attempt for attempt in made if attempt.status == SUCCESS)
         ledger.record(Finished(*attempt.period, rows_kept=attempt.rows_landed) for attempt in landed)
@@ -93,17 +92,20 @@ def _is_landed(lake: Lake, period: Period, entry: Finished | None) -> bool:
 
 def _copy(lake: Lake, source: str, period: Period, size_mb: float | None) -> Attempt:
     file, started, error = f"{source}/{period.filename}", time.monotonic(), None
+    written, rows = Observation(), 0
     try:
         if not storage.exists(lake.spark, file):
             raise MissingDataError(f"{file} does not exist")
-        storage.unmarked(read_delivered(lake.spark, file).write).parquet(f"{lake.raw}/{period.folder}", "overwrite")
+        delivered = read_delivered(lake.spark, file).observe(written, F.expr("count(*) AS landed"))
+        storage.unmarked(delivered.write).parquet(f"{lake.raw}/{period.folder}", "overwrite")
+        rows = written.get["landed"]
     except JOB_FAILURES as failure:
         error = describe(failure)
     return Attempt(
         *period,
         filename=period.filename,
         status=ERROR if error else SUCCESS,
-        rows_landed=0,
+        rows_landed=rows,
         file_size_mb=size_mb,
         duration_s=time.monotonic() - started,
         ingested_at=datetime.now(UTC).replace(tzinfo=None).isoformat(),
@@ -111,15 +113,13 @@ def _copy(lake: Lake, source: str, period: Period, size_mb: float | None) -> Att
     )
 
 
-def _counted(lake: Lake, copies: list[Attempt]) -> list[Attempt]:
-    """Fill in the rows that the raw layer holds of each copied month. An empty file is a failed load."""
-    copied = [attempt.period for attempt in copies if attempt.status == SUCCESS]
-    rows = count_by_month(scan_months(lake.spark, lake.raw, schemas.PERIOD, copied))
+def _counted(copies: list[Attempt]) -> list[Attempt]:
+    """Judge each copy by the rows that were counted as it was written. An empty file is a failed load."""
     attempts = []
     for attempt in copies:
-        if attempt.period in rows:
-            attempts.append(replace(attempt, rows_landed=rows[attempt.period]))
-            log.info("landed %s: %d rows", attempt.period, rows[attempt.period])
+        if attempt.rows_landed:
+            attempts.append(attempt)
+            log.info("landed %s: %d rows", attempt.period, attempt.rows_landed)
         else:
             attempts.append(replace(attempt, status=ERROR, error=attempt.error or "the file holds no rows"))
             log.error("could not land %s: %s", attempt.period, attempts[-1].error)

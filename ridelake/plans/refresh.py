@@ -108,11 +108,14 @@ def refresh_periods(
     landing.reject(lake, redone)
     lake.ledger(curation.STAGE).forget(redone)
 
+    landed = {}
     for attempt in landing.land_periods(lake, source, sizes):
         if attempt.error:
             outcomes[attempt.period] = _failed(attempt.period, landing.STAGE, attempt.error)
+        else:
+            landed[attempt.period] = attempt.rows_landed
 
-    months = curation.backfill(lake, [period for period in wanted if period not in outcomes])
+    months = curation.backfill(lake, [period for period in wanted if period not in outcomes], landed)
     landing.reject(lake, [month.period for month in months if month.error])
     outcomes |= {month.period: _after_curation(month) for month in months}
 

@@ -273,6 +273,34 @@ def test_a_finished_month_is_loaded_again_only_on_request(lake, source):
         assert rows_of(lake.read_mart("platform_by_year"), "total_trips") == [(trips,)]
 
 
+def test_a_refresh_reads_no_month_just_to_count_it(lake, source, work_of):
+    write_parquet(source / JANUARY.filename, distinct_trips(2000))
+    months = []
+    read, _ = work_of(lambda: months.extend(refresh.refresh_month(lake, str(source), *JANUARY).months))
+    assert [(month.raw_rows, month.curated_rows) for month in months] == [(2000, 2000)]
+    # Landing, curation and the totals take one pass each.
+    assert read < 3 * 2000 + 100
+
+
+def test_a_refresh_counts_odd_rows_and_what_is_left_of_earlier_landings(lake, source):
+    may = Period(2024, 5)
+    write_parquet(source / MARCH.filename, [dict.fromkeys(schemas.IDENTITY_COLUMNS), trip(MARCH)] * 2)
+    write_parquet(source / APRIL.filename, [])
+    write_parquet(source / may.filename, [trip(may, trip_miles=None)])
+    landing.land_periods(lake, str(source), dict.fromkeys([JANUARY, FEBRUARY]))
+    for name in data_files(Path(lake.raw, FEBRUARY.folder)):
+        Path(lake.raw, FEBRUARY.folder, name).unlink()
+
+    months = refresh.refresh_periods(lake, str(source), JANUARY.through(may)).months
+    assert [(month.raw_rows, month.curated_rows, month.error) for month in months] == [
+        (3, 1, None),
+        (0, 0, "no raw rows"),
+        (4, 1, None),
+        (0, 0, "the file holds no rows"),
+        (1, 0, None),
+    ]
+
+
 def test_a_refresh_lists_no_older_months_files(lake, source, monkeypatch):
     def spy_on(owner, name):
         def call(*arguments, **options):
